@@ -1,0 +1,95 @@
+"""Append-only snapshot tables.
+
+A snapshot table keeps each committed state as its own immutable Parquet
+folder under a root, and an append-only commit log (a Parquet dataset of one
+row per commit) naming the folder of every state. Readers take the latest
+commit, so a writer that stops half way leaves the previous state readable,
+and a retried commit with the same tag is skipped. Nothing is ever deleted or
+overwritten; old states can be expired by the storage's own retention rules.
+
+This is how upserts, quarantines and stream sinks are kept without a
+transactional table format.
+"""
+
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("tag", T.StringType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except Exception:  # no commit yet: the log folder does not exist
+            return None
+
+    def commits(self) -> list:
+        log = self._log()
+        if log is None:
+            return []
+        return log.orderBy("seq").collect()
+
+    def committed_tags(self) -> set:
+        return {r["tag"] for r in self.commits() if r["tag"] is not None}
+
+    def latest_folder(self) -> str | None:
+        rows = self.commits()
+        return rows[-1]["folder"] if rows else None
+
+    def exists(self) -> bool:
+        return self.latest_folder() is not None
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        folder = self.latest_folder()
+        if folder is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed snapshot under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(folder)
+
+    def commit(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str | None:
+        """Write ``df`` as the new state. Returns its folder, or None when ``tag`` was committed before."""
+        rows = self.commits()
+        if tag is not None and any(r["tag"] == tag for r in rows):
+            return None
+        seq = (rows[-1]["seq"] + 1) if rows else 0
+        folder = f"{self.root}/v{seq:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        entry = self.spark.createDataFrame(
+            [(seq, tag, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
+        )
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return folder
+
+
+def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
+    """Keep, per key, the row that is greatest in ``order_cols`` (lexicographic).
+
+    Implemented as a hash aggregate with ``max_by`` on a combined ordering
+    struct, so copies of a hot key are reduced before the shuffle.
+    """
+    order = F.struct(*[F.col(c) for c in order_cols])
+    others = [c for c in df.columns if c not in keys]
+    aggs = [F.max_by(F.col(c), order).alias(c) for c in others]
+    return df.groupBy(*keys).agg(*aggs).select(*df.columns)
