@@ -48,7 +48,6 @@ def make_als(s: AlsSettings) -> ALS:
         userCol="player_idx",
         itemCol="app_id",
         ratingCol="rating",
-        predictionCol="prediction",
         numUserBlocks=s.user_blocks,
         numItemBlocks=s.item_blocks,
     )

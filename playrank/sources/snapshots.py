@@ -65,13 +65,19 @@ class SnapshotTable:
             reader = reader.schema(schema)
         return reader.parquet(folder)
 
-    def commit(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str | None:
-        """Write ``df`` as the new state. Returns its folder, or None when ``tag`` was committed before."""
+    def commit(self, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None,
+               under: str | None = None) -> str | None:
+        """Write ``df`` as the new state. Returns its folder, or None when ``tag`` was committed before.
+
+        ``under`` names a sub-folder of the root to write into (as
+        ``<under>/part=<n>``) instead of a root-level version folder.
+        """
         rows = self.commits()
         if tag is not None and any(r["tag"] == tag for r in rows):
             return None
         seq = (rows[-1]["seq"] + 1) if rows else 0
-        folder = f"{self.root}/v{seq:08d}-{uuid.uuid4().hex[:12]}"
+        name = f"{seq:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.root}/{under}/part={name}" if under else f"{self.root}/v{name}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -93,3 +99,32 @@ def latest_rows(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFr
     others = [c for c in df.columns if c not in keys]
     aggs = [F.max_by(F.col(c), order).alias(c) for c in others]
     return df.groupBy(*keys).agg(*aggs).select(*df.columns)
+
+
+class PartLog:
+    """An append-only table made of committed parts.
+
+    Each ``append`` writes one new folder and then records it, with a tag,
+    in the commit log; a tag already recorded is skipped, so a retried
+    micro-batch or job step adds its rows once. Readers see every recorded
+    part and nothing half written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = SnapshotTable(spark, root)
+        self.spark = spark
+
+    def committed_tags(self) -> set:
+        return self.table.committed_tags()
+
+    def append(self, df: DataFrame, tag: str, partition_by: list[str] | None = None) -> bool:
+        return self.table.commit(df, tag=tag, partition_by=partition_by, under="data") is not None
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        firsts = {}
+        for r in self.table.commits():
+            firsts.setdefault(r["tag"], r["folder"])
+        if not firsts:
+            return self.spark.createDataFrame([], schema)
+        parts = self.spark.read.option("basePath", f"{self.table.root}/data").parquet(*firsts.values())
+        return parts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
