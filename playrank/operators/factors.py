@@ -86,7 +86,10 @@ def _chunk_top_n(players: DataFrame, app_pdf: pd.DataFrame, n: int) -> DataFrame
                 if out is not None:
                     yield out
 
-    return players.select("player_idx", "features").mapInPandas(score, TOP_N_SCHEMA)
+    # Scoring costs the same per player whatever the input layout, so spread
+    # players over at least the cluster's parallelism.
+    parts = max(players.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return players.select("player_idx", "features").repartition(parts).mapInPandas(score, TOP_N_SCHEMA)
 
 
 def top_n_per_user(player_factors: DataFrame, app_factors: DataFrame, n: int = 100,
@@ -244,9 +247,12 @@ def als_user_half_step(ratings: DataFrame, app_factors: DataFrame, alpha: float
         app_factors.select("app_id", "features"), "app_id", "inner"
     )
 
-    solve_player = kernels.solve_player
+    solve_batches = kernels.solve_sorted_batches
 
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return solve_player(pdf, shared.value, alpha, reg_param)
+    def solve(batches):
+        return solve_batches(batches, shared.value, alpha, reg_param)
 
-    return rated.groupBy("player_idx").applyInPandas(solve, HALF_STEP_SCHEMA)
+    # Rows of one player meet in one partition, sorted, so each batch solves
+    # many players at once; a player's rows are bounded by the catalog.
+    grouped = rated.repartition("player_idx").sortWithinPartitions("player_idx")
+    return grouped.mapInPandas(solve, HALF_STEP_SCHEMA)

@@ -18,33 +18,36 @@ def top_n_block(ids: np.ndarray, vecs: np.ndarray, app_ids: np.ndarray, app_mat:
     """Exact top-n of one block: order by float score descending, then app id ascending.
 
     ``app_ids`` is sorted ascending, so a column index orders like its app id.
+    ``argpartition`` picks n best columns per row; only rows where it had to
+    choose among ties at the n-th score are redone exactly, taking the
+    lowest-id ties.
     """
     scores = (vecs @ app_mat.T).astype(np.float32)
     rows, m = scores.shape
     k = min(n, m)
-    if k == 0:
+    if k == 0 or rows == 0:
         return None
-    # k-th best score per row; rows then take everything above it and the
-    # lowest-id ties at it, which is exactly the first k of the total order.
-    kth = -np.partition(-scores, k - 1, axis=1)[:, k - 1]
-    above = scores > kth[:, None]
-    at = scores == kth[:, None]
-    need = k - above.sum(axis=1)
-    take = above | (at & (np.cumsum(at, axis=1) <= need[:, None]))
-    r, c = np.nonzero(take)
-    s = scores[r, c]
-    order = np.lexsort((c, -s, r))
-    r, c, s = r[order], c[order], s[order]
-    rank = np.tile(np.arange(1, k + 1, dtype=np.int32), rows)
+    chosen = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    picked = np.take_along_axis(scores, chosen, axis=1)
+    kth = picked.min(axis=1)
+    ties_all = (scores == kth[:, None]).sum(axis=1)
+    ties_picked = (picked == kth[:, None]).sum(axis=1)
+    for r in np.nonzero(ties_all > ties_picked)[0]:
+        above = np.nonzero(scores[r] > kth[r])[0]
+        at = np.nonzero(scores[r] == kth[r])[0][: k - len(above)]
+        chosen[r] = np.concatenate([above, at])
+    picked = np.take_along_axis(scores, chosen, axis=1)
+    order = np.lexsort((chosen, -picked), axis=1)
+    chosen = np.take_along_axis(chosen, order, axis=1)
+    picked = np.take_along_axis(picked, order, axis=1)
     return pd.DataFrame({
-        "player_idx": ids[r].astype(np.int32),
-        "rank": rank,
-        "app_id": app_ids[c].astype(np.int32),
-        "score": s.astype(np.float32),
+        "player_idx": np.repeat(ids, k).astype(np.int32),
+        "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), rows),
+        "app_id": app_ids[chosen.ravel()].astype(np.int32),
+        "score": picked.ravel().astype(np.float32),
     })
 
 
-
 def partial_gram(batches):
     """Y'Y of the vectors one task sees, as one row of rank^2 values."""
     acc = None
@@ -58,22 +61,51 @@ def partial_gram(batches):
         yield pd.DataFrame({"gram": [acc.ravel().tolist()]})
 
 
-def solve_player(pdf: pd.DataFrame, yty: np.ndarray, alpha: float, reg_param: float) -> pd.DataFrame:
-    """One player's implicit-ALS normal equations against fixed app vectors.
+def solve_players(pdf: pd.DataFrame, yty: np.ndarray, alpha: float, reg_param: float) -> pd.DataFrame:
+    """Implicit-ALS normal equations of every player in ``pdf`` (rows sorted by player_idx).
 
-    (Y'Y + sum alpha*|z|*y*y' + reg_param*p*I) x = sum_{z>0} (1 + alpha*|z|)*y,
+    For each player: (Y'Y + sum alpha*|z|*y*y' + reg_param*p*I) x = sum_{z>0} (1 + alpha*|z|)*y,
     with p the number of ratings above 0; p = 0 gives the zero vector.
     """
+    ids = pdf["player_idx"].to_numpy()
     z = pdf["rating"].to_numpy(dtype=np.float64)
     y = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-    positive = z > 0
-    p = int(positive.sum())
     rank = y.shape[1]
-    if p == 0:
-        x = np.zeros(rank)
-    else:
-        c = alpha * np.abs(z)
-        a = yty + (y * c[:, None]).T @ y + reg_param * p * np.eye(rank)
-        b = ((1.0 + c[positive])[:, None] * y[positive]).sum(axis=0)
-        x = np.linalg.solve(a, b)
-    return pd.DataFrame({"player_idx": [int(pdf["player_idx"].iloc[0])], "features": [x.tolist()]})
+    starts = np.concatenate([[0], np.flatnonzero(np.diff(ids)) + 1])
+    c = alpha * np.abs(z)
+    positive = (z > 0).astype(np.float64)
+    a = np.add.reduceat((y * c[:, None])[:, :, None] * y[:, None, :], starts, axis=0)
+    b = np.add.reduceat(((1.0 + c) * positive)[:, None] * y, starts, axis=0)
+    p = np.add.reduceat(positive, starts)
+    a += yty[None, :, :] + (reg_param * p)[:, None, None] * np.eye(rank)[None, :, :]
+    x = np.zeros((len(starts), rank))
+    solvable = p > 0
+    if solvable.any():
+        x[solvable] = np.linalg.solve(a[solvable], b[solvable][:, :, None])[:, :, 0]
+    return pd.DataFrame({"player_idx": ids[starts].astype(np.int32), "features": list(x)})
+
+
+def solve_sorted_batches(batches, yty: np.ndarray, alpha: float, reg_param: float, max_rows: int = 4096):
+    """Solve players from batches sorted by player_idx; a player split across batches is carried over."""
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if len(pdf) == 0:
+            continue
+        ids = pdf["player_idx"].to_numpy()
+        last_start = int(np.searchsorted(ids, ids[-1], side="left"))
+        carry = pdf.iloc[last_start:]
+        done = pdf.iloc[:last_start]
+        for s in range(0, len(done), max_rows):
+            part = done.iloc[s:s + max_rows]
+            # Cut only at player boundaries.
+            end = s + len(part)
+            if end < len(done):
+                pid = done["player_idx"].iat[end - 1]
+                while end < len(done) and done["player_idx"].iat[end] == pid:
+                    end += 1
+                part = done.iloc[s:end]
+            yield solve_players(part, yty, alpha, reg_param)
+    if carry is not None and len(carry):
+        yield solve_players(carry, yty, alpha, reg_param)
