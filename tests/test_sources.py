@@ -3,7 +3,6 @@
 import datetime as dt
 import uuid
 
-from playrank.functions import PLAYER_ID_OFFSET
 from playrank.plans import extract
 from playrank.sources.jdbc import read_engaged
 
