@@ -70,16 +70,18 @@ def load_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split snapshots into clean and quarantined tables; return counts per reason."""
-    clean, quarantined, _ = prepare.validate_owned_games(Tables(spark, tables_dir).owned_games)
+    """Split snapshots into clean and quarantined tables; return counts per reason.
+
+    The raw table is grouped into distinct rows once and written; the clean
+    and quarantine tables and the counts are derived from that written table.
+    """
     root = work_folder(spark, "validated_owned_games")
-    clean_t = SnapshotTable(spark, f"{root}/clean")
-    quarantine_t = SnapshotTable(spark, f"{root}/quarantine")
-    clean_t.commit(clean)
-    quarantine_t.commit(quarantined)
-    written_clean = clean_t.read().select(F.lit("clean").alias("reason"), F.lit(1).cast("bigint").alias("rows"))
-    written_bad = quarantine_t.read().select("reason", "rows")
-    return written_bad.unionByName(written_clean).groupBy("reason").agg(F.sum("rows").cast("bigint").alias("rows"))
+    classified_t = SnapshotTable(spark, f"{root}/classified")
+    classified_t.commit(prepare.validation_reason(Tables(spark, tables_dir).owned_games))
+    clean, quarantined, counts = prepare.split_validated(classified_t.read())
+    SnapshotTable(spark, f"{root}/clean").commit(clean)
+    SnapshotTable(spark, f"{root}/quarantine").commit(quarantined)
+    return counts
 
 
 def rebase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +168,7 @@ def final_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sharded_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
-    return training.sharded_validation(scaled.persist())
+    return training.sharded_validation(scaled.checkpoint())
 
 
 def rank_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,7 +127,11 @@ def validate_owned_games(owned_games: DataFrame) -> tuple[DataFrame, DataFrame,
     reason and how many input rows it stands for (``rows``); ``counts`` has
     one row per reason with ``rows`` adding up to the input row count.
     """
-    classified = validation_reason(owned_games)
+    return split_validated(validation_reason(owned_games))
+
+
+def split_validated(classified: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Clean rows, quarantined rows and counts from :func:`validation_reason` output."""
     failed = classified.where(F.col("reason").isNotNull())
     passed = classified.where(F.col("reason").isNull())
     clean = passed.select(*SNAPSHOT_COLUMNS)
@@ -135,10 +139,14 @@ def validate_owned_games(owned_games: DataFrame) -> tuple[DataFrame, DataFrame,
         *SNAPSHOT_COLUMNS, F.lit("repeat").alias("reason"), (F.col("copies") - 1).alias("rows")
     )
     quarantined = failed.select(*SNAPSHOT_COLUMNS, "reason", F.col("copies").alias("rows")).unionByName(repeats)
-    clean_count = passed.select(F.lit("clean").alias("reason"), F.lit(1).cast("bigint").alias("rows"))
+    per_row = classified.select(
+        F.coalesce(F.col("reason"), F.lit("clean")).alias("reason"),
+        F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.col("copies")).alias("rows"),
+        F.when(F.col("reason").isNull() & (F.col("copies") > 1), F.col("copies") - 1).alias("repeats"),
+    )
     counts = (
-        quarantined.select("reason", "rows")
-        .unionByName(clean_count)
+        per_row.select("reason", "rows")
+        .unionByName(per_row.where(F.col("repeats").isNotNull()).select(F.lit("repeat").alias("reason"), F.col("repeats").alias("rows")))
         .groupBy("reason")
         .agg(F.sum("rows").cast("bigint").alias("rows"))
     )

@@ -65,16 +65,23 @@ def requesting_players(requests: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "ok").select("player_id", "player_idx").distinct()
 
 
-def personal_stages(players: DataFrame, inp: FeedInputs, catalog: DataFrame, p: FeedParams) -> dict:
+def owned_by(players: DataFrame, inp: FeedInputs) -> DataFrame:
+    """Owned (player_id, app_id) of the given players: current library and every snapshot pair."""
+    who = players.select("player_id")
+    library = cat.library_refresh(inp.library_payloads.join(who, "player_id", "left_semi"))
+    snapshots = prepare.library_from_table(inp.owned_games.join(who, "player_id", "left_semi"))
+    return cat.owned_pairs(library, snapshots)
+
+
+def personal_stages(players: DataFrame, inp: FeedInputs, catalog: DataFrame, p: FeedParams,
+                    owned: DataFrame | None = None) -> dict:
     """Top-N, shortlist and enriched rows of the given players (``player_id, player_idx``)."""
     pf = inp.player_factors.join(
         players.select(F.col("player_idx").cast("bigint").alias("player_idx")), "player_idx", "left_semi"
     )
     top = factors.top_n_per_user(pf, inp.app_factors, p.top_n)
-    who = players.select("player_id")
-    library = cat.library_refresh(inp.library_payloads.join(who, "player_id", "left_semi"))
-    snapshots = prepare.library_from_table(inp.owned_games.join(who, "player_id", "left_semi"))
-    owned = cat.owned_pairs(library, snapshots)
+    if owned is None:
+        owned = owned_by(players, inp)
     shortlist = serving.exclude_owned(top, owned, p.shortlist)
     enriched = serving.catalog_enrich(shortlist, catalog)
     return {"top": top, "owned": owned, "shortlist": shortlist, "enriched": enriched}
@@ -100,14 +107,14 @@ def _as_literal_rows(rows: list) -> F.Column:
 
 
 def feed_for_players(players: DataFrame, inp: FeedInputs, p: FeedParams, catalog: DataFrame | None = None,
-                     trending_list: list | None = None) -> DataFrame:
+                     trending_list: list | None = None, owned: DataFrame | None = None) -> DataFrame:
     """Feed rows of the given players (``player_id, player_idx``)."""
     if catalog is None:
         catalog, _ = cat.catalog_refresh(inp.app_details)
     cards = cat.item_cards(catalog, p.link_prefix)
     if trending_list is None:
         trending_list = trending_rows(inp, cards, p).collect()
-    stages = personal_stages(players, inp, catalog, p)
+    stages = personal_stages(players, inp, catalog, p, owned)
     personal = serving.display_cut(stages["enriched"], cards, p.display).select(
         "player_id",
         F.lit("personal").alias("section"),
@@ -194,7 +201,10 @@ def write_feed_in_batches(inp: FeedInputs, out_root: str, p: FeedParams | None =
     in the commit log of ``out_root``; a restart skips recorded batches and
     redoes the others in fresh folders, so a stop at any point leaves no
     player half written and no row twice. ``max_batches`` bounds the batches
-    of one run. The trending list and the catalog are computed once per run.
+    of one run. The trending list and the catalog are computed once per run;
+    ownership of all requesting players is computed once, written
+    partitioned by batch, and each batch reads only its own partition, so
+    the raw library tables are scanned once, not once per batch.
     """
     p = p or FeedParams()
     spark = inp.requests.sparkSession
@@ -212,9 +222,13 @@ def write_feed_in_batches(inp: FeedInputs, out_root: str, p: FeedParams | None =
     cards = cat.item_cards(catalog, p.link_prefix)
     trending_list = trending_rows(inp, cards, p).collect()
     players = requesting_players(inp.requests).withColumn("batch", player_batch(F.col("player_id"), n_batches))
+    owned_table = SnapshotTable(spark, f"{out_root}/_owned")
+    owned_all = owned_by(players, inp).withColumn("batch", player_batch(F.col("player_id"), n_batches))
+    owned_table.commit(owned_all, tag="owned", partition_by=["batch"])
     for b in todo:
         batch_players = players.where(F.col("batch") == b).drop("batch")
-        rows = feed_for_players(batch_players, inp, p, catalog, trending_list)
+        owned = owned_table.read().where(F.col("batch") == b).drop("batch")
+        rows = feed_for_players(batch_players, inp, p, catalog, trending_list, owned)
         table.commit(rows.withColumn("batch", F.lit(b)), tag=f"batch-{b}")
     catalog.unpersist()
     return len(todo)

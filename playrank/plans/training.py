@@ -81,8 +81,10 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     """
     s = s or AlsSettings()
     split = splits.holdout_split(interactions)
-    stats = scaling.item_stats(split.where("is_train")).persist()
-    scaled = scaling.apply_zscore(split, stats).persist()
+    # The statistics and the scaled rows are read by the fit, the scoring and
+    # the save; writing them once cuts the lineage back to the raw scan.
+    stats = scaling.item_stats(split.where("is_train")).checkpoint()
+    scaled = scaling.apply_zscore(split, stats).checkpoint()
     train = scaled.where("is_train")
     model = fit_als(train, s)
     test = scaled.where(~F.col("is_train"))
@@ -90,8 +92,6 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     report = rmse_report(predicted).first()
     n_train = train.count()
     FactorModel.from_als(model, stats).save(model_path)
-    scaled.unpersist()
-    stats.unpersist()
     spark = interactions.sparkSession
     return spark.createDataFrame(
         [(n_train, report["n"], report["rmse"], report["zero_rmse"])],
@@ -190,14 +190,14 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     s = s or AlsSettings()
     ranks = list(ranks or RANK_GRID)
     spark = scaled.sparkSession
-    scaled = scaled.persist()
+    # Every (rank, fold) fit reads the scaled folds: write them once.
+    scaled = scaled.checkpoint()
     results = []
     for r in ranks:
         setting = AlsSettings(**{**s.__dict__, "rank": r})
         for f in range(splits.N_SHARDS):
             n_train, n_scored, rmse = _fold_fit_score(scaled, f, setting)
             results.append((r, f, n_train, n_scored, rmse if n_scored else None))
-    scaled.unpersist()
     table = spark.createDataFrame(results, RESULTS_SCHEMA)
     SnapshotTable(spark, results_root).commit(table.coalesce(1))
     return summarise_ranks(SnapshotTable(spark, results_root).read(RESULTS_SCHEMA))
@@ -225,19 +225,17 @@ def kfold_cross_validation(interactions: DataFrame, k: int = 3, s: AlsSettings |
     """
     s = s or AlsSettings()
     split = splits.holdout_split(interactions)
-    data = splits.kfold_assignment(split.where("is_train").drop("is_train"), k).persist()
+    data = splits.kfold_assignment(split.where("is_train").drop("is_train"), k).checkpoint()
     rows = []
     for f in range(k):
         rest = data.where(F.col("fold") != f)
         stats = scaling.item_stats(rest)
-        train = scaling.apply_zscore(rest, stats).persist()
+        train = scaling.apply_zscore(rest, stats).checkpoint()
         val = scaling.apply_zscore(data.where(F.col("fold") == f), stats)
         n_train = train.count()
         model = fit_als(train, s)
         report = rmse_report(model.transform(val.select("player_idx", "app_id", "rating"))).first()
         rows.append((f, n_train, report["n"], report["rmse"]))
-        train.unpersist()
-    data.unpersist()
     spark = interactions.sparkSession
     valid = [r[3] for r in rows if r[3] is not None]
     mean = sum(valid) / len(valid) if valid else None
