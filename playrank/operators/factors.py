@@ -20,6 +20,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -158,7 +159,7 @@ class FactorModel:
         try:
             seq = spark.read.schema(_MODEL_LOG).parquet(log_path).agg(F.max("seq")).first()[0]
             seq = 0 if seq is None else seq + 1
-        except Exception:  # first save: no log yet
+        except AnalysisException:  # first save: no log yet
             seq = 0
         folder = f"{path.rstrip('/')}/v{seq:08d}-{uuid.uuid4().hex[:12]}"
         self.player_factors.write.mode("errorifexists").parquet(f"{folder}/player_factors")
@@ -178,7 +179,7 @@ class FactorModel:
         apps = spark.read.parquet(f"{folder}/app_factors")
         try:
             stats = spark.read.parquet(f"{folder}/item_stats")
-        except Exception:  # saved without scaler statistics
+        except AnalysisException:  # saved without scaler statistics
             stats = None
         return cls(players, apps, stats, latest["rank"])
 

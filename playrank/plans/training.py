@@ -11,13 +11,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.ml import Pipeline
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playrank.operators import scaling, splits
 from playrank.operators.factors import FactorModel
+from playrank.operators.scaler import ItemScaler
 from playrank.operators.metrics import rmse_report
 from playrank.sources.snapshots import SnapshotTable
 
@@ -185,19 +188,27 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     Output: ``rank, mean_rmse, folds_scored, best``. ``mean_rmse`` is the
     unweighted mean over folds with a scored row (NULL if none); ``best``
     marks the lowest mean, ties to the smaller rank. The holdout's test side
-    is never read: ``scaled`` holds the training side only.
+    is never read: ``scaled`` holds the training side only. The ranks of one
+    shard are fitted from one parameter grid over the same cached input.
     """
     s = s or AlsSettings()
     ranks = list(ranks or RANK_GRID)
     spark = scaled.sparkSession
     # Every (rank, fold) fit reads the scaled folds: write them once.
     scaled = scaled.checkpoint()
+    als = make_als(s)
+    grid = ParamGridBuilder().addGrid(als.rank, ranks).build()
     results = []
-    for r in ranks:
-        setting = AlsSettings(**{**s.__dict__, "rank": r})
-        for f in range(splits.N_SHARDS):
-            n_train, n_scored, rmse = _fold_fit_score(scaled, f, setting)
-            results.append((r, f, n_train, n_scored, rmse if n_scored else None))
+    for f in range(splits.N_SHARDS):
+        train = scaled.where((F.col("fold") == f) & F.col("is_train")).select("player_idx", "app_id", "rating")
+        val = scaled.where((F.col("fold") == f) & ~F.col("is_train")).select("player_idx", "app_id", "rating")
+        n_train = train.count()
+        if n_train == 0:
+            results.extend((r, f, 0, 0, None) for r in ranks)
+            continue
+        for i, model in als.fitMultiple(train, grid):
+            report = rmse_report(model.transform(val)).first()
+            results.append((ranks[i], f, n_train, report["n"], report["rmse"] if report["n"] else None))
     table = spark.createDataFrame(results, RESULTS_SCHEMA)
     SnapshotTable(spark, results_root).commit(table.coalesce(1))
     return summarise_ranks(SnapshotTable(spark, results_root).read(RESULTS_SCHEMA))
@@ -219,9 +230,10 @@ def summarise_ranks(results: DataFrame) -> DataFrame:
 def kfold_cross_validation(interactions: DataFrame, k: int = 3, s: AlsSettings | None = None) -> DataFrame:
     """True k-fold validation of scaler and ALS together on the holdout's training side.
 
-    For fold f the scaler is fitted on the other folds, ALS is fitted on
-    their ratings, and fold f rows with defined ratings whose player and app
-    have factors are scored. Output: ``fold, n_train, n_scored, rmse, mean_rmse``.
+    For fold f a ``Pipeline`` of the item scaler and ALS is fitted on the
+    other folds, so the scaler's statistics come from them only, and fold f
+    rows with defined ratings whose player and app have factors are scored.
+    Output: ``fold, n_train, n_scored, rmse, mean_rmse``.
     """
     s = s or AlsSettings()
     split = splits.holdout_split(interactions)
@@ -229,12 +241,10 @@ def kfold_cross_validation(interactions: DataFrame, k: int = 3, s: AlsSettings |
     rows = []
     for f in range(k):
         rest = data.where(F.col("fold") != f)
-        stats = scaling.item_stats(rest)
-        train = scaling.apply_zscore(rest, stats).checkpoint()
-        val = scaling.apply_zscore(data.where(F.col("fold") == f), stats)
-        n_train = train.count()
-        model = fit_als(train, s)
-        report = rmse_report(model.transform(val.select("player_idx", "app_id", "rating"))).first()
+        model = Pipeline(stages=[ItemScaler(), make_als(s)]).fit(rest)
+        scaler_model = model.stages[0]
+        n_train = scaler_model.transform(rest).count()
+        report = rmse_report(model.transform(data.where(F.col("fold") == f))).first()
         rows.append((f, n_train, report["n"], report["rmse"]))
     spark = interactions.sparkSession
     valid = [r[3] for r in rows if r[3] is not None]

@@ -14,6 +14,7 @@ transactional table format.
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,7 +36,7 @@ class SnapshotTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:  # no commit yet: the log folder does not exist
+        except AnalysisException:  # no commit yet: the log folder does not exist
             return None
 
     def commits(self) -> list:

@@ -1,12 +1,16 @@
 """Answering recommendation requests that arrive as a stream.
 
 The other inputs are static for a run: the catalog, cards, trending list and
-``as_of`` are computed once when the job starts. Each micro-batch parses its
-requests, keeps the malformed and out-of-range ones in a rejects table, and
-computes the feed only for the batch's distinct valid players, tagging the
-rows with each request id.
+``as_of`` are computed once when the job starts, and so are every player's
+owned games and factor vector, written once partitioned by a hash bucket of
+the player. Each micro-batch parses its requests, keeps the malformed and
+out-of-range ones in a rejects table, and reads only the buckets of its own
+players, so its work follows the number of requests, not the size of the
+player tables. Rows are tagged with each request id.
 """
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +18,8 @@ from pyspark.sql import types as T
 from playrank.operators import catalog as cat
 from playrank.operators import prepare, trending
 from playrank.plans import feed
-from playrank.sources.snapshots import PartLog
+from playrank.functions import restore_player_id
+from playrank.sources.snapshots import PartLog, SnapshotTable
 from playrank.streaming.runner import run_available
 
 RESPONSE_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + list(feed.FEED_SCHEMA.fields))
@@ -28,7 +33,7 @@ REJECT_SCHEMA = T.StructType([
 
 
 def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, checkpoint: str,
-                        p: feed.FeedParams | None = None) -> DataFrame:
+                        p: feed.FeedParams | None = None, n_buckets: int = 64) -> DataFrame:
     """Answer each valid request with its player's feed; return all answers so far."""
     spark = stream.sparkSession
     p = p or feed.FeedParams()
@@ -40,6 +45,15 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
     trending_list = feed.trending_rows(inp, cards, p).collect()
     answers = PartLog(spark, f"{root}/answers")
     rejects = PartLog(spark, f"{root}/rejects")
+    owned_t = SnapshotTable(spark, f"{root}/owned")
+    factors_t = SnapshotTable(spark, f"{root}/player_factors")
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+    all_owned = cat.owned_pairs(cat.library_refresh(inp.library_payloads), prepare.library_from_table(inp.owned_games))
+    owned_t.commit(all_owned.withColumn("bucket", bucket(F.col("player_id"))), tag="static", partition_by=["bucket"])
+    vectors = inp.player_factors.withColumn(
+        "bucket", bucket(restore_player_id(F.col("player_idx")))
+    )
+    factors_t.commit(vectors, tag="static", partition_by=["bucket"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -47,10 +61,15 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
         rejects.append(parsed.where(F.col("status") != "ok").select(*REJECT_SCHEMA.fieldNames()), tag=tag)
         if tag in answers.committed_tags():
             return
-        ok = parsed.where(F.col("status") == "ok").select("request_id", "player_id", "player_idx")
+        ok = parsed.where(F.col("status") == "ok").select("request_id", "player_id", "player_idx").persist()
         players = ok.select("player_id", "player_idx").distinct()
-        rows = feed.feed_for_players(players, inp, p, catalog, trending_list)
+        wanted = [r[0] for r in players.select(bucket(F.col("player_id"))).distinct().collect()]
+        pick = F.col("bucket").isin(wanted)
+        owned = owned_t.read().where(pick).drop("bucket")
+        batch_inp = dataclasses.replace(inp, player_factors=factors_t.read().where(pick).drop("bucket"))
+        rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, owned)
         answers.append(ok.select("request_id", "player_id").join(rows, "player_id").select(*RESPONSE_SCHEMA.fieldNames()), tag=tag)
+        ok.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
     catalog.unpersist()

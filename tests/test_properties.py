@@ -156,3 +156,18 @@ def test_dedupe_is_idempotent_and_ignores_copies(spark, tiny):
     twice = prepare.dedupe_owned_games(once)
     copies = prepare.dedupe_owned_games(owned.unionByName(owned))
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(copies.collect())
+
+
+def test_item_scaler_estimator_matches_functions_and_saves(spark, interactions, tmp_path):
+    from playrank.operators.scaler import ItemScaler, ItemScalerModel
+
+    split = splits.holdout_split(interactions)
+    model = ItemScaler().fit(split.where("is_train"))
+    via_model = {(r.player_idx, r.app_id): r.rating for r in model.transform(split).collect()}
+    via_functions = {(r.player_idx, r.app_id): r.rating for r in scaling.zscore_holdout(split).collect()}
+    assert via_model == via_functions
+    path = str(tmp_path / "scaler")
+    model.write().save(path)
+    loaded = ItemScalerModel.load(path)
+    assert loaded.getOutputCol() == "rating"
+    assert {(r.player_idx, r.app_id): r.rating for r in loaded.transform(split).collect()} == via_functions
