@@ -60,13 +60,15 @@ def dedupe_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build and write the interaction table; out-of-range ids go to a quarantine table."""
-    interactions, quarantine = prepare.load_interactions(Tables(spark, tables_dir).owned_games)
-    root = work_folder(spark, "interactions")
-    SnapshotTable(spark, f"{root}/quarantine").commit(quarantine)
-    table = SnapshotTable(spark, f"{root}/interactions")
-    table.commit(interactions)
-    return table.read()
+    """Build and write the interaction table; out-of-range ids land in its quarantine partition.
+
+    One pass over the snapshots writes both, partitioned by status; the
+    interaction table is the 'ok' partition.
+    """
+    rows = prepare.interactions_with_status(Tables(spark, tables_dir).owned_games)
+    table = SnapshotTable(spark, f"{work_folder(spark, 'interactions')}/interactions")
+    table.commit(rows, partition_by=["status"])
+    return table.read().where(F.col("status") == "ok").select(*prepare.INTERACTION_COLUMNS)
 
 
 def validate_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,3 +348,20 @@ def interactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     cutoff = upsert.midpoint_fetch_time(owned)
     root = work_folder(spark, "interactions_upsert")
     return upsert.interactions_upsert_run(spark, owned, cutoff, root)
+
+
+def model_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train, save, load and serve: the feed from the model this run trains.
+
+    The final model is fitted on the holdout's training side and saved with
+    its scaler statistics; the feed is then served from the loaded model's
+    factors instead of the stored factor tables. Players the model lacks, or
+    whose vector is all zero, get only the trending section.
+    """
+    path = work_folder(spark, "served_model")
+    training.final_model_training(_interactions(spark, tables_dir), path)
+    model = factors.FactorModel.load(spark, path)
+    inp = _feed_inputs(spark, tables_dir)
+    inp.player_factors = model.player_factors.select(F.col("player_idx").cast("bigint").alias("player_idx"), "features")
+    inp.app_factors = model.app_factors
+    return feed.recommendation_feed(inp)

@@ -51,6 +51,20 @@ def split_by_id_range(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return inside, outside
 
 
+def interactions_with_status(owned_games: DataFrame, min_minutes: int = MIN_ENGAGED_MINUTES) -> DataFrame:
+    """Engaged current rows with ``player_idx`` and ``status``: 'ok' or the quarantine reason.
+
+    Writing this once, partitioned by ``status``, lands the interaction
+    table and its quarantine in a single pass over the snapshots.
+    """
+    current = engaged(dedupe_owned_games(owned_games), min_minutes)
+    idx = player_idx_or_null(F.col("player_id"))
+    status = F.when(idx.isNull(), F.lit("idx_out_of_range")).otherwise(F.lit("ok"))
+    return current.select(
+        "player_id", idx.alias("player_idx"), "app_id", "playtime_forever", "fetched_at", status.alias("status")
+    )
+
+
 def load_interactions(owned_games: DataFrame, min_minutes: int = MIN_ENGAGED_MINUTES) -> tuple[DataFrame, DataFrame]:
     """The model's interaction table and its quarantine.
 
