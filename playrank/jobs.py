@@ -87,70 +87,86 @@ def validate_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebase_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct player id with its 32-bit model id (NULL when it does not fit) and the id restored from it."""
     return prepare.rebase_ids(Tables(spark, tables_dir).owned_games)
 
 
 def request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed player ids parsed strictly into 64-bit ids and model ids, with status ok, invalid or out_of_range."""
     return prepare.request_ids(Tables(spark, tables_dir).recommend_requests)
 
 
 def library_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owned (player, game) pairs from snapshots before any threshold, so unplayed games count as owned."""
     return prepare.library_from_table(Tables(spark, tables_dir).owned_games)
 
 
 def app_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners, engaged players and their lifetime minutes per game, over current snapshots."""
     return prepare.app_popularity(prepare.dedupe_owned_games(Tables(spark, tables_dir).owned_games))
 
 
 # -- splits and scaling ------------------------------------------------------
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible 75/25 holdout of interactions by a seeded hash of player and game."""
     return _holdout(spark, tables_dir)
 
 
 def sharded_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three disjoint shards of the holdout's training side, each split 75/25 by its own seeded hash."""
     return splits.sharded_folds(_holdout(spark, tables_dir).where("is_train").drop("is_train"))
 
 
 def item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-game row count, mean and sample standard deviation of lifetime minutes: the scaler's fitted state."""
     return scaling.item_stats(_interactions(spark, tables_dir))
 
 
 def item_stats_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every interaction with its game's mean and sample standard deviation, for one-pass scaling."""
     return scaling.item_stats_window(_interactions(spark, tables_dir))
 
 
 def zscore_train(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Z-scores of lifetime minutes within each game over all interactions; undefined ones dropped."""
     return scaling.zscore_train(_interactions(spark, tables_dir))
 
 
 def zscore_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leak-free z-scores: statistics from the holdout's training side, applied to both sides."""
     return _scaled_holdout(spark, tables_dir)
 
 
 def zscore_edge_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout rows kept or dropped by the scaler, per side and reason, so undefined z-scores are visible."""
     return scaling.zscore_edge_cases(_holdout(spark, tables_dir))
 
 
 def fold_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All three shards scaled at once, each with statistics from its own training rows."""
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
     return scaled
 
 
 def implicit_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preference and confidence that implicit ALS reads from each signed training z-score."""
     return scaling.implicit_preferences(_scaled_holdout(spark, tables_dir).where("is_train"))
 
 
 def cold_start_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout test rows a model trained on the training side cannot score, by reason."""
     return scaling.cold_start_report(_scaled_holdout(spark, tables_dir))
 
 
 def scored_dropped_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard: training rows, validation rows, those the scaler keeps and those a model can score."""
     folds, scaled = training.scaled_folds(_interactions(spark, tables_dir))
     return training.scored_dropped_counts(folds, scaled)
 
 
 def cv_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validation harness with an always-zero predictor: per-shard RMSE and their unweighted mean."""
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
     return training.cv_baseline(scaled)
 
@@ -164,25 +180,30 @@ def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def final_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final run: scale, fit rank-30 implicit ALS on the training side, report test and zero RMSE, save the model."""
     path = work_folder(spark, "model")
     return training.final_model_training(_interactions(spark, tables_dir), path)
 
 
 def sharded_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank-30 implicit ALS fitted and validated on each of the three shards."""
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
     return training.sharded_validation(scaled.checkpoint())
 
 
 def rank_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rank of the grid on every shard; writes the per-(rank, shard) results table and picks the best rank."""
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
     return training.rank_search(scaled, work_folder(spark, "rank_search_results"))
 
 
 def kfold_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """True 3-fold validation of the scaler and ALS together, the scaler refitted on each fold's complement."""
     return training.kfold_cross_validation(_interactions(spark, tables_dir))
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out (player, game) pairs scored with the stored factor model; pairs it cannot score are dropped."""
     t = Tables(spark, tables_dir)
     test = _scaled_holdout(spark, tables_dir).where(~F.col("is_train")).select("player_idx", "app_id", "rating")
     return factors.score_pairs(test, t.player_factors, t.app_factors).select(
@@ -191,6 +212,7 @@ def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE of the stored model on held-out z-scores, beside the RMSE of always predicting 0."""
     return rmse_report(score_pairs(spark, tables_dir))
 
 
@@ -207,20 +229,24 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_n_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best 100 games per player by factor score over the whole catalog, owned games included."""
     t = Tables(spark, tables_dir)
     return factors.top_n_per_user(t.player_factors, t.app_factors, serving.TOP_N)
 
 
 def approx_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best games per player for callers that accept an approximate ranking (served exactly)."""
     t = Tables(spark, tables_dir)
     return factors.approx_top_n(t.player_factors, t.app_factors, 10)
 
 
 def zero_vector_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players whose stored vector is all zero: they can only get the trending section."""
     return factors.zero_vector_users(Tables(spark, tables_dir).player_factors)
 
 
 def als_user_half_step(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's vector solved exactly against the stored game vectors: one implicit-ALS half step."""
     t = Tables(spark, tables_dir)
     ratings = scaling.zscore_train(_interactions(spark, tables_dir))
     return factors.als_user_half_step(ratings, t.app_factors)
@@ -234,18 +260,22 @@ def _owned(spark, tables_dir):
 
 
 def exclude_owned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's top 100 without owned games, cut to a 20-game shortlist in order."""
     return serving.exclude_owned(top_n_per_user(spark, tables_dir), _owned(spark, tables_dir))
 
 
 def catalog_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortlists with catalog data, games the store no longer lists dropped, positions kept."""
     return serving.catalog_enrich(exclude_owned(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def display_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The page's personal section: first ten listed unowned games per player, renumbered, in a 2 x 5 grid."""
     return serving.display_cut(catalog_enrich(spark, tables_dir), cat.item_cards(_catalog(spark, tables_dir)))
 
 
 def item_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, banner and store link of every listed game; the link uses the store's own id."""
     return cat.item_cards(_catalog(spark, tables_dir))
 
 
@@ -268,30 +298,36 @@ def library_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def library_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored owned-games response flattened to (fetch, game) rows."""
     rows, _ = payloads.library_from_json(Tables(spark, tables_dir).library_payloads)
     return rows
 
 
 def catalog_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored store-page response flattened to catalog rows with availability."""
     return payloads.catalog_from_json(Tables(spark, tables_dir).app_details)
 
 
 def chart_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked game ids of the latest non-empty stored chart; key order is the ranking."""
     return payloads.chart_from_json(Tables(spark, tables_dir).chart_snapshots)
 
 
 def trending_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-week trending chart up to the latest session start, cut to ten before unlisted games drop."""
     t = Tables(spark, tables_dir)
     return trending.trending_items(t.play_sessions, cat.item_cards(_catalog(spark, tables_dir)))
 
 
 def trending_from_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trending section from the latest stored chart, unlisted games dropped, with cards."""
     t = Tables(spark, tables_dir)
     chart = payloads.chart_from_json(t.chart_snapshots, 10)
     return trending.trending_from_chart(chart, cat.item_cards(_catalog(spark, tables_dir)))
 
 
 def heavy_hitter_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games holding at least 1% of the two-week play minutes."""
     return trending.heavy_hitter_apps(Tables(spark, tables_dir).play_sessions)
 
 
@@ -304,6 +340,7 @@ def recommendation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_shortfall_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why each requesting player's personal list is full, short, empty or missing."""
     return feed.feed_shortfall_report(_feed_inputs(spark, tables_dir))
 
 
@@ -319,25 +356,30 @@ def feed_restart_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- sketches ------------------------------------------------------------------
 
 def approx_players_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct owners per game from theta sketches."""
     return sketches.approx_players_per_app(Tables(spark, tables_dir).owned_games)
 
 
 def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct players per game and UTC day from theta sketches."""
     return sketches.approx_daily_active_players(Tables(spark, tables_dir).play_sessions)
 
 
 def approx_playtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per game: row count and approximate median and 90th percentile of lifetime minutes."""
     return sketches.approx_playtime_quantiles(_interactions(spark, tables_dir))
 
 
 # -- extracts and upserts ----------------------------------------------------------
 
 def extract_engaged_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Engaged snapshot rows landed as tab-separated text with a header and read back under a schema."""
     out = f"{work_folder(spark, 'extract')}/engaged_playtime"
     return extract.extract_engaged_playtime(spark, Tables(spark, tables_dir).owned_games, out)
 
 
 def tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interactions written as tab-separated text and read back under their schema, unchanged."""
     out = f"{work_folder(spark, 'tsv')}/interactions"
     return extract.tsv_roundtrip(spark, _interactions(spark, tables_dir), out)
 
@@ -365,3 +407,25 @@ def model_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp.player_factors = model.player_factors.select(F.col("player_idx").cast("bigint").alias("player_idx"), "features")
     inp.app_factors = model.app_factors
     return feed.recommendation_feed(inp)
+
+
+def cold_player_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed for requesting players the stored model lacks, from vectors folded in on the spot.
+
+    Each such player's vector is solved exactly against the stored game
+    vectors from their own z-scored play (one implicit-ALS half step), and
+    the usual cuts then serve their personal section beside trending.
+    Players with no engaged game, or no game the model knows, get only
+    trending.
+    """
+    inp = _feed_inputs(spark, tables_dir)
+    known = inp.player_factors.select(F.col("player_idx").cast("int").alias("player_idx"))
+    missing = feed.requesting_players(inp.requests).join(known, "player_idx", "left_anti")
+    ratings = scaling.zscore_train(_interactions(spark, tables_dir)).join(
+        missing.select("player_idx"), "player_idx", "left_semi"
+    )
+    folded = factors.als_user_half_step(ratings, inp.app_factors)
+    inp.player_factors = folded.select(
+        F.col("player_idx").cast("bigint").alias("player_idx"), F.col("features").cast("array<float>").alias("features")
+    )
+    return feed.feed_for_players(missing, inp, feed.FeedParams())

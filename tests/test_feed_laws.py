@@ -9,7 +9,7 @@ from playrank.operators import prepare
 from playrank.sources.tables import Tables
 
 
-@pytest.mark.parametrize("job", ["recommendation_feed", "model_feed"])
+@pytest.mark.parametrize("job", ["recommendation_feed", "model_feed", "cold_player_feed"])
 def test_feed_laws(spark, odd, job):
     feed = getattr(jobs, job)(spark, odd).persist()
     t = Tables(spark, odd)
@@ -22,7 +22,11 @@ def test_feed_laws(spark, odd, job):
         F.count(F.lit(1)).alias("n"), F.max("position").alias("top"), F.countDistinct("position").alias("d")
     )
     assert per.where((F.col("n") > 10) | (F.col("top") != F.col("n")) | (F.col("d") != F.col("n"))).count() == 0
-    requesters = prepare.request_ids(t.recommend_requests).where("status = 'ok'").select("player_id").distinct()
+    requesters = prepare.request_ids(t.recommend_requests).where("status = 'ok'").select("player_id", "player_idx").distinct()
+    if job == "cold_player_feed":
+        known = t.player_factors.select(F.col("player_idx").cast("int").alias("player_idx"))
+        requesters = requesters.join(known, "player_idx", "left_anti")
+    requesters = requesters.select("player_id")
     trending_players = feed.where(F.col("section") == "trending").select("player_id").distinct()
     assert trending_players.join(requesters, "player_id", "left_anti").count() == 0
     assert requesters.join(trending_players, "player_id", "left_anti").count() == 0
