@@ -256,7 +256,7 @@ def als_user_half_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _owned(spark, tables_dir):
     t = Tables(spark, tables_dir)
-    return cat.owned_pairs(cat.library_refresh(t.library_payloads), prepare.library_from_table(t.owned_games))
+    return cat.owned_pairs(cat.library_refresh(t.library_payloads), t.owned_games.select("player_id", "app_id"))
 
 
 def exclude_owned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -290,16 +290,23 @@ def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def library_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the library table from stored owned-games responses."""
-    fresh = cat.library_refresh(Tables(spark, tables_dir).library_payloads)
+    """Upsert the library table from stored owned-games responses; return the current libraries.
+
+    The table keeps each player's newest usable response; a newer response
+    replaces the player's whole library.
+    """
+    from playrank.streaming.libraries import HEADS_SCHEMA, merge_heads
+
+    fresh = cat.newest_usable(Tables(spark, tables_dir).library_payloads)
     table = SnapshotTable(spark, f"{work_folder(spark, 'library')}/library")
-    table.commit(fresh)
-    return table.read()
+    table.commit(merge_heads(table.read(HEADS_SCHEMA), fresh))
+    return cat.library_rows(table.read(HEADS_SCHEMA))
 
 
 def library_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every stored owned-games response flattened to (fetch, game) rows."""
-    rows, _ = payloads.library_from_json(Tables(spark, tables_dir).library_payloads)
+    """Every stored owned-games response flattened to (fetch, game) rows; bad fetches counted in a table."""
+    rows, bad = payloads.library_from_json(Tables(spark, tables_dir).library_payloads)
+    SnapshotTable(spark, f"{work_folder(spark, 'library_from_json')}/bad_fetches").commit(bad)
     return rows
 
 

@@ -73,25 +73,53 @@ def item_cards(catalog: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> Da
     return listed_apps(catalog).select("app_id", "name", "image_url", link.alias("link"))
 
 
+def newest_usable(payloads: DataFrame) -> DataFrame:
+    """Per player, the newest usable response and its distinct app ids: ``player_id, fetched_at, fetch_id, app_ids``.
+
+    A response is usable when its body parses and its ``response`` is an
+    object; the greatest fetched_at, then fetch_id, wins. A private profile
+    (no games) wins with an empty list.
+    """
+    games = library_games(payloads).where("usable")
+    app_ids = F.array_distinct(
+        F.filter(F.transform(F.coalesce(F.col("games"), F.array()), lambda g: g["appid"]), lambda a: a.isNotNull())
+    )
+    return newest_of(games.select("player_id", "fetched_at", "fetch_id", app_ids.alias("app_ids")))
+
+
+def newest_of(heads: DataFrame) -> DataFrame:
+    """Keep the newest row per player among ``player_id, fetched_at, fetch_id, app_ids`` rows."""
+    order = F.struct("fetched_at", "fetch_id")
+    return (
+        heads.groupBy("player_id")
+        .agg(F.max_by(F.struct("fetched_at", "fetch_id", "app_ids"), order).alias("w"))
+        .select("player_id", "w.fetched_at", "w.fetch_id", "w.app_ids")
+    )
+
+
+def library_rows(heads: DataFrame) -> DataFrame:
+    """Library rows ``player_id, app_id, fetch_id`` from per-player newest responses."""
+    return heads.select("player_id", F.explode("app_ids").alias("app_id"), "fetch_id")
+
+
 def library_refresh(payloads: DataFrame) -> DataFrame:
     """Each player's current library: ``player_id, app_id, fetch_id``.
 
     The usable response (body parses and its ``response`` is an object) with
     the greatest fetched_at, then fetch_id, wins; NULL or broken bodies are
     skipped, so an earlier usable response can win. A winner without games
-    (a private profile) means an empty library.
+    (a private profile) means an empty library. Choosing the winner is a
+    grouped ``max_by``, reduced per task before the shuffle, so a player
+    fetched very many times does not reach one task as many rows.
     """
-    games = library_games(payloads).where("usable")
-    order = F.struct("fetched_at", "fetch_id")
-    winners = games.groupBy("player_id").agg(F.max_by(F.struct("fetch_id", "games"), order).alias("w"))
-    return (
-        winners.select("player_id", F.col("w.fetch_id").alias("fetch_id"), F.explode("w.games").alias("g"))
-        .where(F.col("g.appid").isNotNull())
-        .select("player_id", F.col("g.appid").alias("app_id"), "fetch_id")
-        .distinct()
-    )
+    return library_rows(newest_usable(payloads))
 
 
 def owned_pairs(library: DataFrame, snapshot_library: DataFrame) -> DataFrame:
-    """Owned (player_id, app_id): the current library together with every snapshot pair."""
-    return library.select("player_id", "app_id").unionByName(snapshot_library.select("player_id", "app_id")).distinct()
+    """Owned (player_id, app_id): the current library together with every snapshot pair.
+
+    A pair can appear twice; ownership is only ever used in semi and anti
+    joins, where repeats change nothing, so no extra shuffle is spent on
+    removing them.
+    """
+    return library.select("player_id", "app_id").unionByName(snapshot_library.select("player_id", "app_id"))

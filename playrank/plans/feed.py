@@ -69,7 +69,7 @@ def owned_by(players: DataFrame, inp: FeedInputs) -> DataFrame:
     """Owned (player_id, app_id) of the given players: current library and every snapshot pair."""
     who = players.select("player_id")
     library = cat.library_refresh(inp.library_payloads.join(who, "player_id", "left_semi"))
-    snapshots = prepare.library_from_table(inp.owned_games.join(who, "player_id", "left_semi"))
+    snapshots = inp.owned_games.join(who, "player_id", "left_semi").select("player_id", "app_id")
     return cat.owned_pairs(library, snapshots)
 
 
@@ -223,7 +223,7 @@ def write_feed_in_batches(inp: FeedInputs, out_root: str, p: FeedParams | None =
     trending_list = trending_rows(inp, cards, p).collect()
     players = requesting_players(inp.requests).withColumn("batch", player_batch(F.col("player_id"), n_batches))
     owned_table = SnapshotTable(spark, f"{out_root}/_owned")
-    owned_all = owned_by(players, inp).withColumn("batch", player_batch(F.col("player_id"), n_batches))
+    owned_all = owned_by(players, inp).distinct().withColumn("batch", player_batch(F.col("player_id"), n_batches))
     owned_table.commit(owned_all, tag="owned", partition_by=["batch"])
     for b in todo:
         batch_players = players.where(F.col("batch") == b).drop("batch")

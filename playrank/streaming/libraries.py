@@ -9,10 +9,9 @@ list. The final library equals the batch refresh over all responses.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playrank.sources.payloads import library_games
+from playrank.operators import catalog as cat
 from playrank.sources.snapshots import SnapshotTable
 from playrank.streaming.runner import run_available
 
@@ -24,37 +23,9 @@ HEADS_SCHEMA = T.StructType([
 ])
 
 
-def newest_usable(payloads: DataFrame) -> DataFrame:
-    """Per player, the newest usable response (by fetched_at, then fetch_id) and its distinct app ids."""
-    games = library_games(payloads).where("usable")
-    app_ids = F.array_distinct(F.filter(F.transform(F.coalesce(F.col("games"), F.array()), lambda g: g["appid"]),
-                                        lambda a: a.isNotNull()))
-    heads = games.select("player_id", "fetched_at", "fetch_id", app_ids.alias("app_ids"))
-    order = F.struct("fetched_at", "fetch_id")
-    return (
-        heads.groupBy("player_id")
-        .agg(F.max_by(F.struct("fetched_at", "fetch_id", "app_ids"), order).alias("w"))
-        .select("player_id", "w.fetched_at", "w.fetch_id", "w.app_ids")
-    )
-
-
 def merge_heads(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Keep, per player, the newer of the stored and the fresh response."""
-    return newest_of(stored.unionByName(fresh))
-
-
-def newest_of(heads: DataFrame) -> DataFrame:
-    order = F.struct("fetched_at", "fetch_id")
-    return (
-        heads.groupBy("player_id")
-        .agg(F.max_by(F.struct("fetched_at", "fetch_id", "app_ids"), order).alias("w"))
-        .select("player_id", "w.fetched_at", "w.fetch_id", "w.app_ids")
-    )
-
-
-def library_rows(heads: DataFrame) -> DataFrame:
-    """Library rows ``player_id, app_id, fetch_id`` from stored heads."""
-    return heads.select("player_id", F.explode("app_ids").alias("app_id"), "fetch_id")
+    return cat.newest_of(stored.unionByName(fresh))
 
 
 def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
@@ -66,8 +37,8 @@ def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str) -
         tag = f"batch-{batch_id}"
         if tag in table.committed_tags():
             return
-        fresh = newest_usable(batch)
+        fresh = cat.newest_usable(batch)
         table.commit(merge_heads(table.read(HEADS_SCHEMA), fresh), tag=tag)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    return library_rows(table.read(HEADS_SCHEMA))
+    return cat.library_rows(table.read(HEADS_SCHEMA))

@@ -48,7 +48,9 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
     owned_t = SnapshotTable(spark, f"{root}/owned")
     factors_t = SnapshotTable(spark, f"{root}/player_factors")
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
-    all_owned = cat.owned_pairs(cat.library_refresh(inp.library_payloads), prepare.library_from_table(inp.owned_games))
+    all_owned = cat.owned_pairs(
+        cat.library_refresh(inp.library_payloads), inp.owned_games.select("player_id", "app_id")
+    ).distinct()
     owned_t.commit(all_owned.withColumn("bucket", bucket(F.col("player_id"))), tag="static", partition_by=["bucket"])
     vectors = inp.player_factors.withColumn(
         "bucket", bucket(restore_player_id(F.col("player_idx")))
