@@ -14,8 +14,20 @@ DEFAULT_SEED = 42
 N_SHARDS = 3
 
 
-def holdout_split(interactions: DataFrame, seed: int = DEFAULT_SEED, salt: str = "holdout") -> DataFrame:
-    """75/25 holdout: ``player_idx, app_id, playtime_forever, is_train``."""
+def holdout_split(interactions: DataFrame, seed: int = DEFAULT_SEED, salt: str = "holdout",
+                  method: str = "hash") -> DataFrame:
+    """75/25 holdout: ``player_idx, app_id, playtime_forever, is_train``.
+
+    ``method="hash"`` (the default) decides each row by a seeded hash of its
+    key. ``method="random"`` uses ``randomSplit`` as the original tuning run
+    did; its rows change when the input's partitioning changes.
+    """
+    if method == "random":
+        train, test = interactions.randomSplit([0.75, 0.25], seed=seed)
+        cols = ["player_idx", "app_id", "playtime_forever"]
+        return train.select(*cols, F.lit(True).alias("is_train")).unionByName(
+            test.select(*cols, F.lit(False).alias("is_train"))
+        )
     h = seeded_hash(salt, seed, "player_idx", "app_id")
     return interactions.select(
         "player_idx", "app_id", "playtime_forever", (h < F.lit(HALF_OPEN_75)).alias("is_train")

@@ -37,7 +37,12 @@ FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
 
 @dataclass
 class FeedInputs:
-    """Everything the feed reads. ``owned`` is the raw snapshot table (for ownership)."""
+    """Everything the feed reads.
+
+    ``owned_games`` is the raw snapshot table: every pair in it counts as
+    owned, unplayed games included, beside the current library parsed from
+    ``library_payloads``.
+    """
 
     requests: DataFrame
     player_factors: DataFrame
@@ -50,6 +55,11 @@ class FeedInputs:
 
 @dataclass
 class FeedParams:
+    """The feed's parameters: trending time and window, the three cuts, and the store link prefix.
+
+    ``as_of`` defaults to the greatest session start.
+    """
+
     as_of: dt.datetime | None = None
     top_n: int = serving.TOP_N
     shortlist: int = serving.SHORTLIST

@@ -152,23 +152,42 @@ def cv_baseline(scaled: DataFrame) -> DataFrame:
     )
 
 
-def _fold_fit_score(scaled: DataFrame, fold: int, s: AlsSettings) -> tuple[int, int, float | None]:
+def evaluate(predictions: DataFrame, evaluator=None) -> tuple[int, float | None]:
+    """Scored rows and their metric: RMSE by default, or any Spark ML evaluator's metric.
+
+    The metric is NULL when no row could be scored.
+    """
+    if evaluator is None:
+        report = rmse_report(predictions).first()
+        return report["n"], report["rmse"]
+    scored = predictions.persist()
+    n = scored.count()
+    metric = evaluator.evaluate(scored) if n else None
+    scored.unpersist()
+    return n, metric
+
+
+def _fold_fit_score(scaled: DataFrame, fold: int, s: AlsSettings, evaluator=None) -> tuple[int, int, float | None]:
     train = scaled.where((F.col("fold") == fold) & F.col("is_train"))
     val = scaled.where((F.col("fold") == fold) & ~F.col("is_train"))
     n_train = train.count()
     if n_train == 0:
         return 0, 0, None
     model = fit_als(train, s)
-    report = rmse_report(model.transform(val.select("player_idx", "app_id", "rating"))).first()
-    return n_train, report["n"], report["rmse"]
+    n_scored, metric = evaluate(model.transform(val.select("player_idx", "app_id", "rating")), evaluator)
+    return n_train, n_scored, metric
+
 
+def sharded_validation(scaled: DataFrame, s: AlsSettings | None = None, evaluator=None) -> DataFrame:
+    """Fit one ALS setting on each shard and report ``fold, n_train, n_scored, rmse``.
 
-def sharded_validation(scaled: DataFrame, s: AlsSettings | None = None) -> DataFrame:
-    """Fit one ALS setting on each shard and report ``fold, n_train, n_scored, rmse``."""
+    ``evaluator`` (a Spark ML evaluator on ``rating`` and ``prediction``)
+    replaces RMSE as the reported metric when given.
+    """
     s = s or AlsSettings()
     rows = []
     for f in range(splits.N_SHARDS):
-        n_train, n_scored, rmse = _fold_fit_score(scaled, f, s)
+        n_train, n_scored, rmse = _fold_fit_score(scaled, f, s, evaluator)
         rows.append((f, n_train, n_scored, rmse))
     return scaled.sparkSession.createDataFrame(rows, "fold int, n_train bigint, n_scored bigint, rmse double")
 
@@ -182,7 +201,8 @@ RESULTS_SCHEMA = T.StructType([
 ])
 
 
-def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings | None = None) -> DataFrame:
+def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings | None = None,
+                evaluator=None) -> DataFrame:
     """Fit every rank on every shard; write the per-(rank, fold) results; summarise per rank.
 
     Output: ``rank, mean_rmse, folds_scored, best``. ``mean_rmse`` is the
@@ -190,6 +210,7 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     marks the lowest mean, ties to the smaller rank. The holdout's test side
     is never read: ``scaled`` holds the training side only. The ranks of one
     shard are fitted from one parameter grid over the same cached input.
+    ``evaluator`` replaces RMSE as the metric when given (lower is better).
     """
     s = s or AlsSettings()
     ranks = list(ranks or RANK_GRID)
@@ -207,8 +228,8 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
             results.extend((r, f, 0, 0, None) for r in ranks)
             continue
         for i, model in als.fitMultiple(train, grid):
-            report = rmse_report(model.transform(val)).first()
-            results.append((ranks[i], f, n_train, report["n"], report["rmse"] if report["n"] else None))
+            n_scored, metric = evaluate(model.transform(val), evaluator)
+            results.append((ranks[i], f, n_train, n_scored, metric if n_scored else None))
     table = spark.createDataFrame(results, RESULTS_SCHEMA)
     SnapshotTable(spark, results_root).commit(table.coalesce(1))
     return summarise_ranks(SnapshotTable(spark, results_root).read(RESULTS_SCHEMA))

@@ -171,3 +171,20 @@ def test_item_scaler_estimator_matches_functions_and_saves(spark, interactions,
     loaded = ItemScalerModel.load(path)
     assert loaded.getOutputCol() == "rating"
     assert {(r.player_idx, r.app_id): r.rating for r in loaded.transform(split).collect()} == via_functions
+
+
+def test_random_holdout_option_covers_every_row(spark, interactions):
+    split = splits.holdout_split(interactions, method="random")
+    assert split.count() == interactions.count()
+    assert split.select("player_idx", "app_id").distinct().count() == interactions.count()
+
+
+def test_pluggable_evaluator(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from playrank.plans.training import evaluate
+
+    df = spark.createDataFrame([(1.0, 0.5), (-1.0, 0.0), (3.0, 1.0)], "rating double, prediction double")
+    n, mae = evaluate(df, RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName="mae"))
+    assert n == 3 and mae == pytest.approx((0.5 + 1.0 + 2.0) / 3)
+    assert evaluate(df)[1] == pytest.approx((1.75) ** 0.5)
