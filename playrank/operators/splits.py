@@ -19,8 +19,8 @@ def holdout_split(interactions: DataFrame, seed: int = DEFAULT_SEED, salt: str =
     """75/25 holdout: ``player_idx, app_id, playtime_forever, is_train``.
 
     ``method="hash"`` (the default) decides each row by a seeded hash of its
-    key. ``method="random"`` uses ``randomSplit`` as the original tuning run
-    did; its rows change when the input's partitioning changes.
+    key. ``method="random"`` uses ``randomSplit``; its rows change when the
+    input's partitioning changes, so it suits one-off runs only.
     """
     if method == "random":
         train, test = interactions.randomSplit([0.75, 0.25], seed=seed)
@@ -41,7 +41,7 @@ def sharded_folds(
 
     A model for shard f trains on rows with that fold and ``is_train`` and is
     validated on the shard's other rows, so each model sees about a quarter
-    of its input (the layout the original tuning run used). The shard and
+    of its input. The shard and
     the inner split use different salts, so they are independent.
     """
     fold = F.pmod(seeded_hash("fold", seed, "player_idx", "app_id"), F.lit(n_shards)).cast("int")

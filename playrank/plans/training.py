@@ -2,7 +2,7 @@
 
 Ratings are signed z-scores, which implicit ALS reads as preference
 (rating > 0) with confidence 1 + alpha * |rating|. Validation follows the
-original tuning layout: three disjoint shards of the training side, each
+sharded layout: three disjoint shards of the training side, each
 split 75/25, scaled per shard with its own training rows, all shards scaled
 in one pass and cached while every rank is fitted on them.
 """
