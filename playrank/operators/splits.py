@@ -41,8 +41,8 @@ def sharded_folds(
 
     A model for shard f trains on rows with that fold and ``is_train`` and is
     validated on the shard's other rows, so each model sees about a quarter
-    of its input. The shard and
-    the inner split use different salts, so they are independent.
+    of its input. The shard and the inner split use different salts, so they
+    are independent.
     """
     fold = F.pmod(seeded_hash("fold", seed, "player_idx", "app_id"), F.lit(n_shards)).cast("int")
     inner = seeded_hash("inner", seed, "player_idx", "app_id") < F.lit(HALF_OPEN_75)

@@ -32,6 +32,7 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self._rows: list | None = None
 
     def _log(self) -> DataFrame | None:
         try:
@@ -40,10 +41,11 @@ class SnapshotTable:
             return None
 
     def commits(self) -> list:
-        log = self._log()
-        if log is None:
-            return []
-        return log.orderBy("seq").collect()
+        """Commit log rows in order. Read once per object; a table has one writer at a time."""
+        if self._rows is None:
+            log = self._log()
+            self._rows = [] if log is None else log.orderBy("seq").collect()
+        return self._rows
 
     def committed_tags(self) -> set:
         return {r["tag"] for r in self.commits() if r["tag"] is not None}
@@ -87,6 +89,7 @@ class SnapshotTable:
             [(seq, tag, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], _LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._rows = rows + entry.collect()
         return folder
 
 
