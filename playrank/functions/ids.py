@@ -35,6 +35,6 @@ def parse_player_ref(ref: Column) -> Column:
     What remains must be one or more ASCII digits (no sign, no inner space,
     no full-width digits) whose value fits a signed 64-bit integer.
     """
-    trimmed = F.regexp_replace(ref, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-    digits_only = trimmed.rlike(r"^[0-9]+$")
+    trimmed = F.regexp_replace(ref, r"\A[ \t\r\n]+|[ \t\r\n]+\z", "")
+    digits_only = trimmed.rlike(r"\A[0-9]+\z")
     return F.when(digits_only, trimmed.try_cast("bigint"))

@@ -63,12 +63,13 @@ def test_id_rebasing(spark):
 def test_request_parsing(spark):
     # Typed ids made up for the test, including malformed ones.
     refs = [(1, "76561197960265729"), (2, "  76561197960265730\t\n"), (3, None), (4, ""), (5, "+76561197960265729"),
-            (6, "7656119796026 5729"), (7, "７６５"), (8, "99999999999999999999"), (9, "76561200107749377"), (10, "abc")]
+            (6, "7656119796026 5729"), (7, "７６５"), (8, "99999999999999999999"), (9, "76561200107749377"), (10, "abc"),
+            (11, "76561197960265729\u0085"), (12, "\u2028 76561197960265729")]
     df = spark.createDataFrame([(i, T0, r) for i, r in refs], "request_id bigint, requested_at timestamp, player_ref string")
     got = {r.request_id: (r.player_id, r.player_idx, r.status) for r in prepare.request_ids(df).collect()}
     assert got[1] == (PLAYER_ID_OFFSET, 0, "ok")
     assert got[2] == (PLAYER_ID_OFFSET + 1, 1, "ok")
-    for bad in (3, 4, 5, 6, 7, 8, 10):
+    for bad in (3, 4, 5, 6, 7, 8, 10, 11, 12):
         assert got[bad] == (None, None, "invalid")
     assert got[9] == (76561200107749377, None, "out_of_range")
 
