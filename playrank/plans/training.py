@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import Pipeline
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.tuning import ParamGridBuilder
@@ -61,6 +62,21 @@ def fit_als(ratings: DataFrame, s: AlsSettings | None = None):
     return make_als(s or AlsSettings()).fit(ratings.select("player_idx", "app_id", "rating"))
 
 
+def fit_or_none(estimator, ratings: DataFrame, params=None):
+    """Fit, or None when the solver meets a singular system.
+
+    On sparse shards a high rank can leave a player or game with too few
+    positive ratings for its normal equations; such a setting is reported as
+    unscored instead of stopping the whole search.
+    """
+    try:
+        return estimator.fit(ratings, params) if params is not None else estimator.fit(ratings)
+    except Py4JJavaError as e:
+        if "SingularMatrixException" in str(e):
+            return None
+        raise
+
+
 def als_factors(model) -> DataFrame:
     """Both factor tables of a fitted model in one: ``side, id, features``."""
     users = model.userFactors.select(F.lit("player").alias("side"), "id", "features")
@@ -173,7 +189,9 @@ def _fold_fit_score(scaled: DataFrame, fold: int, s: AlsSettings, evaluator=None
     n_train = train.count()
     if n_train == 0:
         return 0, 0, None
-    model = fit_als(train, s)
+    model = fit_or_none(make_als(s), train.select("player_idx", "app_id", "rating"))
+    if model is None:
+        return n_train, 0, None
     n_scored, metric = evaluate(model.transform(val.select("player_idx", "app_id", "rating")), evaluator)
     return n_train, n_scored, metric
 
@@ -209,8 +227,10 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     unweighted mean over folds with a scored row (NULL if none); ``best``
     marks the lowest mean, ties to the smaller rank. The holdout's test side
     is never read: ``scaled`` holds the training side only. The ranks of one
-    shard are fitted from one parameter grid over the same cached input.
-    ``evaluator`` replaces RMSE as the metric when given (lower is better).
+    shard are fitted from one parameter grid over the same checkpointed
+    input. A setting whose fit meets a singular system counts as unscored for
+    that shard. ``evaluator`` replaces RMSE as the metric when given (lower
+    is better).
     """
     s = s or AlsSettings()
     ranks = list(ranks or RANK_GRID)
@@ -227,9 +247,13 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
         if n_train == 0:
             results.extend((r, f, 0, 0, None) for r in ranks)
             continue
-        for i, model in als.fitMultiple(train, grid):
+        for r, params in zip(ranks, grid):
+            model = fit_or_none(als, train, params)
+            if model is None:
+                results.append((r, f, n_train, 0, None))
+                continue
             n_scored, metric = evaluate(model.transform(val), evaluator)
-            results.append((ranks[i], f, n_train, n_scored, metric if n_scored else None))
+            results.append((r, f, n_train, n_scored, metric if n_scored else None))
     table = spark.createDataFrame(results, RESULTS_SCHEMA)
     SnapshotTable(spark, results_root).commit(table.coalesce(1))
     return summarise_ranks(SnapshotTable(spark, results_root).read(RESULTS_SCHEMA))

@@ -188,3 +188,22 @@ def test_pluggable_evaluator(spark):
     n, mae = evaluate(df, RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName="mae"))
     assert n == 3 and mae == pytest.approx((0.5 + 1.0 + 2.0) / 3)
     assert evaluate(df)[1] == pytest.approx((1.75) ** 0.5)
+
+
+def test_final_model_saves_what_it_scores(spark, tiny, tmp_path):
+    from playrank.operators.metrics import rmse_report
+    from playrank.plans import training
+
+    interactions, _ = prepare.load_interactions(Tables(spark, tiny).owned_games)
+    path = str(tmp_path / "final")
+    report = training.final_model_training(interactions, path).first()
+    scaled = scaling.zscore_holdout(splits.holdout_split(interactions))
+    assert report.n_train == scaled.where("is_train").count()
+    model = factors.FactorModel.load(spark, path)
+    test = scaled.where(~F.col("is_train")).select("player_idx", "app_id", "rating")
+    again = rmse_report(model.score(test)).first()
+    assert again.n == report.n_scored
+    assert again.rmse == pytest.approx(report.test_rmse, rel=1e-5)
+    assert again.zero_rmse == pytest.approx(report.zero_rmse, rel=1e-12)
+    stats = scaling.item_stats(splits.holdout_split(interactions).where("is_train"))
+    assert sorted(model.stats.collect()) == sorted(stats.collect())
