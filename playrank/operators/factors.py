@@ -69,12 +69,31 @@ def score_pairs(pairs: DataFrame, player_factors: DataFrame, app_factors: DataFr
     )
 
 
-def _chunk_top_n(players: DataFrame, app_pdf: pd.DataFrame, n: int) -> DataFrame:
+class AppMatrix:
+    """App vectors gathered into broadcast chunks of at most ``max_apps_per_chunk`` apps.
+
+    The app table is bounded by the catalog, not by the player data; each
+    chunk is sorted by app id so that column order is app-id order. Build it
+    once and reuse it for every batch of players scored in a run.
+    """
+
+    def __init__(self, app_factors: DataFrame, max_apps_per_chunk: int = DEFAULT_MAX_APPS_PER_CHUNK):
+        spark = app_factors.sparkSession
+        apps = app_factors.select("app_id", "features")
+        n_apps = apps.count()
+        n_chunks = max(1, math.ceil(n_apps / max_apps_per_chunk))
+        chunk = F.pmod(F.xxhash64("app_id"), F.lit(n_chunks))
+        self.chunks = []
+        for c in range(n_chunks):
+            part = apps if n_chunks == 1 else apps.where(chunk == c)
+            pdf = part.toPandas().sort_values("app_id")
+            ids = pdf["app_id"].to_numpy(dtype=np.int64)
+            mat = np.stack(pdf["features"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, 0))
+            self.chunks.append(spark.sparkContext.broadcast((ids, mat)))
+
+
+def _chunk_top_n(players: DataFrame, shared, n: int) -> DataFrame:
     spark = players.sparkSession
-    app_pdf = app_pdf.sort_values("app_id")
-    app_ids = app_pdf["app_id"].to_numpy(dtype=np.int64)
-    app_mat = np.stack(app_pdf["features"].to_numpy()).astype(np.float64) if len(app_pdf) else np.zeros((0, 0))
-    shared = spark.sparkContext.broadcast((app_ids, app_mat))
     top_n_block = kernels.top_n_block
 
     def score(batches):
@@ -94,23 +113,21 @@ def _chunk_top_n(players: DataFrame, app_pdf: pd.DataFrame, n: int) -> DataFrame
 
 
 def top_n_per_user(player_factors: DataFrame, app_factors: DataFrame, n: int = 100,
-                   max_apps_per_chunk: int = DEFAULT_MAX_APPS_PER_CHUNK) -> DataFrame:
+                   max_apps_per_chunk: int = DEFAULT_MAX_APPS_PER_CHUNK, matrix: AppMatrix | None = None) -> DataFrame:
     """Best ``n`` apps per player by dot product: ``player_idx, rank, app_id, score``.
 
     Every app in ``app_factors`` is a candidate, owned ones included. Players
     with an all-zero vector get no rows (all their scores tie at 0). Ties are
-    broken by app id ascending.
+    broken by app id ascending. ``matrix`` reuses an :class:`AppMatrix` built
+    earlier from the same ``app_factors``.
     """
     players = nonzero_players(player_factors)
-    apps = app_factors.select("app_id", "features")
-    n_apps = apps.count()
-    n_chunks = max(1, math.ceil(n_apps / max_apps_per_chunk))
-    if n_chunks == 1:
-        return _chunk_top_n(players, apps.toPandas(), n)
-    chunk = F.pmod(F.xxhash64("app_id"), F.lit(n_chunks))
+    matrix = matrix or AppMatrix(app_factors, max_apps_per_chunk)
+    if len(matrix.chunks) == 1:
+        return _chunk_top_n(players, matrix.chunks[0], n)
     partials = None
-    for c in range(n_chunks):
-        part = _chunk_top_n(players, apps.where(chunk == c).toPandas(), n)
+    for shared in matrix.chunks:
+        part = _chunk_top_n(players, shared, n)
         partials = part if partials is None else partials.unionByName(part)
     w = Window.partitionBy("player_idx").orderBy(F.desc("score"), F.asc("app_id"))
     return (

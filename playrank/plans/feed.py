@@ -84,12 +84,12 @@ def owned_by(players: DataFrame, inp: FeedInputs) -> DataFrame:
 
 
 def personal_stages(players: DataFrame, inp: FeedInputs, catalog: DataFrame, p: FeedParams,
-                    owned: DataFrame | None = None) -> dict:
+                    owned: DataFrame | None = None, matrix: factors.AppMatrix | None = None) -> dict:
     """Top-N, shortlist and enriched rows of the given players (``player_id, player_idx``)."""
     pf = inp.player_factors.join(
         players.select(F.col("player_idx").cast("bigint").alias("player_idx")), "player_idx", "left_semi"
     )
-    top = factors.top_n_per_user(pf, inp.app_factors, p.top_n)
+    top = factors.top_n_per_user(pf, inp.app_factors, p.top_n, matrix=matrix)
     if owned is None:
         owned = owned_by(players, inp)
     shortlist = serving.exclude_owned(top, owned, p.shortlist)
@@ -117,14 +117,15 @@ def _as_literal_rows(rows: list) -> F.Column:
 
 
 def feed_for_players(players: DataFrame, inp: FeedInputs, p: FeedParams, catalog: DataFrame | None = None,
-                     trending_list: list | None = None, owned: DataFrame | None = None) -> DataFrame:
+                     trending_list: list | None = None, owned: DataFrame | None = None,
+                     matrix: factors.AppMatrix | None = None) -> DataFrame:
     """Feed rows of the given players (``player_id, player_idx``)."""
     if catalog is None:
         catalog, _ = cat.catalog_refresh(inp.app_details)
     cards = cat.item_cards(catalog, p.link_prefix)
     if trending_list is None:
         trending_list = trending_rows(inp, cards, p).collect()
-    stages = personal_stages(players, inp, catalog, p, owned)
+    stages = personal_stages(players, inp, catalog, p, owned, matrix)
     personal = serving.display_cut(stages["enriched"], cards, p.display).select(
         "player_id",
         F.lit("personal").alias("section"),
@@ -235,10 +236,11 @@ def write_feed_in_batches(inp: FeedInputs, out_root: str, p: FeedParams | None =
     owned_table = SnapshotTable(spark, f"{out_root}/_owned")
     owned_all = owned_by(players, inp).distinct().withColumn("batch", player_batch(F.col("player_id"), n_batches))
     owned_table.commit(owned_all, tag="owned", partition_by=["batch"])
+    matrix = factors.AppMatrix(inp.app_factors)
     for b in todo:
         batch_players = players.where(F.col("batch") == b).drop("batch")
         owned = owned_table.read().where(F.col("batch") == b).drop("batch")
-        rows = feed_for_players(batch_players, inp, p, catalog, trending_list, owned)
+        rows = feed_for_players(batch_players, inp, p, catalog, trending_list, owned, matrix)
         table.commit(rows.withColumn("batch", F.lit(b)), tag=f"batch-{b}")
     catalog.unpersist()
     return len(todo)

@@ -19,6 +19,7 @@ from playrank.operators import catalog as cat
 from playrank.operators import prepare, trending
 from playrank.plans import feed
 from playrank.functions import restore_player_id
+from playrank.operators.factors import AppMatrix
 from playrank.sources.snapshots import PartLog, SnapshotTable
 from playrank.streaming.runner import run_available
 
@@ -56,6 +57,7 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
         "bucket", bucket(restore_player_id(F.col("player_idx")))
     )
     factors_t.commit(vectors, tag="static", partition_by=["bucket"])
+    matrix = AppMatrix(inp.app_factors)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
@@ -69,7 +71,7 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
         pick = F.col("bucket").isin(wanted)
         owned = owned_t.read().where(pick).drop("bucket")
         batch_inp = dataclasses.replace(inp, player_factors=factors_t.read().where(pick).drop("bucket"))
-        rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, owned)
+        rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, owned, matrix)
         answers.append(ok.select("request_id", "player_id").join(rows, "player_id").select(*RESPONSE_SCHEMA.fieldNames()), tag=tag)
         ok.unpersist()
 
