@@ -7,7 +7,6 @@ type inference or floating point.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playrank.operators.prepare import MIN_ENGAGED_MINUTES, engaged

@@ -1,6 +1,5 @@
 """Jobs whose answers may be approximate, checked against exact computations on the same tables."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from playrank import jobs

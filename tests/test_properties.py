@@ -1,7 +1,5 @@
 """Properties of splits, scaling, factor scoring and persistence, checked against brute force."""
 
-import datetime as dt
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +205,19 @@ def test_final_model_saves_what_it_scores(spark, tiny, tmp_path):
     assert again.zero_rmse == pytest.approx(report.zero_rmse, rel=1e-12)
     stats = scaling.item_stats(splits.holdout_split(interactions).where("is_train"))
     assert sorted(model.stats.collect()) == sorted(stats.collect())
+
+
+def test_upsert_matches_full_rebuild_and_is_idempotent(spark, odd):
+    from playrank.plans import upsert
+
+    owned = Tables(spark, odd).owned_games
+    cutoff = upsert.midpoint_fetch_time(owned)
+    before = owned.where(F.col("fetched_at") < F.lit(cutoff))
+    after = owned.where(F.col("fetched_at") >= F.lit(cutoff))
+    stored, stored_q = prepare.load_interactions(before)
+    merged, merged_q = upsert.merge_interactions(stored, after, stored_q)
+    again, again_q = upsert.merge_interactions(merged, after.unionByName(after), merged_q)
+    full, full_q = prepare.load_interactions(owned)
+    assert sorted(merged.collect()) == sorted(full.collect()) == sorted(again.collect())
+    key = lambda df: sorted((r.player_id, r.app_id) for r in df.collect())
+    assert key(merged_q) == key(full_q) == key(again_q)

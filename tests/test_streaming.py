@@ -4,7 +4,6 @@ import datetime as dt
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from playrank.operators import sessions as ops
 from playrank.operators import trending
