@@ -134,7 +134,14 @@ def test_snapshot_commit_with_same_tag_is_skipped(spark, tmp_path):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_relational_plans_stay_in_the_jvm(spark, tiny):
@@ -221,3 +228,21 @@ def test_upsert_matches_full_rebuild_and_is_idempotent(spark, odd):
     assert sorted(merged.collect()) == sorted(full.collect()) == sorted(again.collect())
     key = lambda df: sorted((r.player_id, r.app_id) for r in df.collect())
     assert key(merged_q) == key(full_q) == key(again_q)
+
+
+def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
+    from playrank import jobs
+    from playrank.operators import trending
+    from playrank.plans import feed
+
+    t = Tables(spark, tiny)
+    inp = feed.FeedInputs(t.recommend_requests, t.player_factors, t.app_factors, t.library_payloads,
+                          t.app_details, t.play_sessions, t.owned_games)
+    feed_plan = _plan(feed.recommendation_feed(inp))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in feed_plan
+    window_scan = _plan(trending.window_minutes(t.play_sessions, trending.latest_start(t.play_sessions)))
+    assert "GreaterThan(started_at" in window_scan and "LessThanOrEqual(started_at" in window_scan
+    assert "Window" not in _plan(jobs.item_stats_window(spark, tiny))
+    shortlist_plan = _plan(jobs.exclude_owned(spark, tiny))
+    assert "WindowGroupLimit" in shortlist_plan
