@@ -132,3 +132,53 @@ class PartLog:
             return self.spark.createDataFrame([], schema)
         parts = self.spark.read.option("basePath", f"{self.table.root}/data").parquet(*firsts.values())
         return parts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+class DeltaLog:
+    """A table kept as an append-only log of mergeable deltas.
+
+    Each micro-batch appends only its own delta (tagged, so a retry adds it
+    once), and the table is ``merge`` applied to every delta since the last
+    compaction: sums add up, maxima take the greatest, the newest row wins.
+    Appending costs what the batch costs, not what the table costs.
+    ``compact`` writes the merged table as one part that later reads start
+    from, bounding the number of parts a read has to merge.
+    """
+
+    COMPACTED = "compacted:"
+
+    def __init__(self, spark: SparkSession, root: str, merge):
+        self.parts = PartLog(spark, root)
+        self.merge = merge
+        self.spark = spark
+
+    def committed_tags(self) -> set:
+        return self.parts.committed_tags()
+
+    def append(self, df: DataFrame, tag: str) -> bool:
+        return self.parts.append(df, tag)
+
+    def _live_folders(self) -> list[str]:
+        rows = self.parts.table.commits()
+        start = 0
+        for i, r in enumerate(rows):
+            if r["tag"] and r["tag"].startswith(self.COMPACTED):
+                start = i
+        seen, folders = set(), []
+        for r in rows[start:]:
+            if r["tag"] not in seen:
+                seen.add(r["tag"])
+                folders.append(r["folder"])
+        return folders
+
+    def read(self, schema: T.StructType) -> DataFrame:
+        folders = self._live_folders()
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        parts = self.spark.read.option("basePath", f"{self.parts.table.root}/data").parquet(*folders)
+        typed = parts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return self.merge(typed).select(*schema.fieldNames())
+
+    def compact(self, schema: T.StructType, tag: str) -> bool:
+        """Write the merged table as one part; reads then start from it."""
+        return self.parts.append(self.read(schema), f"{self.COMPACTED}{tag}")

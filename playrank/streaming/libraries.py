@@ -1,18 +1,19 @@
 """Streaming upsert of players' current libraries from owned-games responses.
 
-Each micro-batch picks, per player, its newest usable response and replaces
-the player's stored library when that response is newer than the stored
-one, so games missing from the newer response are deleted. NULL or broken
-bodies change nothing. The stored table keeps one row per player with the
-winning response's id, time and game list; a private profile is an empty
-list. The final library equals the batch refresh over all responses.
+Each micro-batch picks, per player, its newest usable response and appends
+it to a delta log; a player's library is the newest response across the
+log, so a newer response replaces the whole library and games missing from
+it are gone. NULL or broken bodies change nothing. A batch costs what its
+responses cost, not what the table costs; the log is compacted every
+``compact_every`` batches. The final library equals the batch refresh over
+all responses.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from playrank.operators import catalog as cat
-from playrank.sources.snapshots import SnapshotTable
+from playrank.sources.snapshots import DeltaLog
 from playrank.streaming.runner import run_available
 
 HEADS_SCHEMA = T.StructType([
@@ -28,17 +29,16 @@ def merge_heads(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return cat.newest_of(stored.unionByName(fresh))
 
 
-def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str, compact_every: int = 100) -> DataFrame:
     """Apply the response stream to the stored libraries; return the library rows."""
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root)
+    table = DeltaLog(spark, table_root, cat.newest_of)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in table.committed_tags():
-            return
-        fresh = cat.newest_usable(batch)
-        table.commit(merge_heads(table.read(HEADS_SCHEMA), fresh), tag=tag)
+        table.append(cat.newest_usable(batch).select(*HEADS_SCHEMA.fieldNames()), tag=tag)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(HEADS_SCHEMA, tag)
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return cat.library_rows(table.read(HEADS_SCHEMA))

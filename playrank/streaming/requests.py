@@ -61,9 +61,12 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        parsed = prepare.request_ids(batch).join(batch.select("request_id", "requested_at", "player_ref"), "request_id")
+        parsed = prepare.request_ids(batch).join(
+            batch.select("request_id", "requested_at", "player_ref"), "request_id"
+        ).persist()
         rejects.append(parsed.where(F.col("status") != "ok").select(*REJECT_SCHEMA.fieldNames()), tag=tag)
         if tag in answers.committed_tags():
+            parsed.unpersist()
             return
         ok = parsed.where(F.col("status") == "ok").select("request_id", "player_id", "player_idx").persist()
         players = ok.select("player_id", "player_idx").distinct()
@@ -74,6 +77,7 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
         rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, owned, matrix)
         answers.append(ok.select("request_id", "player_id").join(rows, "player_id").select(*RESPONSE_SCHEMA.fieldNames()), tag=tag)
         ok.unpersist()
+        parsed.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
     catalog.unpersist()

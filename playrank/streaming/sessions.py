@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from playrank.functions import utc_day
 from playrank.operators import sessions as ops
 from playrank.operators import trending
-from playrank.sources.snapshots import PartLog, SnapshotTable
+from playrank.sources.snapshots import DeltaLog, PartLog, SnapshotTable
 from playrank.sources.tables import PLAY_SESSIONS
 from playrank.streaming.runner import run_available
 
@@ -85,57 +85,63 @@ def late_session_audit_stream(stream: DataFrame, audit_root: str, checkpoint: st
     return audit.read(AUDIT_SCHEMA).dropDuplicates(["session_id"])
 
 
-def _merge_add(stored: DataFrame, delta: DataFrame, keys: list[str], sums: list[str], maxes: list[str] = ()) -> DataFrame:
-    both = stored.unionByName(delta)
-    aggs = [F.sum(c).cast("bigint").alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
-    return both.groupBy(*keys).agg(*aggs)
+def _sum_merge(keys: list[str], sums: list[str], maxes: list[str] = ()):
+    def merge(deltas: DataFrame) -> DataFrame:
+        aggs = [F.sum(c).cast("bigint").alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
+        return deltas.groupBy(*keys).agg(*aggs)
+    return merge
 
 
 def daily_app_minutes_stream(stream: DataFrame, table_root: str, audit_root: str, checkpoint: str,
                              lateness_seconds: int = ops.DEFAULT_LATENESS_SECONDS,
-                             dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+                             dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
     """Daily sessions and minutes per game from the stream; late sessions go to the audit table.
 
-    Each micro-batch adds its unique, on-time sessions to the stored daily
-    totals and commits the result tagged with the batch id, so a retried
-    batch is not counted twice and the final table does not depend on the
-    batching.
+    Each micro-batch appends the sessions and minutes of its unique, on-time
+    sessions per (game, day) as a delta tagged with the batch id; the table
+    is the sum of its deltas, so a retried batch is not counted twice and
+    the result does not depend on the batching. Every ``compact_every``
+    batches the deltas are summed into one part.
     """
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root)
+    table = DeltaLog(spark, table_root, _sum_merge(["app_id", "day"], ["sessions", "minutes"]))
     audit = PartLog(spark, audit_root)
     unique = unique_session_stream(stream, dedupe_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        # The batch feeds two tables: compute the deduplicated rows once.
+        batch = batch.persist()
         late = batch.where(ops.is_late(batch, lateness_seconds))
         audit.append(ops.with_delay(late).select(*ops.AUDIT_COLUMNS), tag=tag)
-        if tag in table.committed_tags():
-            return
         kept = batch.where(~ops.is_late(batch, lateness_seconds))
-        delta = ops.daily_app_minutes(kept)
-        merged = _merge_add(table.read(DAILY_SCHEMA), delta, ["app_id", "day"], ["sessions", "minutes"])
-        table.commit(merged.select(*DAILY_SCHEMA.fieldNames()), tag=tag)
+        table.append(ops.daily_app_minutes(kept).select(*DAILY_SCHEMA.fieldNames()), tag=tag)
+        batch.unpersist()
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(DAILY_SCHEMA, tag)
 
     run_available(unique.writeStream.foreachBatch(write), checkpoint)
     return table.read(DAILY_SCHEMA)
 
 
 def playtime_totals_stream(stream: DataFrame, table_root: str, checkpoint: str,
-                           dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Per player and game totals of session minutes, upserted batch by batch; no event dropped."""
+                           dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
+    """Per player and game totals of session minutes, upserted batch by batch; no event dropped.
+
+    Each micro-batch appends its own per-pair totals as a delta; the table
+    is their merge (sums of sessions and minutes, latest start), so a batch
+    costs what its sessions cost, whatever the size of the table.
+    """
     spark = stream.sparkSession
-    table = SnapshotTable(spark, table_root)
+    merge = _sum_merge(["player_id", "app_id"], ["sessions", "minutes"], ["last_started_at"])
+    table = DeltaLog(spark, table_root, merge)
     unique = unique_session_stream(stream, dedupe_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        if tag in table.committed_tags():
-            return
-        delta = ops.playtime_totals(batch)
-        merged = _merge_add(table.read(TOTALS_SCHEMA), delta, ["player_id", "app_id"], ["sessions", "minutes"],
-                            ["last_started_at"])
-        table.commit(merged.select(*TOTALS_SCHEMA.fieldNames()), tag=tag)
+        table.append(ops.playtime_totals(batch).select(*TOTALS_SCHEMA.fieldNames()), tag=tag)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact(TOTALS_SCHEMA, tag)
 
     run_available(unique.writeStream.foreachBatch(write), checkpoint)
     return table.read(TOTALS_SCHEMA)
@@ -167,11 +173,13 @@ def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        batch = batch.persist()
         rows = batch.select("session_id", "app_id", "started_at", "minutes").withColumn("day", utc_day(F.col("started_at")))
         store.append(rows, tag=tag, partition_by=["day"])
+        batch_max = batch.agg(F.max("started_at")).first()[0]
+        batch.unpersist()
         if tag in charts.committed_tags():
             return
-        batch_max = batch.agg(F.max("started_at")).first()[0]
         previous = charts.read(CHART_STATE).first() if charts.exists() else None
         as_of = max([t for t in [batch_max, previous["as_of"] if previous else None] if t is not None], default=None)
         if as_of is None:

@@ -68,7 +68,9 @@ def test_dedupe_sink_holds_each_session_once(spark, run):
 def test_daily_minutes_and_audit(spark, run):
     rows = _sessions()
     out = _two_runs(
-        spark, run, lambda s: sessions.daily_app_minutes_stream(s, f"{run}/daily", f"{run}/audit", f"{run}/cp"), rows
+        spark, run,
+        lambda s: sessions.daily_app_minutes_stream(s, f"{run}/daily", f"{run}/audit", f"{run}/cp", compact_every=3),
+        rows,
     )
     batch = spark.createDataFrame(rows, PLAY_SESSIONS).distinct()
     kept = batch.where(~ops.is_late(batch))
@@ -80,7 +82,10 @@ def test_daily_minutes_and_audit(spark, run):
 
 def test_totals_upsert(spark, run):
     rows = _sessions()
-    out = _two_runs(spark, run, lambda s: sessions.playtime_totals_stream(s, f"{run}/totals", f"{run}/cp"), rows)
+    # Compacting every other batch: the table must read the same across compactions.
+    out = _two_runs(
+        spark, run, lambda s: sessions.playtime_totals_stream(s, f"{run}/totals", f"{run}/cp", compact_every=2), rows
+    )
     batch = spark.createDataFrame(rows, PLAY_SESSIONS).distinct()
     assert sorted(out.collect()) == sorted(ops.playtime_totals(batch).collect())
 
@@ -108,7 +113,11 @@ def test_library_stream_upsert_equals_refresh(spark, run):
     for i, b in enumerate(bodies):
         spark.createDataFrame([b], LIBRARY_PAYLOADS).write.parquet(f"{landing}/file-{i:04d}")
         if i == 2:
-            libraries.library_stream_upsert(read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp")
-    out = libraries.library_stream_upsert(read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp")
+            libraries.library_stream_upsert(
+                read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp", compact_every=2
+            )
+    out = libraries.library_stream_upsert(
+        read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp", compact_every=2
+    )
     expected = cat.library_refresh(spark.createDataFrame(bodies, LIBRARY_PAYLOADS))
     assert sorted(out.collect()) == sorted(expected.collect()) == sorted([(7, 3, 3), (9, 4, 6)])
