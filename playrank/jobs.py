@@ -17,7 +17,7 @@ from playrank.operators.metrics import rmse_report
 from playrank.plans import extract, feed, training, upsert
 from playrank.session import work_folder
 from playrank.sources import payloads
-from playrank.sources.snapshots import SnapshotTable
+from playrank.sources.snapshots import DeltaLog, SnapshotTable
 from playrank.sources.tables import Tables
 
 
@@ -280,26 +280,30 @@ def item_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh the catalog table from stored store pages; quarantine broken bodies."""
+    """Upsert the catalog table from stored store pages; quarantine broken bodies.
+
+    The catalog is a log of refreshed rows merged on read (the latest fetch
+    wins per app), so a refresh costs what its new pages cost.
+    """
     fresh, quarantine = cat.catalog_refresh(Tables(spark, tables_dir).app_details)
     root = work_folder(spark, "catalog")
     SnapshotTable(spark, f"{root}/quarantine").commit(quarantine)
-    table = SnapshotTable(spark, f"{root}/catalog")
-    upsert.upsert_catalog(table, fresh)
-    return table.read()
+    table = DeltaLog(spark, f"{root}/catalog", cat.latest_catalog_rows)
+    table.append(fresh, tag="refresh-1")
+    return table.read(cat.CATALOG_SCHEMA)
 
 
 def library_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the library table from stored owned-games responses; return the current libraries.
 
-    The table keeps each player's newest usable response; a newer response
-    replaces the player's whole library.
+    The table is a log of each refresh's newest usable response per player,
+    merged on read (the newest wins); a newer response replaces the player's
+    whole library.
     """
-    from playrank.streaming.libraries import HEADS_SCHEMA, merge_heads
+    from playrank.streaming.libraries import HEADS_SCHEMA
 
-    fresh = cat.newest_usable(Tables(spark, tables_dir).library_payloads)
-    table = SnapshotTable(spark, f"{work_folder(spark, 'library')}/library")
-    table.commit(merge_heads(table.read(HEADS_SCHEMA), fresh))
+    table = DeltaLog(spark, f"{work_folder(spark, 'library')}/library", cat.newest_of)
+    table.append(cat.newest_usable(Tables(spark, tables_dir).library_payloads), tag="refresh-1")
     return cat.library_rows(table.read(HEADS_SCHEMA))
 
 

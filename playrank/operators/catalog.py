@@ -7,6 +7,7 @@ player or app fetched very many times does not land in one task as many rows.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playrank.functions import is_json_object
 from playrank.sources.payloads import library_games, store_entry_for_requested_app
@@ -16,6 +17,15 @@ DEFAULT_LINK_PREFIX = "https://store.example.invalid/app/"
 
 CATALOG_COLUMNS = ["app_id", "available", "store_id", "name", "image_url", "fetched_at"]
 
+CATALOG_SCHEMA = T.StructType([
+    T.StructField("app_id", T.IntegerType()),
+    T.StructField("available", T.BooleanType()),
+    T.StructField("store_id", T.IntegerType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("image_url", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 
 def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One current catalog row per app; returns ``(catalog, quarantine)``.
@@ -47,13 +57,11 @@ def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     return catalog, quarantine
 
 
-def merge_catalog(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Upsert: per app keep the row with the greater fetched_at (stored wins ties)."""
-    tagged = stored.withColumn("_src", F.lit(1)).unionByName(fresh.withColumn("_src", F.lit(0)))
-    order = F.struct("fetched_at", "_src")
+def latest_catalog_rows(rows: DataFrame) -> DataFrame:
+    """Merge rule of the catalog table: per app the row with the greatest fetched_at."""
     return (
-        tagged.groupBy("app_id")
-        .agg(F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c != "app_id"]), order).alias("w"))
+        rows.groupBy("app_id")
+        .agg(F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c != "app_id"]), F.col("fetched_at")).alias("w"))
         .select("app_id", "w.*")
         .select(*CATALOG_COLUMNS)
     )

@@ -24,11 +24,6 @@ HEADS_SCHEMA = T.StructType([
 ])
 
 
-def merge_heads(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Keep, per player, the newer of the stored and the fresh response."""
-    return cat.newest_of(stored.unionByName(fresh))
-
-
 def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str, compact_every: int = 100) -> DataFrame:
     """Apply the response stream to the stored libraries; return the library rows."""
     spark = stream.sparkSession

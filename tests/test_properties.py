@@ -246,3 +246,20 @@ def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
     assert "Window" not in _plan(jobs.item_stats_window(spark, tiny))
     shortlist_plan = _plan(jobs.exclude_owned(spark, tiny))
     assert "WindowGroupLimit" in shortlist_plan
+
+
+def test_interaction_store_merges_like_a_rebuild(spark, odd, tmp_path):
+    from playrank.plans import upsert
+
+    owned = Tables(spark, odd).owned_games
+    cutoff = upsert.midpoint_fetch_time(owned)
+    store = upsert.InteractionStore(spark, str(tmp_path / "store"))
+    store.merge(owned.where(F.col("fetched_at") < F.lit(cutoff)), "a")
+    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "b")
+    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "b")
+    store.compact("c")
+    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "d")
+    full, full_q = prepare.load_interactions(owned)
+    assert sorted(store.table().collect()) == sorted(full.collect())
+    assert sorted(store.quarantine().select("player_id", "app_id").collect()) == sorted(
+        full_q.select("player_id", "app_id").collect())
