@@ -157,17 +157,19 @@ class FactorModel:
     """
 
     def __init__(self, player_factors: DataFrame, app_factors: DataFrame, stats: DataFrame | None = None,
-                 rank: int | None = None):
+                 rank: int | None = None, als_model=None):
         self.player_factors = player_factors.select(F.col("player_idx").cast("int").alias("player_idx"), "features")
         self.app_factors = app_factors.select(F.col("app_id").cast("int").alias("app_id"), "features")
         self.stats = stats
         self.rank = rank
+        self.als_model = als_model
 
     @classmethod
     def from_als(cls, als_model, stats: DataFrame | None = None) -> "FactorModel":
+        """Wrap a fitted ``ALSModel``; saving also writes it in Spark ML's own format."""
         users = als_model.userFactors.select(F.col("id").alias("player_idx"), "features")
         items = als_model.itemFactors.select(F.col("id").alias("app_id"), "features")
-        return cls(users, items, stats, als_model.rank)
+        return cls(users, items, stats, als_model.rank, als_model)
 
     def save(self, path: str) -> str:
         spark = self.player_factors.sparkSession
@@ -182,6 +184,8 @@ class FactorModel:
         self.app_factors.write.mode("errorifexists").parquet(f"{folder}/app_factors")
         if self.stats is not None:
             self.stats.write.mode("errorifexists").parquet(f"{folder}/item_stats")
+        if self.als_model is not None:
+            self.als_model.write().save(f"{folder}/als")
         row = (seq, folder, self.rank, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         spark.createDataFrame([row], _MODEL_LOG).coalesce(1).write.mode("append").parquet(log_path)
         return folder
@@ -199,6 +203,14 @@ class FactorModel:
             stats = None
         return cls(players, apps, stats, latest["rank"])
 
+    @staticmethod
+    def load_als(spark: SparkSession, path: str):
+        """The latest saved version's ``ALSModel`` (present when the model came from a fit)."""
+        from pyspark.ml.recommendation import ALSModel
+
+        log = spark.read.schema(_MODEL_LOG).parquet(f"{path.rstrip('/')}/_versions")
+        return ALSModel.load(f"{log.orderBy(F.desc('seq')).first()['folder']}/als")
+
     def score(self, pairs: DataFrame) -> DataFrame:
         return score_pairs(pairs, self.player_factors, self.app_factors)
 

@@ -212,6 +212,11 @@ def test_final_model_saves_what_it_scores(spark, tiny, tmp_path):
     assert again.zero_rmse == pytest.approx(report.zero_rmse, rel=1e-12)
     stats = scaling.item_stats(splits.holdout_split(interactions).where("is_train"))
     assert sorted(model.stats.collect()) == sorted(stats.collect())
+    native = factors.FactorModel.load_als(spark, path)
+    native_scores = {(r.player_idx, r.app_id): r.prediction for r in native.transform(test).collect()}
+    ours = {(r.player_idx, r.app_id): r.prediction for r in model.score(test).collect()}
+    assert native_scores.keys() == ours.keys()
+    assert all(abs(native_scores[k] - ours[k]) <= 1e-5 * max(1.0, abs(ours[k])) for k in ours)
 
 
 def test_upsert_matches_full_rebuild_and_is_idempotent(spark, odd):
