@@ -21,9 +21,17 @@ from playrank.sources.snapshots import DeltaLog, SnapshotTable
 from playrank.sources.tables import Tables
 
 
-def _interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _interactions(spark: SparkSession, tables_dir: str, reused: bool = True) -> DataFrame:
+    """The interaction table of ``tables_dir``.
+
+    A job that reads it in more than one branch (statistics and rows, both
+    sides of a split) gets it checkpointed to the shared checkpoint folder:
+    otherwise each branch would repeat the deduplicating shuffle of every
+    snapshot, because the branches' filters are pushed below it and make the
+    two shuffles differ.
+    """
     interactions, _ = prepare.load_interactions(Tables(spark, tables_dir).owned_games)
-    return interactions
+    return interactions.checkpoint() if reused else interactions
 
 
 def _holdout(spark, tables_dir):
@@ -110,17 +118,18 @@ def app_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reproducible 75/25 holdout of interactions by a seeded hash of player and game."""
-    return _holdout(spark, tables_dir)
+    return splits.holdout_split(_interactions(spark, tables_dir, reused=False))
 
 
 def sharded_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three disjoint shards of the holdout's training side, each split 75/25 by its own seeded hash."""
-    return splits.sharded_folds(_holdout(spark, tables_dir).where("is_train").drop("is_train"))
+    holdout = splits.holdout_split(_interactions(spark, tables_dir, reused=False))
+    return splits.sharded_folds(holdout.where("is_train").drop("is_train"))
 
 
 def item_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-game row count, mean and sample standard deviation of lifetime minutes: the scaler's fitted state."""
-    return scaling.item_stats(_interactions(spark, tables_dir))
+    return scaling.item_stats(_interactions(spark, tables_dir, reused=False))
 
 
 def item_stats_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,7 +191,7 @@ def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def final_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The final run: scale, fit rank-30 implicit ALS on the training side, report test and zero RMSE, save the model."""
     path = work_folder(spark, "model")
-    return training.final_model_training(_interactions(spark, tables_dir), path)
+    return training.final_model_training(_interactions(spark, tables_dir, reused=False), path)
 
 
 def sharded_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,7 +208,7 @@ def rank_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kfold_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """True 3-fold validation of the scaler and ALS together, the scaler refitted on each fold's complement."""
-    return training.kfold_cross_validation(_interactions(spark, tables_dir))
+    return training.kfold_cross_validation(_interactions(spark, tables_dir, reused=False))
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,7 +387,7 @@ def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_playtime_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per game: row count and approximate median and 90th percentile of lifetime minutes."""
-    return sketches.approx_playtime_quantiles(_interactions(spark, tables_dir))
+    return sketches.approx_playtime_quantiles(_interactions(spark, tables_dir, reused=False))
 
 
 # -- extracts and upserts ----------------------------------------------------------
@@ -392,7 +401,7 @@ def extract_engaged_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Interactions written as tab-separated text and read back under their schema, unchanged."""
     out = f"{work_folder(spark, 'tsv')}/interactions"
-    return extract.tsv_roundtrip(spark, _interactions(spark, tables_dir), out)
+    return extract.tsv_roundtrip(spark, _interactions(spark, tables_dir, reused=False), out)
 
 
 def interactions_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +421,7 @@ def model_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     whose vector is all zero, get only the trending section.
     """
     path = work_folder(spark, "served_model")
-    training.final_model_training(_interactions(spark, tables_dir), path)
+    training.final_model_training(_interactions(spark, tables_dir, reused=False), path)
     model = factors.FactorModel.load(spark, path)
     inp = _feed_inputs(spark, tables_dir)
     inp.player_factors = model.player_factors.select(F.col("player_idx").cast("bigint").alias("player_idx"), "features")

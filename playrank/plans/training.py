@@ -99,9 +99,10 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     saved under ``model_path`` with the scaler's statistics.
     """
     s = s or AlsSettings()
-    split = splits.holdout_split(interactions)
-    # The statistics and the scaled rows are read by the fit, the scoring and
-    # the save; writing them once cuts the lineage back to the raw scan.
+    # The split feeds the statistics and the scaled rows, which feed the fit,
+    # the scoring and the save: each is written once, cutting the lineage
+    # back to the raw scan.
+    split = splits.holdout_split(interactions).checkpoint()
     stats = scaling.item_stats(split.where("is_train")).checkpoint()
     scaled = scaling.apply_zscore(split, stats).checkpoint()
     train = scaled.where("is_train")
@@ -118,10 +119,16 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     )
 
 
-def scaled_folds(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sharded layout of the holdout's training side and all shards scaled: ``(folds, scaled)``."""
+def scaled_folds(interactions: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The sharded layout of the holdout's training side and all shards scaled: ``(folds, scaled)``.
+
+    ``materialize`` checkpoints the layout first, for callers that fit many
+    models on it.
+    """
     split = splits.holdout_split(interactions)
     folds = splits.sharded_folds(split.where("is_train").drop("is_train"))
+    if materialize:
+        folds = folds.checkpoint()
     return folds, scaling.fold_scaling(folds)
 
 
