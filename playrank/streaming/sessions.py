@@ -169,6 +169,8 @@ def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint:
     spark = stream.sparkSession
     store = PartLog(spark, f"{root}/sessions")
     charts = SnapshotTable(spark, f"{root}/chart")
+    # The greatest start seen so far, kept apart from the chart, which can be empty.
+    clock = SnapshotTable(spark, f"{root}/as_of")
     unique = unique_session_stream(stream, dedupe_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -180,20 +182,21 @@ def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint:
         batch.unpersist()
         if tag in charts.committed_tags():
             return
-        previous = charts.read(CHART_STATE).first() if charts.exists() else None
-        as_of = max([t for t in [batch_max, previous["as_of"] if previous else None] if t is not None], default=None)
+        previous = clock.read(CLOCK_SCHEMA).first()["as_of"] if clock.exists() else None
+        as_of = max([t for t in [batch_max, previous] if t is not None], default=None)
         if as_of is None:
             return
+        clock.commit(spark.createDataFrame([(as_of,)], CLOCK_SCHEMA), tag=tag)
         first_day = (as_of - dt.timedelta(days=days + 1)).date()
         recent = store.read(STORE_SCHEMA).where(F.col("day") >= F.lit(first_day))
         chart = trending.trending_items(recent, cards, as_of, days, n)
-        charts.commit(chart.withColumn("as_of", F.lit(as_of)).coalesce(1), tag=tag)
+        charts.commit(chart.coalesce(1), tag=tag)
 
     run_available(unique.writeStream.foreachBatch(write), checkpoint)
-    return charts.read(CHART_STATE).drop("as_of")
+    return charts.read(CHART_SCHEMA)
 
 
-CHART_STATE = T.StructType([
+CHART_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
     T.StructField("rank", T.IntegerType()),
     T.StructField("app_id", T.IntegerType()),
@@ -201,5 +204,6 @@ CHART_STATE = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("image_url", T.StringType()),
     T.StructField("link", T.StringType()),
-    T.StructField("as_of", T.TimestampType()),
 ])
+
+CLOCK_SCHEMA = T.StructType([T.StructField("as_of", T.TimestampType())])
