@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -41,14 +42,11 @@ def _norm_value(v):
         return round(float(v) + 0.0, 6)
     if isinstance(v, (np.integer,)):
         return int(v)
-    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
-        try:
-            ts = pd.Timestamp(v)
-            if ts.tzinfo is not None:
-                ts = ts.tz_convert("UTC").tz_localize(None)
-            return ts.isoformat()
-        except Exception:
-            return str(v)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm_value(x) for x in v)
     return v
