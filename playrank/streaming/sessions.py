@@ -69,20 +69,28 @@ def session_dedupe_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
     return stream.sparkSession.read.schema(PLAY_SESSIONS).parquet(sink_dir)
 
 
+def audit_table(spark, audit_root: str) -> DeltaLog:
+    """The late-session audit table: appended per micro-batch, compactable, each session once on read."""
+    return DeltaLog(spark, audit_root, lambda rows: rows.dropDuplicates(["session_id"]))
+
+
 def late_session_audit_stream(stream: DataFrame, audit_root: str, checkpoint: str,
                               lateness_seconds: int = ops.DEFAULT_LATENESS_SECONDS,
-                              dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+                              dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
     """Write late sessions to the audit (quarantine) table as they arrive; return the table."""
     spark = stream.sparkSession
-    audit = PartLog(spark, audit_root)
+    audit = audit_table(spark, audit_root)
     unique = unique_session_stream(stream, dedupe_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
         late = ops.with_delay(batch.where(ops.is_late(batch, lateness_seconds))).select(*ops.AUDIT_COLUMNS)
-        audit.append(late, tag=f"batch-{batch_id}")
+        audit.append(late, tag=tag)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            audit.compact(AUDIT_SCHEMA, tag)
 
     run_available(unique.writeStream.foreachBatch(write), checkpoint)
-    return audit.read(AUDIT_SCHEMA).dropDuplicates(["session_id"])
+    return audit.read(AUDIT_SCHEMA)
 
 
 def _sum_merge(keys: list[str], sums: list[str], maxes: list[str] = ()):
@@ -105,7 +113,7 @@ def daily_app_minutes_stream(stream: DataFrame, table_root: str, audit_root: str
     """
     spark = stream.sparkSession
     table = DeltaLog(spark, table_root, _sum_merge(["app_id", "day"], ["sessions", "minutes"]))
-    audit = PartLog(spark, audit_root)
+    audit = audit_table(spark, audit_root)
     unique = unique_session_stream(stream, dedupe_horizon)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -119,6 +127,7 @@ def daily_app_minutes_stream(stream: DataFrame, table_root: str, audit_root: str
         batch.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(DAILY_SCHEMA, tag)
+            audit.compact(AUDIT_SCHEMA, tag)
 
     run_available(unique.writeStream.foreachBatch(write), checkpoint)
     return table.read(DAILY_SCHEMA)

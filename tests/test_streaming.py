@@ -121,3 +121,14 @@ def test_library_stream_upsert_equals_refresh(spark, run):
     )
     expected = cat.library_refresh(spark.createDataFrame(bodies, LIBRARY_PAYLOADS))
     assert sorted(out.collect()) == sorted(expected.collect()) == sorted([(7, 3, 3), (9, 4, 6)])
+
+
+def test_late_session_audit_across_compactions(spark, run):
+    rows = _sessions()
+    out = _two_runs(
+        spark, run,
+        lambda s: sessions.late_session_audit_stream(s, f"{run}/audit", f"{run}/cp", compact_every=2),
+        rows,
+    )
+    batch = spark.createDataFrame(rows, PLAY_SESSIONS)
+    assert sorted(out.collect()) == sorted(ops.late_sessions(batch).collect())
