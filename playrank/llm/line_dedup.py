@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from playrank.llm.key_filter import split_by_keys
 from playrank.llm.mixing import WORD
 from playrank.session import work_folder
 
@@ -65,7 +66,8 @@ def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS, tex
     origins = covered.select("first.*").groupBy(*_ID).agg(F.collect_set("line").alias("lines"))
     origins = origins.select(F.col("_key").alias("from_key"), F.col("_hash").alias("from_hash"), "lines")
     split = F.split("_text", "\n")
-    contents = rows.withColumnsRenamed({"_key": "to_key", "_hash": "to_hash"}).join(origins, _same("to", "from")).select(
+    holders, _ = split_by_keys(rows, origins.select(F.col("from_key").alias("_key")), "_key")
+    contents = holders.withColumnsRenamed({"_key": "to_key", "_hash": "to_hash"}).join(origins, _same("to", "from")).select(
         "from_key", "from_hash", F.explode(F.transform("lines", lambda i: F.struct(i.alias("from_line"), F.get(split, i).alias("content")))).alias("x"))
     contents = contents.select("from_key", "from_hash", "x.*")
     pairs = covered.select(*_ID, "line", F.col("first._key").alias("to_key"), F.col("first._hash").alias("to_hash"), F.col("first.line").alias("to_line"))
@@ -83,17 +85,24 @@ def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_
     no lines. Rows that repeat an id and its text count as one place and are treated alike. Columns
     named ``n_lines`` or ``n_removed`` are replaced.
     """
-    found = repeated_lines(documents, passage_words, text, key).withColumnsRenamed({"_key": "of_key", "_hash": "of_hash"})
-    rest = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed")]
-    rows = documents.select(*[F.col(f"`{c}`") for c in rest], F.col(key).alias("in_key"), F.xxhash64(text).alias("in_hash"))
-    joined = rows.join(found, _same("in", "of"), "left")
-    split = F.split(text, "\n")
+    spark = documents.sparkSession
+    path = work_folder(spark, "lines_to_remove")
+    repeated_lines(documents, passage_words, text, key).write.parquet(path)
+    found = spark.read.parquet(path)
+    rest = [F.col(f"`{c}`") for c in documents.columns if c.lower() not in ("n_lines", "n_removed")]
+    rows = documents.select(F.struct(*rest).alias("row"), F.col(text).alias("_text"), F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"))
+    split = F.split("_text", "\n")
+    n_lines = F.when(F.col("_text").isNull(), 0).otherwise(F.size(split))
+    touched, whole = split_by_keys(rows, found.select("_key"), "_key")
+    whole = whole.select("row.*", n_lines.alias("n_lines"), F.lit(0).alias("n_removed"))
+
+    joined = touched.join(found.withColumnsRenamed({"_key": "of_key", "_hash": "of_hash"}), F.col("_key").eqNullSafe(F.col("of_key")) & (F.col("_hash") == F.col("of_hash")), "left")
     place = lambda i: F.array_position("lines", i)
     kept = F.filter(split, lambda x, i: (place(i) == 0) | (F.get("contents", (place(i) - 1).cast("int")) != x))
-    new = F.when(F.col("lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    n_lines = F.when(F.col(text).isNull(), 0).otherwise(F.size(split))
+    new = F.when(F.col("lines").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n"))
     n_kept = F.when(F.col("lines").isNull(), n_lines).otherwise(F.size(kept))
-    return joined.select(*[new.alias(c) if c == text else F.col(f"`{c}`") for c in rest], n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed"))
+    columns = [new.alias(c) if c == text else F.col("row").getField(c).alias(c) for c in rows.schema["row"].dataType.names]
+    return joined.select(*columns, n_lines.alias("n_lines"), (n_lines - n_kept).alias("n_removed")).unionByName(whole)
 
 
 def passage_dedup(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from playrank.llm.components import smallest_reachable
+from playrank.llm.key_filter import split_by_keys
 from playrank.llm.words import NOT_BLANK, hash_words, mix, slices, split_words
 from playrank.session import work_folder
 
@@ -30,6 +31,8 @@ BRANCHES = 2
 RECALL = 0.99995
 #: Documents that a node may have to be compared exhaustively.
 SMALL_NODE = 256
+#: Documents in a block of a node that is larger and can't be parted.
+BLOCK = 1024
 #: A child with more than this share of its parent holds documents that are alike; more tokens would not part them.
 ALIKE = 0.5
 #: Standard deviations by which a signature may understate the similarity of a pair that is looked at.
@@ -199,26 +202,72 @@ def _by_node(batches):
         yield rest
 
 
-def _candidates(leaves: DataFrame, schema: StructType, percent: int, every: bool = False) -> DataFrame:
+def _candidates(leaves: DataFrame, schema: StructType, percent: int) -> DataFrame:
+    """Links that hold each node together if they are right, under the node's number."""
     def compare(batches):
         for batch in _by_node(batches):
-            i, j = _compare(batch, percent, every)
+            i, j = _compare(batch, percent, every=False)
             if len(i):
                 keys = batch.column("key")
-                yield pa.RecordBatch.from_arrays([keys.take(pa.array(i)), keys.take(pa.array(j))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(i)), keys.take(pa.array(j)), batch.column("node").take(pa.array(i))], names=["a", "b", "node"])
 
     pairs = leaves.repartition("node").sortWithinPartitions("node", "n", "key").mapInArrow(compare, schema)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "node").where("a != b")
 
 
-def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Add ``linked``: whether the full shingle sets of a pair are similar enough."""
+def _resolve(parts: DataFrame, schema: StructType, size: int, percent: int) -> DataFrame:
+    """Links between different components within each node, by full shingle sets; one for each document and component."""
+    def resolve(batches):
+        for batch in _by_node(batches):
+            i, j = _compare(batch, percent, every=True)
+            if not len(i):
+                continue
+            component = batch.column("component").to_numpy()
+            _, which, many = np.unique(component, return_inverse=True, return_counts=True)
+            swap = many[which[i]] > many[which[j]]  # the document of the smaller component looks for the others
+            x, y = np.where(swap, j, i), np.where(swap, i, j)
+            used = np.unique(np.concatenate([x, y]))
+            sets, counts = [], []
+            for _, texts in slices([batch.select(["text"]).take(pa.array(used))], "text"):
+                shingles, first, _ = shingle_hashes(texts, size)
+                for a, b in zip(first[:-1], first[1:]):
+                    sets.append(np.unique(shingles[a:b]))
+                    counts.append(len(sets[-1]))
+            counts = np.array(counts)
+            first = np.cumsum(counts) - counts
+            names, number = np.unique(np.concatenate(sets), return_inverse=True)
+            held = np.zeros(len(names), bool)
+            x, y = np.searchsorted(used, x), np.searchsorted(used, y)
+            order = np.argsort(x, kind="stable")
+            x, y = x[order], y[order]
+            starts = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]]))
+            found = []
+            for a, b in zip(starts, np.append(starts[1:], len(x))):
+                own, others = x[a], y[a:b]
+                held[number[first[own]:first[own] + counts[own]]] = True
+                before = np.cumsum(counts[others]) - counts[others]
+                at = np.arange(counts[others].sum()) + np.repeat(first[others] - before, counts[others])
+                shared = np.add.reduceat(held[number[at]].astype(np.int64), before)
+                held[number[first[own]:first[own] + counts[own]]] = False
+                linked = others[shared * 100 >= (counts[own] + counts[others] - shared) * percent]
+                one = np.unique(component[used[linked]], return_index=True)[1]
+                found += [(used[own], used[k]) for k in linked[one]]
+            if found:
+                p, q = np.array(found).T
+                keys = batch.column("key")
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(p)), keys.take(pa.array(q))], names=["a", "b"])
+
+    return parts.repartition("node").sortWithinPartitions("node", "n", "key").mapInArrow(resolve, schema)
+
+
+def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs with ``linked``: whether their full shingle sets are similar enough; and the texts of all their documents."""
     spark = pairs.sparkSession
     keys = pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct()
     path = work_folder(spark, "compared_keys")
     keys.write.parquet(path)
     path, keys = work_folder(spark, "compared_texts"), spark.read.parquet(path)
-    documents.join(keys, "key").write.parquet(path)
+    split_by_keys(documents, keys, "key")[0].join(keys, "key").write.parquet(path)
     texts = spark.read.parquet(path)
 
     def verify(batches):
@@ -241,7 +290,7 @@ def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
     schema = StructType([*pairs.schema, StructField("linked", BooleanType())])
     path = work_folder(spark, "compared_pairs")
     joined.select("a", "b", "left", "right").mapInArrow(verify, schema).write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), texts
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, recall: float = RECALL,
@@ -290,7 +339,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         level = _branch(level.select("key", "node", "size").join(docs, "key"), schema)
 
     # A large node of documents that are alike is compared in blocks: each pair of blocks becomes a node of its own.
-    blocks = F.ceil(F.col("size") / SMALL_NODE)
+    blocks = F.ceil(F.col("size") / BLOCK)
     small = small.withColumn("block", F.pmod(F.xxhash64("key"), blocks))
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.when(blocks == 1, F.col("node")).otherwise(F.xxhash64("node", F.least("block", other), F.greatest("block", other))).alias("node"),
@@ -300,19 +349,19 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     link = StructType([field("a"), field("b")])
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     path = work_folder(spark, "candidates")
-    _candidates(leaves.withColumn("component", F.xxhash64("key")), link, percent).write.parquet(path)
-    checked = _verify(spark.read.parquet(path), texts, shingle_words, percent)
-    reached = smallest_reachable(checked.where("linked"))
-    # Where a link that held a node's documents together proves wrong, others may still do so.
-    wrong = checked.where("not linked")
+    leaves = leaves.withColumn("component", F.xxhash64("key"))
+    _candidates(leaves, link.add("node", LongType()), percent).write.parquet(path)
+    candidates = spark.read.parquet(path)
+    checked, compared = _verify(candidates.select("a", "b").distinct(), texts, shingle_words, percent)
+    links = checked.where("linked").select("a", "b")
+    reached = smallest_reachable(links)
+    # Where a link that held a node together proves wrong, others of the node may still do so.
+    wrong = candidates.join(checked.where("not linked"), ["a", "b"]).select("node").distinct()
     if not wrong.isEmpty():
-        keys = wrong.select(F.col("a").alias("key")).unionByName(wrong.select(F.col("b").alias("key"))).distinct()
-        parts = leaves.join(leaves.join(keys, "key").select("node").distinct(), "node").join(reached.withColumnRenamed("vertex", "key"), "key", "left")
+        parts = leaves.drop("component").join(wrong, "node").join(compared, "key").join(reached.withColumnRenamed("vertex", "key"), "key", "left")
         parts = parts.withColumn("component", F.xxhash64(F.coalesce("component", "key")))
-        path = work_folder(spark, "candidates")
-        _candidates(parts, link, percent, every=True).join(checked, ["a", "b"], "left_anti").write.parquet(path)
-        more = _verify(spark.read.parquet(path), texts, shingle_words, percent)
-        reached = smallest_reachable(checked.unionByName(more).where("linked"))
+        more = _resolve(parts, StructType([field("a"), field("b")]), shingle_words, percent)
+        reached = smallest_reachable(links.unionByName(more))
     reached = reached.withColumnRenamed("vertex", "first")
     members = rows.where("n > 0 and key is not null").select("key", "n", "content").join(groups, "content").join(reached, "first", "left").select(
         "key", "n", F.coalesce("component", "first").alias("component"))
