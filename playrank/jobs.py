@@ -185,7 +185,7 @@ def cv_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def als_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit rank-30 implicit ALS on the holdout's scaled training ratings; both factor tables."""
     train = _scaled_holdout(spark, tables_dir).where("is_train")
-    return training.als_factors(training.fit_als(train))
+    return training.als_factors(training.fit_als(train), train)
 
 
 def final_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,13 +9,10 @@ in one pass and cached while every rank is fitted on them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from py4j.protocol import Py4JJavaError
-from pyspark.ml import Pipeline
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,11 +32,13 @@ class AlsSettings:
     reg_param: float = 0.1
     alpha: float = 1.0
     seed: int = 42
-    user_blocks: int = 10
-    item_blocks: int = 10
+    #: Blocks that players and apps are dealt in, and so tasks that work at once; None: as many as a shuffle has partitions.
+    user_blocks: int | None = None
+    item_blocks: int | None = None
 
 
 def make_als(s: AlsSettings) -> ALS:
+    blocks = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
     return ALS(
         rank=s.rank,
         maxIter=s.max_iter,
@@ -52,36 +51,41 @@ def make_als(s: AlsSettings) -> ALS:
         userCol="player_idx",
         itemCol="app_id",
         ratingCol="rating",
-        numUserBlocks=s.user_blocks,
-        numItemBlocks=s.item_blocks,
+        numUserBlocks=s.user_blocks or blocks,
+        numItemBlocks=s.item_blocks or blocks,
     )
 
 
 def fit_als(ratings: DataFrame, s: AlsSettings | None = None):
-    """Fit implicit ALS on ``player_idx, app_id, rating``."""
-    return make_als(s or AlsSettings()).fit(ratings.select("player_idx", "app_id", "rating"))
+    """Fit implicit ALS on ``player_idx, app_id, rating``.
 
+    A player or app without a rating above 0 has the zero vector as its exact solution, but its
+    equations lack regularisation and can be singular. Such rows are left out of the fit;
+    :func:`predict` and :func:`als_factors` give their players and apps the zero vector.
+    """
+    ratings = ratings.select("player_idx", "app_id", "rating")
+    liked = ratings.where("rating > 0")
+    for side in ("player_idx", "app_id"):
+        ratings = ratings.join(liked.select(side).distinct(), side, "left_semi")
+    return make_als(s or AlsSettings()).fit(ratings)
 
-def fit_or_none(estimator, ratings: DataFrame, params=None):
-    """Fit, or None when the solver meets a singular system.
 
-    On sparse shards a high rank can leave a player or game with too few
-    positive ratings for its normal equations; such a setting is reported as
-    unscored instead of stopping the whole search.
-    """
-    try:
-        return estimator.fit(ratings, params) if params is not None else estimator.fit(ratings)
-    except Py4JJavaError as e:
-        if "SingularMatrixException" in str(e):
-            return None
-        raise
+def predict(model, train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Predictions for ``rows`` whose player and app both occur in ``train``; a zero vector predicts 0."""
+    known = scorable(rows.select("player_idx", "app_id", "rating"), train)
+    scored = model.copy().setColdStartStrategy("nan").transform(known)
+    return scored.withColumn("prediction", F.nanvl("prediction", F.lit(0.0).cast("float")))
+
 
+def als_factors(model, train: DataFrame) -> DataFrame:
+    """Both factor tables of a model fitted on ``train`` in one: ``side, id, features``."""
+    zero = F.array_repeat(F.lit(0.0).cast("float"), model.rank)
 
-def als_factors(model) -> DataFrame:
-    """Both factor tables of a fitted model in one: ``side, id, features``."""
-    users = model.userFactors.select(F.lit("player").alias("side"), "id", "features")
-    items = model.itemFactors.select(F.lit("app").alias("side"), "id", "features")
-    return users.unionByName(items)
+    def side(name: str, factors: DataFrame, column: str) -> DataFrame:
+        ids = train.select(F.col(column).cast("int").alias("id")).distinct()
+        return ids.join(factors, "id", "left").select(F.lit(name).alias("side"), "id", F.coalesce("features", zero).alias("features"))
+
+    return side("player", model.userFactors, "player_idx").unionByName(side("app", model.itemFactors, "app_id"))
 
 
 def scorable(rows: DataFrame, train: DataFrame, keys=("player_idx", "app_id")) -> DataFrame:
@@ -108,7 +112,7 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     train = scaled.where("is_train")
     model = fit_als(train, s)
     test = scaled.where(~F.col("is_train"))
-    predicted = model.transform(test.select("player_idx", "app_id", "rating"))
+    predicted = predict(model, train, test)
     report = rmse_report(predicted).first()
     n_train = train.count()
     FactorModel.from_als(model, stats).save(model_path)
@@ -196,10 +200,7 @@ def _fold_fit_score(scaled: DataFrame, fold: int, s: AlsSettings, evaluator=None
     n_train = train.count()
     if n_train == 0:
         return 0, 0, None
-    model = fit_or_none(make_als(s), train.select("player_idx", "app_id", "rating"))
-    if model is None:
-        return n_train, 0, None
-    n_scored, metric = evaluate(model.transform(val.select("player_idx", "app_id", "rating")), evaluator)
+    n_scored, metric = evaluate(predict(fit_als(train, s), train, val), evaluator)
     return n_train, n_scored, metric
 
 
@@ -233,10 +234,7 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     Output: ``rank, mean_rmse, folds_scored, best``. ``mean_rmse`` is the
     unweighted mean over folds with a scored row (NULL if none); ``best``
     marks the lowest mean, ties to the smaller rank. The holdout's test side
-    is never read: ``scaled`` holds the training side only. The ranks of one
-    shard are fitted from one parameter grid over the same checkpointed
-    input. A setting whose fit meets a singular system counts as unscored for
-    that shard. ``evaluator`` replaces RMSE as the metric when given (lower
+    is never read: ``scaled`` holds the training side only. ``evaluator`` replaces RMSE as the metric when given (lower
     is better).
     """
     s = s or AlsSettings()
@@ -244,8 +242,6 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
     spark = scaled.sparkSession
     # Every (rank, fold) fit reads the scaled folds: write them once.
     scaled = scaled.checkpoint()
-    als = make_als(s)
-    grid = ParamGridBuilder().addGrid(als.rank, ranks).build()
     results = []
     for f in range(splits.N_SHARDS):
         train = scaled.where((F.col("fold") == f) & F.col("is_train")).select("player_idx", "app_id", "rating")
@@ -254,12 +250,8 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
         if n_train == 0:
             results.extend((r, f, 0, 0, None) for r in ranks)
             continue
-        for r, params in zip(ranks, grid):
-            model = fit_or_none(als, train, params)
-            if model is None:
-                results.append((r, f, n_train, 0, None))
-                continue
-            n_scored, metric = evaluate(model.transform(val), evaluator)
+        for r in ranks:
+            n_scored, metric = evaluate(predict(fit_als(train, replace(s, rank=r)), train, val), evaluator)
             results.append((r, f, n_train, n_scored, metric if n_scored else None))
     table = spark.createDataFrame(results, RESULTS_SCHEMA)
     SnapshotTable(spark, results_root).commit(table.coalesce(1))
@@ -282,8 +274,7 @@ def summarise_ranks(results: DataFrame) -> DataFrame:
 def kfold_cross_validation(interactions: DataFrame, k: int = 3, s: AlsSettings | None = None) -> DataFrame:
     """True k-fold validation of scaler and ALS together on the holdout's training side.
 
-    For fold f a ``Pipeline`` of the item scaler and ALS is fitted on the
-    other folds, so the scaler's statistics come from them only, and fold f
+    For fold f the item scaler and then ALS are fitted on the other folds, so the scaler's statistics come from them only, and fold f
     rows with defined ratings whose player and app have factors are scored.
     Output: ``fold, n_train, n_scored, rmse, mean_rmse``.
     """
@@ -293,10 +284,10 @@ def kfold_cross_validation(interactions: DataFrame, k: int = 3, s: AlsSettings |
     rows = []
     for f in range(k):
         rest = data.where(F.col("fold") != f)
-        model = Pipeline(stages=[ItemScaler(), make_als(s)]).fit(rest)
-        scaler_model = model.stages[0]
-        n_train = scaler_model.transform(rest).count()
-        report = rmse_report(model.transform(data.where(F.col("fold") == f))).first()
+        scaler = ItemScaler().fit(rest)
+        train = scaler.transform(rest)
+        n_train = train.count()
+        report = rmse_report(predict(fit_als(train, s), train, scaler.transform(data.where(F.col("fold") == f)))).first()
         rows.append((f, n_train, report["n"], report["rmse"]))
     spark = interactions.sparkSession
     valid = [r[3] for r in rows if r[3] is not None]

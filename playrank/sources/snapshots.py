@@ -124,6 +124,14 @@ class PartLog:
     def append(self, df: DataFrame, tag: str, partition_by: list[str] | None = None) -> bool:
         return self.table.commit(df, tag=tag, partition_by=partition_by, under="data") is not None
 
+    def read_parts(self, schema: T.StructType, chosen) -> DataFrame:
+        """The parts whose tags satisfy ``chosen``, read under ``schema``; parts may be empty."""
+        folders = [r["folder"] for r in self.table.commits() if chosen(r["tag"])]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        parts = self.spark.read.schema(schema).option("basePath", f"{self.table.root}/data").parquet(*folders)
+        return parts.select(*schema.fieldNames())
+
     def read(self, schema: T.StructType) -> DataFrame:
         firsts = {}
         for r in self.table.commits():

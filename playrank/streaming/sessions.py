@@ -1,10 +1,10 @@
 """Streaming jobs over play sessions.
 
-Redelivered sessions repeat the whole row, including ``received_at``, and the
-stream arrives in ``received_at`` order, so copies arrive close together.
-Deduplication keeps session ids in state only for ``dedupe_horizon`` of
-arrival time (a watermark on ``received_at``), which bounds the state while
-still catching every copy. Lateness of the event itself (``started_at``) is
+Redelivered sessions repeat the whole row, at any distance and in any order.
+Every job keeps the sessions it has landed in a log partitioned by day of
+arrival. As copies share their ``received_at``, a micro-batch is compared with
+the stored sessions of its own days only, so no session is lost or counted
+twice however late it comes. Lateness of the event itself (``started_at``) is
 a separate rule: late sessions are audited, and no job drops an event
 because its start time is old.
 """
@@ -24,8 +24,6 @@ from playrank.sources.snapshots import DeltaLog, PartLog, SnapshotTable
 from playrank.sources.tables import PLAY_SESSIONS
 from playrank.streaming.runner import run_available
 
-DEFAULT_DEDUPE_HORIZON = "1 hour"
-
 AUDIT_SCHEMA = T.StructType([
     T.StructField("session_id", T.LongType()),
     T.StructField("player_id", T.LongType()),
@@ -51,22 +49,37 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-def unique_session_stream(stream: DataFrame, dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Each session id once; ids are remembered for ``dedupe_horizon`` of arrival time."""
-    return stream.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["session_id"])
+LANDED_SCHEMA = T.StructType([*PLAY_SESSIONS.fields, T.StructField("landed_day", T.DateType())])
 
 
-def session_dedupe_stream(stream: DataFrame, sink_dir: str, checkpoint: str,
-                          dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
-    """Land the session stream into a Parquet table holding each session exactly once.
+class LandedSessions:
+    """The sessions a stream has delivered, each once, by day of arrival."""
 
-    Spark's file sink commits each micro-batch in its own log, so a restart
-    from ``checkpoint`` neither loses nor repeats a batch.
-    """
-    unique = unique_session_stream(stream, dedupe_horizon)
-    writer = unique.writeStream.format("parquet").option("path", sink_dir).outputMode("append")
-    run_available(writer, checkpoint)
-    return stream.sparkSession.read.schema(PLAY_SESSIONS).parquet(sink_dir)
+    def __init__(self, spark, root: str):
+        self.log = PartLog(spark, root)
+
+    def land(self, batch: DataFrame, tag: str) -> DataFrame:
+        """Store the sessions of a micro-batch that no earlier one held; return them as stored.
+
+        A repeated ``tag`` returns what its first run stored.
+        """
+        if tag not in self.log.committed_tags():
+            rows = batch.dropDuplicates(["session_id"]).withColumn("landed_day", utc_day(F.col("received_at")))
+            days = [r["landed_day"] for r in rows.select("landed_day").distinct().collect()]
+            known = self.log.read_parts(LANDED_SCHEMA, lambda t: True).where(F.col("landed_day").isin(days))
+            fresh = rows.join(known.select("session_id"), "session_id", "left_anti")
+            self.log.append(fresh.select(*LANDED_SCHEMA.fieldNames()), tag, partition_by=["landed_day"])
+        return self.log.read_parts(LANDED_SCHEMA, lambda t: t == tag).drop("landed_day")
+
+    def read(self) -> DataFrame:
+        return self.log.read_parts(LANDED_SCHEMA, lambda t: True).drop("landed_day")
+
+
+def session_dedupe_stream(stream: DataFrame, sink_dir: str, checkpoint: str) -> DataFrame:
+    """Land the session stream into a table holding each session exactly once, also across restarts."""
+    landed = LandedSessions(stream.sparkSession, sink_dir)
+    run_available(stream.writeStream.foreachBatch(lambda batch, i: landed.land(batch, f"batch-{i}") and None), checkpoint)
+    return landed.read()
 
 
 def audit_table(spark, audit_root: str) -> DeltaLog:
@@ -76,20 +89,21 @@ def audit_table(spark, audit_root: str) -> DeltaLog:
 
 def late_session_audit_stream(stream: DataFrame, audit_root: str, checkpoint: str,
                               lateness_seconds: int = ops.DEFAULT_LATENESS_SECONDS,
-                              dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
+                              compact_every: int = 100) -> DataFrame:
     """Write late sessions to the audit (quarantine) table as they arrive; return the table."""
     spark = stream.sparkSession
     audit = audit_table(spark, audit_root)
-    unique = unique_session_stream(stream, dedupe_horizon)
+    landed = LandedSessions(spark, f"{audit_root}/landed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
+        batch = landed.land(batch, tag)
         late = ops.with_delay(batch.where(ops.is_late(batch, lateness_seconds))).select(*ops.AUDIT_COLUMNS)
         audit.append(late, tag=tag)
         if compact_every and batch_id % compact_every == compact_every - 1:
             audit.compact(AUDIT_SCHEMA, tag)
 
-    run_available(unique.writeStream.foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return audit.read(AUDIT_SCHEMA)
 
 
@@ -102,7 +116,7 @@ def _sum_merge(keys: list[str], sums: list[str], maxes: list[str] = ()):
 
 def daily_app_minutes_stream(stream: DataFrame, table_root: str, audit_root: str, checkpoint: str,
                              lateness_seconds: int = ops.DEFAULT_LATENESS_SECONDS,
-                             dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
+                             compact_every: int = 100) -> DataFrame:
     """Daily sessions and minutes per game from the stream; late sessions go to the audit table.
 
     Each micro-batch appends the sessions and minutes of its unique, on-time
@@ -114,27 +128,25 @@ def daily_app_minutes_stream(stream: DataFrame, table_root: str, audit_root: str
     spark = stream.sparkSession
     table = DeltaLog(spark, table_root, _sum_merge(["app_id", "day"], ["sessions", "minutes"]))
     audit = audit_table(spark, audit_root)
-    unique = unique_session_stream(stream, dedupe_horizon)
+    landed = LandedSessions(spark, f"{table_root}/landed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        # The batch feeds two tables: compute the deduplicated rows once.
-        batch = batch.persist()
+        batch = landed.land(batch, tag)
         late = batch.where(ops.is_late(batch, lateness_seconds))
         audit.append(ops.with_delay(late).select(*ops.AUDIT_COLUMNS), tag=tag)
         kept = batch.where(~ops.is_late(batch, lateness_seconds))
         table.append(ops.daily_app_minutes(kept).select(*DAILY_SCHEMA.fieldNames()), tag=tag)
-        batch.unpersist()
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(DAILY_SCHEMA, tag)
             audit.compact(AUDIT_SCHEMA, tag)
 
-    run_available(unique.writeStream.foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return table.read(DAILY_SCHEMA)
 
 
 def playtime_totals_stream(stream: DataFrame, table_root: str, checkpoint: str,
-                           dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON, compact_every: int = 100) -> DataFrame:
+                           compact_every: int = 100) -> DataFrame:
     """Per player and game totals of session minutes, upserted batch by batch; no event dropped.
 
     Each micro-batch appends its own per-pair totals as a delta; the table
@@ -144,15 +156,15 @@ def playtime_totals_stream(stream: DataFrame, table_root: str, checkpoint: str,
     spark = stream.sparkSession
     merge = _sum_merge(["player_id", "app_id"], ["sessions", "minutes"], ["last_started_at"])
     table = DeltaLog(spark, table_root, merge)
-    unique = unique_session_stream(stream, dedupe_horizon)
+    landed = LandedSessions(spark, f"{table_root}/landed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        table.append(ops.playtime_totals(batch).select(*TOTALS_SCHEMA.fieldNames()), tag=tag)
+        table.append(ops.playtime_totals(landed.land(batch, tag)).select(*TOTALS_SCHEMA.fieldNames()), tag=tag)
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact(TOTALS_SCHEMA, tag)
 
-    run_available(unique.writeStream.foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return table.read(TOTALS_SCHEMA)
 
 
@@ -166,8 +178,7 @@ STORE_SCHEMA = T.StructType([
 
 
 def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint: str,
-                    days: int = trending.TRENDING_DAYS, n: int = trending.TRENDING_N,
-                    dedupe_horizon: str = DEFAULT_DEDUPE_HORIZON) -> DataFrame:
+                    days: int = trending.TRENDING_DAYS, n: int = trending.TRENDING_N) -> DataFrame:
     """Keep the two-week chart current as sessions arrive; return the latest chart.
 
     Unique sessions are appended to a store partitioned by UTC day of start.
@@ -180,15 +191,14 @@ def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint:
     charts = SnapshotTable(spark, f"{root}/chart")
     # The greatest start seen so far, kept apart from the chart, which can be empty.
     clock = SnapshotTable(spark, f"{root}/as_of")
-    unique = unique_session_stream(stream, dedupe_horizon)
+    landed = LandedSessions(spark, f"{root}/landed")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id}"
-        batch = batch.persist()
+        batch = landed.land(batch, tag)
         rows = batch.select("session_id", "app_id", "started_at", "minutes").withColumn("day", utc_day(F.col("started_at")))
         store.append(rows, tag=tag, partition_by=["day"])
         batch_max = batch.agg(F.max("started_at")).first()[0]
-        batch.unpersist()
         if tag in charts.committed_tags():
             return
         previous = clock.read(CLOCK_SCHEMA).first()["as_of"] if clock.exists() else None
@@ -201,7 +211,7 @@ def trending_stream(stream: DataFrame, cards: DataFrame, root: str, checkpoint:
         chart = trending.trending_items(recent, cards, as_of, days, n)
         charts.commit(chart.coalesce(1), tag=tag)
 
-    run_available(unique.writeStream.foreachBatch(write), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
     return charts.read(CHART_SCHEMA)
 
 

@@ -77,4 +77,23 @@ def test_rank_search_writes_results_and_marks_one_best(spark, tiny):
     assert sum(r.best for r in out) == 1
     best = next(r for r in out if r.best)
     assert best.mean_rmse == min(r.mean_rmse for r in out if r.mean_rmse is not None)
-    assert all(0 <= r.folds_scored <= 3 for r in out)
+    assert all(r.folds_scored == 3 for r in out)
+
+
+def test_every_scorable_row_is_scored(spark, tiny):
+    expected = {r.fold: (r.train_rows, r.val_scored) for r in jobs.scored_dropped_counts(spark, tiny).collect()}
+    assert {r.fold: (r.n_train, r.n_scored) for r in jobs.sharded_validation(spark, tiny).collect()} == expected
+
+
+def test_factors_of_every_player_and_app(spark, tiny):
+    found = jobs.als_factors(spark, tiny)
+    train = jobs.zscore_holdout(spark, tiny).where("is_train")
+    sides = {r.side: r["count"] for r in found.groupBy("side").count().collect()}
+    assert sides["app"] == train.select("app_id").distinct().count()
+    assert sides["player"] == train.select(train.columns[0]).distinct().count()
+    assert found.where(F.size("features") != 30).isEmpty()
+
+
+def test_kfold_validates_on_every_fold(spark, tiny):
+    rows = jobs.kfold_cross_validation(spark, tiny).collect()
+    assert [r.fold for r in sorted(rows)] == [0, 1, 2] and all(r.n_scored > 0 and r.rmse is not None for r in rows)

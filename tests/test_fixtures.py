@@ -182,3 +182,13 @@ def test_trending_window_and_cut(spark):
     # App 11 (a redelivered session counted once) ties app 13 at 30 minutes and wins on id;
     # app 13 has no card and is dropped after the cut; app 14 has NULL minutes.
     assert got == [(1, 1, 11, 30), (2, 3, 14, 0)]
+
+
+def test_json_with_text_after_its_end_is_broken(spark):
+    from playrank.functions import is_json_object
+
+    # Bodies made up for the test.
+    bodies = {'{"2":{"success":true}}': True, ' {"a":[1,{"b":"}"}]} ': True, '{}': True, '{"2":{"success":true}} junk': False,
+              '{"a":1}{"b":2}': False, '{"a":1},{"b":2}': False, '{"a":1}}': False, '{"a":1}]': False, '{"a":': False, '[1]': False, '': False, None: False}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r.body: r.ok for r in rows.select("body", is_json_object(rows.body).alias("ok")).collect()} == bodies

@@ -65,6 +65,16 @@ def test_dedupe_sink_holds_each_session_once(spark, run):
     assert sorted(out.collect()) == sorted(spark.createDataFrame(rows, PLAY_SESSIONS).distinct().collect())
 
 
+def test_sessions_out_of_arrival_order_are_kept(spark, run):
+    # Files days apart arrive newest first, each with a copy of a session from the one before.
+    rows = sorted(_sessions(), key=lambda r: r[-1], reverse=True)
+    rows = [(*r[:-1], r[-1] - dt.timedelta(days=3 * (i // 5))) for i, r in enumerate(dict.fromkeys(rows))]
+    batch = spark.createDataFrame(rows, PLAY_SESSIONS).dropDuplicates(["session_id"])
+    rows = [tuple(r) for r in batch.collect()]
+    out = _two_runs(spark, run, lambda s: sessions.playtime_totals_stream(s, f"{run}/totals", f"{run}/cp"), rows)
+    assert sorted(out.collect()) == sorted(ops.playtime_totals(spark.createDataFrame(rows, PLAY_SESSIONS)).collect())
+
+
 def test_daily_minutes_and_audit(spark, run):
     rows = _sessions()
     out = _two_runs(
