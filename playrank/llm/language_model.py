@@ -275,9 +275,9 @@ def score_texts(documents: DataFrame, training: Column, text: str = "text", key:
             size = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + n + 1]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), batch.column(1), pa.array(np.diff(at)), pa.array(np.diff(size)),
-                pa.array(np.bincount(w.text[~rare], minlength=n)), pa.array(np.bincount(w.text, log_count[number], n)),
-                pa.array(np.bincount(w.text[plain], log_count[number[plain]], n)), pa.array(np.bincount(w.text[plain | rare], minlength=n)),
-                pa.array(mixer.log_chance(symbol, at) / math.log(10)), list_array(h[rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[w.first]),
+                pa.array(np.bincount(w.text[~rare], minlength=n)), pa.array(np.bincount(w.text, log_count[number], n).astype(float)),
+                pa.array(np.bincount(w.text[plain], log_count[number[plain]], n).astype(float)), pa.array(np.bincount(w.text[plain | rare], minlength=n)),
+                pa.array(mixer.log_chance(symbol, at) / math.log(10), pa.float64()), list_array(h[rare].view(np.int64), np.concatenate([[0], np.cumsum(rare)])[w.first]),
             ], names=["row", "key", "n_tokens", "bytes", "n_known", "base", "plain", "n_plain", "coded", "rare"])
 
     path = work_folder(spark, "scored_texts")

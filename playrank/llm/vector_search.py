@@ -118,6 +118,8 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, vector: str = "vector
             order = np.argsort(ids, kind="stable")
             return ids[order], table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
 
+        if not len(left) or not len(right):
+            return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         (query_ids, q), (ids, c) = matrix(left), matrix(right)
         found, score = dual_search(query_ids, q, ids, c, k)
         there = np.isfinite(score)
