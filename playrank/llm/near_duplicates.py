@@ -344,21 +344,27 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.when(blocks == 1, F.col("node")).otherwise(F.xxhash64("node", F.least("block", other), F.greatest("block", other))).alias("node"),
         F.when(F.col("block") == other, 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
-    leaves = small.select("key", F.explode(pairs).alias("at")).select("key", "at.*").join(docs, "key")
+    nodes = small.select("key", F.explode(pairs).alias("at")).select("key", "at.*")
 
     link = StructType([field("a"), field("b")])
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     path = work_folder(spark, "candidates")
-    leaves = leaves.withColumn("component", F.xxhash64("key"))
+    leaves = nodes.join(docs, "key").withColumn("component", F.xxhash64("key"))
     _candidates(leaves, link.add("node", LongType()), percent).write.parquet(path)
     candidates = spark.read.parquet(path)
     checked, compared = _verify(candidates.select("a", "b").distinct(), texts, shingle_words, percent)
     links = checked.where("linked").select("a", "b")
     reached = smallest_reachable(links)
-    # Where a link that held a node together proves wrong, others of the node may still do so.
-    wrong = candidates.join(checked.where("not linked"), ["a", "b"]).select("node").distinct()
+    # Where a link that held a node together proves wrong, others of the node may still do so, unless links elsewhere already do.
+    apart = checked.where("not linked")
+    for end in ("a", "b"):
+        apart = apart.join(reached.select(F.col("vertex").alias(end), F.col("component").alias(f"component_{end}")), end, "left")
+    apart = apart.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+    path = work_folder(spark, "doubtful_nodes")
+    candidates.join(apart, ["a", "b"]).select("node").distinct().write.parquet(path)
+    wrong = spark.read.parquet(path)
     if not wrong.isEmpty():
-        parts = leaves.drop("component").join(wrong, "node").join(compared, "key").join(reached.withColumnRenamed("vertex", "key"), "key", "left")
+        parts = nodes.join(wrong, "node").join(docs, "key").join(compared, "key").join(reached.withColumnRenamed("vertex", "key"), "key", "left")
         parts = parts.withColumn("component", F.xxhash64(F.coalesce("component", "key")))
         more = _resolve(parts, StructType([field("a"), field("b")]), shingle_words, percent)
         reached = smallest_reachable(links.unionByName(more))
