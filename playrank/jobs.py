@@ -8,6 +8,9 @@ session's ``spark.checkpoint.dir``. Each job returns its result DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +63,12 @@ def _feed_inputs(spark, tables_dir) -> feed.FeedInputs:
     )
 
 
+def _serve_model(inp: feed.FeedInputs, model: factors.FactorModel) -> None:
+    """Let the feed score with a saved model's factors."""
+    inp.player_factors = model.player_factors.select(F.col("player_idx").cast("bigint").alias("player_idx"), "features")
+    inp.app_factors = model.app_factors
+
+
 # -- preparation -------------------------------------------------------------
 
 def dedupe_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,31 +297,33 @@ def item_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.item_cards(_catalog(spark, tables_dir))
 
 
-def catalog_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_refresh(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the catalog table from stored store pages; quarantine broken bodies.
 
-    The catalog is a log of refreshed rows merged on read (the latest fetch
-    wins per app), so a refresh costs what its new pages cost.
+    ``table_path`` names the table to refresh; without it, the run starts a new
+    one. The catalog is a log of refreshed rows merged on read (the latest
+    fetch wins per app), so a refresh costs what its new pages cost.
     """
     fresh, quarantine = cat.catalog_refresh(Tables(spark, tables_dir).app_details)
-    root = work_folder(spark, "catalog")
+    root = (table_path or work_folder(spark, "catalog")).rstrip("/")
     SnapshotTable(spark, f"{root}/quarantine").commit(quarantine)
     table = DeltaLog(spark, f"{root}/catalog", cat.latest_catalog_rows)
-    table.append(fresh, tag="refresh-1")
-    return table.read(cat.CATALOG_SCHEMA)
+    table.append(fresh, tag=f"refresh-{uuid.uuid4().hex}")
+    return table.read(cat.CATALOG_SCHEMA).select(*cat.CATALOG_COLUMNS)
 
 
-def library_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def library_refresh(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the library table from stored owned-games responses; return the current libraries.
 
-    The table is a log of each refresh's newest usable response per player,
+    ``table_path`` names the table to refresh; without it, the run starts a new one. The table is a log of each refresh's newest usable response per player,
     merged on read (the newest wins); a newer response replaces the player's
     whole library.
     """
     from playrank.streaming.libraries import HEADS_SCHEMA
 
-    table = DeltaLog(spark, f"{work_folder(spark, 'library')}/library", cat.newest_of)
-    table.append(cat.newest_usable(Tables(spark, tables_dir).library_payloads), tag="refresh-1")
+    root = (table_path or work_folder(spark, "library")).rstrip("/")
+    table = DeltaLog(spark, f"{root}/library", cat.newest_of)
+    table.append(cat.newest_usable(Tables(spark, tables_dir).library_payloads), tag=f"refresh-{uuid.uuid4().hex}")
     return cat.library_rows(table.read(HEADS_SCHEMA))
 
 
@@ -351,10 +362,24 @@ def heavy_hitter_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trending.heavy_hitter_apps(Tables(spark, tables_dir).play_sessions)
 
 
-def recommendation_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compute the feed and write it as the feed table; return the written rows."""
-    rows = feed.recommendation_feed(_feed_inputs(spark, tables_dir))
-    table = SnapshotTable(spark, f"{work_folder(spark, 'feed')}/feed")
+def recommendation_feed(spark: SparkSession, tables_dir: str, table_path: str | None = None, model_path: str | None = None,
+                        as_of: dt.datetime | None = None, top_n: int = serving.TOP_N, shortlist: int = serving.SHORTLIST,
+                        display: int = serving.DISPLAY, link_prefix: str = cat.DEFAULT_LINK_PREFIX) -> DataFrame:
+    """Compute the feed and write it as the feed table; return the written rows.
+
+    ``table_path`` names the feed table, whose state this run replaces (without
+    it, the run starts a new table). ``model_path`` serves a saved model instead of the
+    stored factor tables. ``as_of`` ends the trending window (by default at the latest
+    session start); ``top_n``, ``shortlist`` and ``display`` are the cuts of the
+    personal section, and ``link_prefix`` begins every store link.
+    """
+    inp = _feed_inputs(spark, tables_dir)
+    if model_path:
+        _serve_model(inp, factors.FactorModel.load(spark, model_path))
+    params = feed.FeedParams(as_of=as_of, top_n=top_n, shortlist=shortlist, display=display, link_prefix=link_prefix)
+    rows = feed.recommendation_feed(inp, params)
+    root = (table_path or work_folder(spark, "feed")).rstrip("/")
+    table = SnapshotTable(spark, f"{root}/feed")
     table.commit(rows)
     return table.read()
 
@@ -422,10 +447,8 @@ def model_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = work_folder(spark, "served_model")
     training.final_model_training(_interactions(spark, tables_dir, reused=False), path)
-    model = factors.FactorModel.load(spark, path)
     inp = _feed_inputs(spark, tables_dir)
-    inp.player_factors = model.player_factors.select(F.col("player_idx").cast("bigint").alias("player_idx"), "features")
-    inp.app_factors = model.app_factors
+    _serve_model(inp, factors.FactorModel.load(spark, path))
     return feed.recommendation_feed(inp)
 
 

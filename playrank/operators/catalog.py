@@ -24,11 +24,12 @@ CATALOG_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("image_url", T.StringType()),
     T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("fetch_id", T.LongType()),
 ])
 
 
 def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One current catalog row per app; returns ``(catalog, quarantine)``.
+    """One current catalog row per app, with the fetch it comes from; returns ``(catalog, quarantine)``.
 
     For each app the valid fetch with the greatest fetched_at (then fetch_id)
     wins. ``available`` is the winner's success flag; store id, name and
@@ -40,7 +41,7 @@ def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
     winners = (
         checked.where("valid")
         .groupBy("app_id")
-        .agg(F.max_by(F.struct("entry", "fetched_at"), order).alias("w"))
+        .agg(F.max_by(F.struct("entry", "fetched_at", "fetch_id"), order).alias("w"))
     )
     available = F.col("w.entry.success")
     catalog = winners.select(
@@ -49,7 +50,8 @@ def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(available, F.col("w.entry.data.store_appid")).alias("store_id"),
         F.when(available, F.col("w.entry.data.name")).alias("name"),
         F.when(available, F.col("w.entry.data.header_image")).alias("image_url"),
-        F.col("w.fetched_at").alias("fetched_at"),
+        "w.fetched_at",
+        "w.fetch_id",
     )
     quarantine = checked.where(~is_json_object(F.col("body"))).select(
         "fetch_id", "app_id", "fetched_at", "body", F.lit("unparseable_body").alias("reason")
@@ -58,12 +60,13 @@ def catalog_refresh(app_details: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def latest_catalog_rows(rows: DataFrame) -> DataFrame:
-    """Merge rule of the catalog table: per app the row with the greatest fetched_at."""
+    """Merge rule of the catalog table: per app the row with the greatest fetched_at, then fetch_id."""
+    names = CATALOG_SCHEMA.fieldNames()
     return (
         rows.groupBy("app_id")
-        .agg(F.max_by(F.struct(*[c for c in CATALOG_COLUMNS if c != "app_id"]), F.col("fetched_at")).alias("w"))
+        .agg(F.max_by(F.struct(*[c for c in names if c != "app_id"]), F.struct("fetched_at", "fetch_id")).alias("w"))
         .select("app_id", "w.*")
-        .select(*CATALOG_COLUMNS)
+        .select(*names)
     )
 
 

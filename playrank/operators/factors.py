@@ -107,7 +107,7 @@ def _chunk_top_n(players: DataFrame, shared, n: int) -> DataFrame:
 
     # Scoring costs the same per player whatever the input layout, so spread
     # players over at least the cluster's parallelism.
-    parts = max(players.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return players.select("player_idx", "features").repartition(parts).mapInPandas(score, TOP_N_SCHEMA)
 
 

@@ -12,14 +12,17 @@ from training. Such rows are dropped, never raised.
 
 Statistics are a grouped aggregate, partial before the shuffle, so a game
 that holds a large share of all rows costs no more than any other. The
-statistics have one row per game, a table bounded by the catalog; joining
-them back is left to the planner, which broadcasts them when they are small
-and otherwise splits skewed partitions at run time.
+statistics have one row per game, a table bounded by the catalog. They are
+written before they are joined back, so that the planner knows their size: it
+broadcasts them when they are small, without shuffling the interactions, and
+otherwise splits skewed partitions at run time.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playrank.session import work_folder
+
 STATS_COLUMNS = ["n", "mean", "stddev"]
 
 
@@ -33,6 +36,13 @@ def item_stats(df: DataFrame, group_cols: tuple[str, ...] = ("app_id",), value_c
     )
 
 
+def stored_stats(stats: DataFrame) -> DataFrame:
+    """Statistics written to the shared work folder and read back, with a size that the planner knows."""
+    path = work_folder(stats.sparkSession, "item_stats")
+    stats.write.parquet(path)
+    return stats.sparkSession.read.parquet(path)
+
+
 def usable_stats(stats: DataFrame) -> DataFrame:
     """Statistics under which a z-score is defined: stddev neither NULL nor 0."""
     return stats.where(F.col("stddev").isNotNull() & (F.col("stddev") != F.lit(0.0)))
@@ -64,7 +74,7 @@ def item_stats_window(interactions: DataFrame) -> DataFrame:
     aggregate joined back: a window would send every row of a popular game
     through one task.
     """
-    stats = item_stats(interactions)
+    stats = stored_stats(item_stats(interactions))
     return attach_stats(interactions.select("player_idx", "app_id", "playtime_forever"), stats).select(
         "player_idx", "app_id", "playtime_forever", "mean", "stddev"
     )
@@ -72,7 +82,7 @@ def item_stats_window(interactions: DataFrame) -> DataFrame:
 
 def zscore_train(interactions: DataFrame) -> DataFrame:
     """Z-scores over all interactions with statistics from the same rows."""
-    stats = item_stats(interactions)
+    stats = stored_stats(item_stats(interactions))
     return apply_zscore(interactions.select("player_idx", "app_id", "playtime_forever"), stats).select(
         "player_idx", "app_id", "playtime_forever", "rating"
     )
@@ -80,13 +90,13 @@ def zscore_train(interactions: DataFrame) -> DataFrame:
 
 def zscore_holdout(split: DataFrame) -> DataFrame:
     """Leak-free scaling: statistics from ``is_train`` rows, applied to both sides."""
-    stats = item_stats(split.where("is_train"))
+    stats = stored_stats(item_stats(split.where("is_train")))
     return apply_zscore(split, stats).select("player_idx", "app_id", "is_train", "playtime_forever", "rating")
 
 
 def fold_scaling(folds: DataFrame) -> DataFrame:
     """Scale every fold at once: statistics per (fold, app_id) from the fold's training rows."""
-    stats = item_stats(folds.where("is_train"), group_cols=("fold", "app_id"))
+    stats = stored_stats(item_stats(folds.where("is_train"), group_cols=("fold", "app_id")))
     return apply_zscore(folds, stats, group_cols=("fold", "app_id")).select(
         "fold", "player_idx", "app_id", "is_train", "rating"
     )
@@ -98,7 +108,7 @@ def zscore_edge_cases(split: DataFrame) -> DataFrame:
     Reasons: 'unseen_app' (no training row), 'single_row_app', 'constant_app'
     (two or more training rows, all equal) and 'kept'.
     """
-    stats = item_stats(split.where("is_train"))
+    stats = stored_stats(item_stats(split.where("is_train")))
     joined = split.join(stats.select("app_id", "n", "stddev"), "app_id", "left")
     reason = (
         F.when(F.col("n").isNull(), "unseen_app")

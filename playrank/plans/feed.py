@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from playrank.functions import restore_player_id
 from playrank.operators import catalog as cat
 from playrank.operators import factors, prepare, serving, trending
+from playrank.session import work_folder
 from playrank.sources.snapshots import SnapshotTable
 
 FEED_SCHEMA = T.StructType([
@@ -84,12 +85,19 @@ def owned_by(players: DataFrame, inp: FeedInputs) -> DataFrame:
 
 
 def personal_stages(players: DataFrame, inp: FeedInputs, catalog: DataFrame, p: FeedParams,
-                    owned: DataFrame | None = None, matrix: factors.AppMatrix | None = None) -> dict:
-    """Top-N, shortlist and enriched rows of the given players (``player_id, player_idx``)."""
+                    owned: DataFrame | None = None, matrix: factors.AppMatrix | None = None, store_top: bool = False) -> dict:
+    """Top-N, shortlist and enriched rows of the given players (``player_id, player_idx``).
+
+    ``store_top`` writes the top-N first, for callers that read more than one stage.
+    """
     pf = inp.player_factors.join(
         players.select(F.col("player_idx").cast("bigint").alias("player_idx")), "player_idx", "left_semi"
     )
     top = factors.top_n_per_user(pf, inp.app_factors, p.top_n, matrix=matrix)
+    if store_top:
+        path = work_folder(top.sparkSession, "top_n")
+        top.write.parquet(path)
+        top = top.sparkSession.read.parquet(path)
     if owned is None:
         owned = owned_by(players, inp)
     shortlist = serving.exclude_owned(top, owned, p.shortlist)
@@ -161,7 +169,7 @@ def feed_shortfall_report(inp: FeedInputs, p: FeedParams | None = None) -> DataF
     p = p or FeedParams()
     players = requesting_players(inp.requests)
     catalog, _ = cat.catalog_refresh(inp.app_details)
-    stages = personal_stages(players, inp, catalog, p)
+    stages = personal_stages(players, inp, catalog, p, store_top=True)
     top_counts = stages["top"].groupBy("player_idx").agg(F.count(F.lit(1)).alias("n_top"))
     short_counts = stages["shortlist"].groupBy("player_idx").agg(F.count(F.lit(1)).alias("n_short"))
     enriched_counts = stages["enriched"].groupBy("player_idx").agg(F.count(F.lit(1)).alias("n_enriched"))

@@ -107,7 +107,7 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     # the scoring and the save: each is written once, cutting the lineage
     # back to the raw scan.
     split = splits.holdout_split(interactions).checkpoint()
-    stats = scaling.item_stats(split.where("is_train")).checkpoint()
+    stats = scaling.stored_stats(scaling.item_stats(split.where("is_train")))
     scaled = scaling.apply_zscore(split, stats).checkpoint()
     train = scaled.where("is_train")
     model = fit_als(train, s)
