@@ -1,19 +1,17 @@
-"""Remove passages of several lines that stand in more than one place, wherever they begin.
-
-Each text is cut into chunks after lines whose hash says so, so that a passage
-is cut in the same places in every document that holds it. Two opposite cuts
-are made: a line that ends no chunk in one ends a chunk in the other. So the last
-line of any passage ends a chunk in one of them, and the whole passage is made
-of complete chunks and the tail of one. A rolling hash from the end of the
-chunk back to each line gives every such tail its key.
+"""Remove passages of lines that stand in more than one place, wherever they begin.
+
+Every line begins a chunk that ends with the first line by which it has enough
+words, and ends one that begins with the last line from which it has enough.
+Where such a chunk ends depends on its own lines only, so a passage is cut into the same
+chunks in every document that holds it, and these chunks cover it from its
+first line to its last. A chunk is matched as a whole, so lines that are frequent
+one by one do not make a passage.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from playrank.llm.key_filter import split_by_keys
-from playrank.llm.mixing import WORD
 from playrank.session import work_folder
 
 #: A repeated passage is removed if it has at least this many words.
@@ -26,19 +24,33 @@ def _same(left: str, right: str) -> Column:
     return F.col(f"{left}_key").eqNullSafe(F.col(f"{right}_key")) & (F.col(f"{left}_hash") == F.col(f"{right}_hash"))
 
 
-def _chunk_tails(documents: DataFrame) -> DataFrame:
-    """Every line with the hashes of the two chunk tails that begin at it: ``_key, _hash, line, words, tails``."""
-    lines = documents.select(*_ID, F.posexplode(F.split("_text", "\n")).alias("line", "content")).select(
-        *_ID, "line", F.regexp_count("content", F.lit(WORD)).alias("words"), F.xxhash64("content").alias("h"))
-    down = Window.partitionBy(*_ID).orderBy("line").rowsBetween(Window.unboundedPreceding, -1)
-    ends = F.col("h").bitwiseAND(F.lit(1))
-    lines = lines.select("*", F.coalesce(F.sum(ends).over(down), F.lit(0)).alias("odd"), F.coalesce(F.sum(1 - ends).over(down), F.lit(0)).alias("even"))
-    for chunk in ("odd", "even"):
-        up = Window.partitionBy(*_ID, chunk).orderBy(F.col("line").desc())
-        lines = lines.withColumn("from_end", F.row_number().over(up))
-        rolled = F.bit_xor(F.xxhash64("h", "from_end")).over(up.rowsBetween(Window.unboundedPreceding, 0))
-        lines = lines.withColumn(f"{chunk}_tail", F.xxhash64(F.lit(chunk), rolled, "from_end"))
-    return lines.select(*_ID, "line", "words", F.array("odd_tail", "even_tail").alias("tails"))
+def _chunks_from_lines(text: Column, words: int) -> Column:
+    """For every line, the lines from it on that have ``words`` words together; empty where there are too few.
+
+    A line without words has a chunk only if it follows one with words, so that long runs of
+    such lines are not read again from each of them.
+    """
+    blank, in_line, word = r"[\x20\x09-\x0D]", r"[\x20\x09\x0B-\x0D]", r"[^\x20\x09-\x0D]"
+    begins = f"(?:(?={in_line}*+{word})|(?<={word}{in_line}{{0,3}}\\n))"
+    chunk = f"(?=((?:{blank}*+{word}++){{{words}}}+[^\\n]*+))"
+    return F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(f"\\n(?:{begins}{chunk}|)"), F.lit(1))
+
+
+def _chunks(documents: DataFrame, words: int) -> DataFrame:
+    """All chunks of ``words`` words: ``_key, _hash, line`` (the first), ``n`` (lines) and ``chunk`` (a hash of the lines)."""
+    n_lines = lambda x: F.octet_length(x) - F.octet_length(F.replace(x, F.lit("\n"), F.lit(""))) + 1
+    valid = F.make_valid_utf8("_text")
+    down = F.transform(_chunks_from_lines(valid, words), lambda x, i: F.struct(
+        i.alias("line"), F.when(x != "", n_lines(x)).otherwise(0).alias("n"), F.xxhash64(x).alias("chunk")))
+    # Chunks that end with a line are those that begin with it in the reversed text.
+    up = _chunks_from_lines(F.reverse(valid), words)
+
+    def both(down: Column) -> Column:
+        ends = F.transform(F.transform(up, lambda x, i: F.struct(i.alias("i"), F.when(x != "", n_lines(x)).otherwise(0).alias("n"), F.xxhash64(F.lit("up"), x).alias("chunk"))),
+                           lambda x: F.struct((F.size(down) - x["i"] - x["n"]).alias("line"), x["n"].alias("n"), x["chunk"].alias("chunk")))
+        return F.concat(F.filter(down, lambda x: x["n"] > 0), F.filter(ends, lambda x: (x["n"] > 0) & (F.get(down, x["line"])["n"] != x["n"])))
+
+    return documents.select(*_ID, F.explode(F.flatten(F.transform(F.array(down), both))).alias("x")).select(*_ID, "x.*")
 
 
 def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -49,18 +61,20 @@ def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS, tex
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(key).alias("_key"), F.xxhash64(text).alias("_hash"), F.col(text).alias("_text")).where("_text is not null")
-    path = work_folder(spark, "chunk_tails")
-    _chunk_tails(rows).write.parquet(path)
-    places = spark.read.parquet(path).select(*_ID, "line", "words", F.explode("tails").alias("tail"))
-    here = F.struct(*_ID, "line")
-    firsts = places.groupBy("tail").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1").drop("n")
-    later = places.join(firsts, "tail").where(here != F.col("first"))
-    covered = later.groupBy(*_ID, "line").agg(F.min("first").alias("first"), F.max("words").alias("words"))
-    run = F.col("line") - F.row_number().over(Window.partitionBy(*_ID).orderBy("line"))
-    covered = covered.withColumn("run", run)
-    long = F.sum("words").over(Window.partitionBy(*_ID, "run")) >= passage_words
+    path = work_folder(spark, "chunks")
+    _chunks(rows, passage_words).write.parquet(path)
+    chunks = spark.read.parquet(path)
+    path = work_folder(spark, "repeated_chunks")
+    chunks.groupBy("chunk").count().where("count > 1").select("chunk").write.parquet(path)
+    places, _ = split_by_keys(chunks, spark.read.parquet(path), "chunk")
+    firsts = places.groupBy("chunk").agg(F.count("*").alias("times"), F.min(F.struct(*_ID, "line")).alias("first")).where("times > 1").drop("times")
+    # A chunk that shares lines with its first place, as in a row of equal lines, is no copy of it.
+    same_text = F.col("_key").eqNullSafe(F.col("first._key")) & (F.col("_hash") == F.col("first._hash"))
+    later = places.join(firsts, "chunk").where(~same_text | (F.col("line") >= F.col("first.line") + F.col("n")))
+    lines = later.repartition(*_ID).select(*_ID, "line", "first", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")).select(
+        *_ID, (F.col("line") + F.col("i")).alias("line"), F.struct("first._key", "first._hash", (F.col("first.line") + F.col("i")).alias("line")).alias("first"))
     path = work_folder(spark, "repeated_lines")
-    covered.withColumn("long", long).where("long").select(*_ID, "line", "first").write.parquet(path)
+    lines.groupBy(*_ID, "line").agg(F.min("first").alias("first")).write.parquet(path)
     covered = spark.read.parquet(path)
 
     origins = covered.select("first.*").groupBy(*_ID).agg(F.collect_set("line").alias("lines"))
@@ -78,8 +92,8 @@ def repeated_lines(documents: DataFrame, passage_words: int = PASSAGE_WORDS, tex
 def remove_repeated_passages(documents: DataFrame, passage_words: int = PASSAGE_WORDS, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``documents`` without the lines of passages that stand elsewhere too; adds ``n_lines`` and ``n_removed``.
 
-    A passage is a run of lines with ``passage_words`` words or more, each of which is part of a chunk
-    tail that also stands at an earlier place; places are ordered by ``key`` and line. The first
+    A passage is a run of lines with ``passage_words`` words or more that also stands together, line for
+    line, at an earlier place, with which it shares no line; places are ordered by ``key`` and line. The first
     place keeps its lines. Shorter repeated runs stay. Lines end at line feeds; before a line is
     removed, its bytes are compared with those of the first place. A null text stays null and has
     no lines. Rows that repeat an id and its text count as one place and are treated alike. Columns

@@ -2,6 +2,7 @@
 
 import collections
 import math
+import random
 import re
 
 import numpy as np
@@ -19,7 +20,7 @@ from playrank.llm.near_duplicates import near_duplicates
 from playrank.llm.preferences import format_preferences
 from playrank.llm.url_filter import judge_urls, segment
 from playrank.llm.vector_search import top_products
-from tests.llm.rows import SCHEMA, documents, low, words
+from tests.llm.rows import SCHEMA, documents, low, prose, words
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +92,29 @@ def test_repeated_passages_stay_once(docs, none):
     assert remove_repeated_passages(none).count() == 0
 
 
+def test_only_lines_that_stand_together_elsewhere_are_a_passage(spark):
+    rng = random.Random(3)
+    pool = [prose(rng, "aa", n) for n in (3, 8, 12, 20, 26, 60)] + ["", " "]
+    source = [rng.choice(pool) for _ in range(60)]
+    texts = [source, [prose(rng, "aa", 20) for _ in range(6)]]
+    texts += [[prose(rng, "bb", 9), *source[(at := rng.randrange(50)):at + rng.randint(2, 12)], prose(rng, "bb", 9)] for _ in range(20)]
+    texts += [rng.sample(texts[1], 6), [pool[2]] * 30]
+    rows = [(i, "\n".join(t)) for i, t in enumerate(texts)]
+    gone, earlier = collections.defaultdict(set), {}
+    for i, t in enumerate(texts):
+        for a in range(len(t)):
+            for b in range(a + 1, len(t) + 1):
+                if len(words(" ".join(t[a:b]))) >= 50:
+                    doc, line = earlier.setdefault(tuple(t[a:b]), (i, a))
+                    if doc < i or line + b - a <= a:
+                        gone[i] |= set(range(a, b))
+    filled = lambda lines: [x for x in lines if x.strip()]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, t in enumerate(texts):
+        assert filled(found[i].split("\n")) == filled(x for k, x in enumerate(t) if k not in gone[i])
+    assert found[22] == rows[22][1] and any(gone.values())
+
+
 def test_mix_meets_targets(docs, none):
     rows = place_documents(docs).collect()
     by_source = collections.defaultdict(list)
