@@ -2,26 +2,29 @@
 
 Host names run words together. A unigram model, counted over the parts that
 addresses write apart, splits them by the most probable reading; naive
-Bayes then weighs the words of host and path.
+Bayes then weighs the words of host and path. All counts stay in tables: the
+most frequent words go to every task, the others are joined.
 """
 
 import math
-import re
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playrank.llm.key_filter import split_by_keys
+from playrank.session import work_folder
+
 #: Words of unwanted sites. Addresses that hold one, written apart, are the blocked examples that the model learns from.
 BLOCKED_WORDS = ("adult", "ads", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot", "pills", "poker", "porn", "sex", "spam", "viagra", "xxx")
 #: English words that names often join to others; they count as seen once more than they are.
 COMMON_WORDS = ("best", "blog", "buy", "cheap", "club", "farm", "free", "live", "mail", "news", "online", "play", "shop", "site", "store", "track", "video", "web", "win", "world")
-#: The most frequent words that the models keep.
+#: The most frequent words that go to every task; the others are joined.
 VOCABULARY = 100_000
 #: Rules of (host, path, verdict): a rule fits its host and all below it, if the path begins with the rule's.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
-_PART = re.compile(r"[a-z]+|[0-9]+|[^\x00-\x7f]+")
+_PART = r"([a-z]+|[0-9]+|[^\x00-\x7f]+)"
 
 
 def host_of(url: Column) -> Column:
@@ -60,18 +63,53 @@ def segment(name: str, cost: dict[str, float], unknown: float) -> list[str]:
     return words[::-1]
 
 
-def _tokens(hosts, paths, cost, unknown):
-    """Words of each address: those of the host segmented and marked, those of the path as they are."""
-    seen: dict[str, list[str]] = {}
-    for host, path in zip(hosts, paths):
-        words = []
-        for part in _PART.findall(host):
-            if part not in seen:
-                if len(seen) > VOCABULARY:
-                    seen.clear()
-                seen[part] = segment(part, cost, unknown)
-            words += [f"host {w}" for w in seen[part]]
-        yield words + [f"path {w}" for w in _PART.findall(path.lower())]
+def _look_up(rows: DataFrame, table: DataFrame, on: str, value: str, frequent: int) -> DataFrame:
+    """``rows`` with ``value`` of their ``on`` from ``table``, whose ``frequent`` rows of greatest ``n`` are sent to the rows."""
+    near = rows.join(F.broadcast(table.orderBy(F.desc("n"), on).limit(frequent).select(on, value)), on, "left")
+    far = near.where(F.col(value).isNull()).drop(value).join(table.select(on, value), on)
+    return near.where(F.col(value).isNotNull()).unionByName(far)
+
+
+def _split_names(names: DataFrame, counts: DataFrame, known: tuple[str, ...], frequent: int) -> DataFrame:
+    """Add ``words`` to ``names`` (``name``, ``n``): the most probable split by ``counts`` (``word``, ``n``); ``known`` words count once more."""
+    spark = names.sparkSession
+    listed = F.col("word").isin(*known)
+    top = counts.where(~listed).orderBy(F.desc("n"), "word").limit(frequent).collect()
+    times = {r["word"]: r["n"] for r in [*top, *counts.where(listed).collect()]}
+    # Words that no address writes apart are known all the same.
+    for word in known:
+        times[word] = times.get(word, 0) + 1
+    total = (counts.agg(F.sum("n")).first()[0] or 0) + len(set(known))
+    shared = spark.sparkContext.broadcast(({w: math.log(total / n) for w, n in times.items()}, max(map(len, times)), total))
+
+    rare = counts.where(F.lit(False))
+    if len(top) == frequent:
+        last = top[-1] if top else None
+        after = (F.col("n") < last["n"]) | ((F.col("n") == last["n"]) & (F.col("word") > last["word"])) if last else F.lit(True)
+        rare = counts.where(~listed & after)
+    longest = rare.agg(F.max(F.length("word"))).first()[0]
+    found = names.withColumn("rare", F.lit(None).cast("array<struct<word:string,n:bigint>>"))
+    if longest:
+        starts = names.select("name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at"))
+        lengths = F.sequence(F.lit(1), F.least(F.length("name") - F.col("at") + 1, F.lit(longest)))
+        pieces = starts.select("name", "at", F.explode(lengths).alias("size")).select("name", F.col("name").substr(F.col("at"), F.col("size")).alias("word"))
+        maybe, _ = split_by_keys(pieces, rare.select("word"), "word")
+        inside = maybe.join(rare, "word").groupBy("name").agg(F.collect_set(F.struct("word", "n")).alias("rare"))
+        found = names.join(inside, "name", "left")
+
+    def split(batches):
+        cost, longest, total = shared.value
+        for batch in batches:
+            words = []
+            for name, rare in zip(batch.column("name").to_pylist(), batch.column("rare").to_pylist()):
+                own = {w: cost[w] for at in range(len(name)) for end in range(at + 1, min(len(name), at + longest) + 1) if (w := name[at:end]) in cost}
+                own |= {r["word"]: math.log(total / r["n"]) for r in rare or ()}
+                words.append(segment(name, own, math.log(total + 1)))
+            yield pa.RecordBatch.from_arrays([batch.column("name"), batch.column("n"), pa.array(words, pa.list_(pa.string()))], names=["name", "n", "words"])
+
+    path = work_folder(spark, "split_names")
+    found.select("name", "n", "rare").mapInArrow(split, "name string, n long, words array<string>").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def judge_urls(urls: DataFrame, url: str = "url", rules=RULES, blocked=BLOCKED_WORDS, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -80,47 +118,37 @@ def judge_urls(urls: DataFrame, url: str = "url", rules=RULES, blocked=BLOCKED_W
     The verdict is that of the longest rule that fits; else ``block`` if naive Bayes finds the address more
     likely among blocked ones (``score``, its log-odds, is above 0), else ``allow``. An address that is null or has no ``://``
     has an empty host and path and is allowed. The words and both classes are counted over all
-    of ``urls``; the ``vocabulary`` most frequent words are kept.
+    of ``urls``. The ``vocabulary`` most frequent words go to every task; the result does not depend on it.
     """
     spark = urls.sparkSession
     rest = [c for c in urls.columns if c.lower() not in ("host", "path", "rule", "verdict", "score")]
-    parts = urls.select(host_of(F.col(url)).alias("host"), F.lower(path_of(F.col(url))).alias("path"))
-    split = F.regexp_extract_all(F.concat_ws("/", "host", "path"), F.lit(r"([a-z]+|[0-9]+|[^\x00-\x7f]+)"), F.lit(1))
-    counts = parts.select(F.explode(split).alias("word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(vocabulary).collect()
-    times = {r["word"]: r["count"] for r in counts}
-    # Words that no address writes apart are known all the same.
-    for word in (*COMMON_WORDS, *blocked):
-        times[word] = times.get(word, 0) + 1
-    total = sum(times.values())
-    cost = {w: math.log(total / n) for w, n in times.items()}
-    shared = spark.sparkContext.broadcast((cost, math.log(total + 1), frozenset(blocked)))
-
-    def examples(batches):
-        cost, unknown, bad = shared.value
-        for batch in batches:
-            words = [sorted(set(t)) for t in _tokens(batch.column("host").to_pylist(), batch.column("path").to_pylist(), cost, unknown)]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), pa.array([any(w[5:] in bad for w in t) for t in words])], names=["words", "bad"])
-
-    learned = parts.mapInArrow(examples, "words array<string>, bad boolean")
-    classes = learned.select(F.explode(F.concat("words", F.array(F.lit("")))).alias("word"), "bad").groupBy("word").agg(
-        F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).orderBy(F.desc(F.col("bad") + F.col("good")), "word").limit(2 * vocabulary).collect()
-    seen = {r["word"]: (r["bad"], r["good"]) for r in classes}
-    n_bad, n_good = seen.pop("", (0, 0))
-    all_bad, all_good = (sum(x[i] for x in seen.values()) + len(seen) + 1 for i in (0, 1))
-    odds = {w: math.log((b + 1) / all_bad) - math.log((g + 1) / all_good) for w, (b, g) in seen.items()}
-    weights = spark.sparkContext.broadcast((odds, math.log((n_bad + 1) / (n_good + 1))))
-
-    def score(batches):
-        cost, unknown, _ = shared.value
-        odds, prior = weights.value
-        for batch in batches:
-            tokens = _tokens(batch.column("host").to_pylist(), batch.column("path").to_pylist(), cost, unknown)
-            scores = [prior + sum(odds.get(w, 0.0) for w in set(t)) if t else prior for t in tokens]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=["row", "host", "path", "score"])
 
-    rows = urls.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path"))
-    kind = rows.schema["row"].dataType.simpleString()
-    judged = rows.mapInArrow(score, f"row {kind}, host string, path string, score double").withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        path = work_folder(spark, name)
+        table.write.parquet(path)
+        return spark.read.parquet(path)
+
+    rows = stored(urls.select(F.monotonically_increasing_id().alias("id"), F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"),
+                              host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")), "addresses")
+    in_host, in_path = (F.regexp_extract_all(c, F.lit(_PART), F.lit(1)) for c in (F.col("host"), F.lower("path")))
+    counts = stored(rows.select(F.explode(F.concat(in_host, in_path)).alias("word")).groupBy("word").agg(F.count("*").alias("n")), "address_words")
+    host_names = rows.select("id", F.explode(F.array_distinct(in_host)).alias("name"))
+    names = _split_names(host_names.groupBy("name").agg(F.count("*").alias("n")), counts, (*COMMON_WORDS, *blocked), vocabulary)
+    host_words = _look_up(host_names, names, "name", "words", vocabulary).groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("words"))).alias("words"))
+    of_host, of_path = F.coalesce("words", F.array().cast("array<string>")), F.array_distinct(in_path)
+    mark = lambda kind, words: F.transform(words, lambda w: F.concat(F.lit(f"{kind} "), w))
+    bad = F.arrays_overlap(F.concat(of_host, of_path), F.array(*map(F.lit, blocked)).cast("array<string>"))
+    learned = stored(rows.select("id", "host", "path").join(host_words, "id", "left").select(
+        "id", F.concat(mark("host", of_host), mark("path", of_path)).alias("words"), bad.alias("bad")), "address_tokens")
+
+    n_bad, n_good = learned.agg(F.count_if("bad"), F.count_if(~F.col("bad"))).first()
+    classes = stored(learned.select(F.explode("words").alias("word"), "bad").groupBy("word").agg(
+        F.count("*").alias("n"), F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")), "token_classes")
+    all_bad, all_good = (x + 1 for x in classes.agg(F.coalesce(F.sum(F.col("bad") + 1), F.lit(0)), F.coalesce(F.sum(F.col("good") + 1), F.lit(0))).first())
+    odds = classes.select("word", "n", (F.log((F.col("bad") + 1) / all_bad) - F.log((F.col("good") + 1) / all_good)).alias("odds"))
+    sums = _look_up(learned.select("id", F.explode("words").alias("word")), odds, "word", "odds", 2 * vocabulary).groupBy("id").agg(F.sum("odds").alias("odds"))
+    score = F.coalesce("odds", F.lit(0.0)) + math.log((n_bad + 1) / (n_good + 1))
+    judged = rows.join(sums, "id", "left").withColumn("score", score).withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     guess = F.when((F.col("score") > 0) & (F.col("host") != ""), "block").otherwise("allow")
     return judged.select("row.*", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", guess).alias("verdict"), "score")
 

@@ -210,6 +210,17 @@ def test_urls(spark):
     assert by_url[urls[7]][3] == by_url[urls[8]][3] == "block" and by_url[urls[-1]][3] == "allow"
 
 
+def test_rare_words_count_in_addresses(spark):
+    # Made-up addresses; the last ones are marked by words that few others hold.
+    names = ["http://news.test/a/b", "http://shop.test/a/c"] * 20 + [f"http://pills.test/zebra/{i}" for i in range(4)]
+    urls = spark.createDataFrame([(u,) for u in [*names, "http://other.test/zebra", "http://zebrapills.test/", "http://quietzebra.test/quiet", None]], "url string")
+    found = [{r.url: r for r in judge_urls(urls, rules=(), vocabulary=v).collect()} for v in (3, 100_000)]
+    assert found[0].keys() == found[1].keys()
+    for u, r in found[0].items():
+        assert r.verdict == found[1][u].verdict and r.score == pytest.approx(found[1][u].score)
+    assert found[0]["http://pills.test/zebra/0"].verdict == "block"
+
+
 def test_preferences(spark):
     # Chat turns made up for the test.
     hello, good, bad = ("user", "hi <|end|>"), ("assistant", "good"), ("assistant", "bad")
