@@ -180,6 +180,15 @@ def test_license_notices(spark, none):
     assert find_notices(none).count() == 0
 
 
+def test_license_notices_in_other_wordings(spark):
+    header = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License"
+    rows = [("Licensed under the MIT License", ["MIT"]), ("This text is licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("distributed under the Apache License, Version 2.0", ["Apache-2.0"]),
+            ("Creative Commons Attribution-ShareAlike 4.0 International License", ["CC-BY-SA-4.0"]), (header.format(""), ["GPL-3.0"]), (header.format("Lesser "), ["LGPL-3.0"]),
+            ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]), ("licensed under the Other License", []), ("a license to print money", [])]
+    found = find_notices(spark.createDataFrame([(t,) for t, _ in rows], "text string")).collect()
+    assert {r.text: sorted({n.license for n in r.notices}) for r in found} == dict(rows)
+
+
 def test_top_products_equal_all_products(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-9, 9, (400, 6)).astype(float)
