@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from playrank.operators import catalog as cat
 from playrank.operators import factors, prepare, scaling, serving, sketches, splits, trending
 from playrank.operators.metrics import rmse_report
-from playrank.plans import extract, feed, training, upsert
+from playrank.plans import extract, feed, feed_table, outcomes, promotion, ranking, training, upsert, worklist
 from playrank.session import work_folder
 from playrank.sources import payloads
-from playrank.sources.snapshots import DeltaLog, SnapshotTable
+from playrank.sources.stored import read_stored, replace_partitions, rewritten
 from playrank.sources.tables import Tables
 
 
@@ -83,9 +83,9 @@ def load_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     interaction table is the 'ok' partition.
     """
     rows = prepare.interactions_with_status(Tables(spark, tables_dir).owned_games)
-    table = SnapshotTable(spark, f"{work_folder(spark, 'interactions')}/interactions")
-    table.commit(rows, partition_by=["status"])
-    return table.read().where(F.col("status") == "ok").select(*prepare.INTERACTION_COLUMNS)
+    path = work_folder(spark, "interactions")
+    rows.write.partitionBy("status").parquet(path)
+    return read_stored(spark, path, rows.schema).where(F.col("status") == "ok").select(*prepare.INTERACTION_COLUMNS)
 
 
 def validate_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,11 +95,10 @@ def validate_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     and quarantine tables and the counts are derived from that written table.
     """
     root = work_folder(spark, "validated_owned_games")
-    classified_t = SnapshotTable(spark, f"{root}/classified")
-    classified_t.commit(prepare.validation_reason(Tables(spark, tables_dir).owned_games))
-    clean, quarantined, counts = prepare.split_validated(classified_t.read())
-    SnapshotTable(spark, f"{root}/clean").commit(clean)
-    SnapshotTable(spark, f"{root}/quarantine").commit(quarantined)
+    classified = rewritten(prepare.validation_reason(Tables(spark, tables_dir).owned_games), f"{root}/classified")
+    clean, quarantined, counts = prepare.split_validated(classified)
+    clean.write.parquet(f"{root}/clean")
+    quarantined.write.parquet(f"{root}/quarantine")
     return counts
 
 
@@ -253,7 +252,7 @@ def top_n_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_n(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten best games per player for callers that accept an approximate ranking (served exactly)."""
+    """Ten best games per player from an approximate search: faster than the exact ranking, with exact scores."""
     t = Tables(spark, tables_dir)
     return factors.approx_top_n(t.player_factors, t.app_factors, 10)
 
@@ -301,36 +300,36 @@ def catalog_refresh(spark: SparkSession, tables_dir: str, table_path: str | None
     """Upsert the catalog table from stored store pages; quarantine broken bodies.
 
     ``table_path`` names the table to refresh; without it, the run starts a new
-    one. The catalog is a log of refreshed rows merged on read (the latest
-    fetch wins per app), so a refresh costs what its new pages cost.
+    one. Each refresh adds a partition with its own rows, so it costs what its new pages
+    cost; reading takes the latest fetch per app.
     """
     fresh, quarantine = cat.catalog_refresh(Tables(spark, tables_dir).app_details)
     root = (table_path or work_folder(spark, "catalog")).rstrip("/")
-    SnapshotTable(spark, f"{root}/quarantine").commit(quarantine)
-    table = DeltaLog(spark, f"{root}/catalog", cat.latest_catalog_rows)
-    table.append(fresh, tag=f"refresh-{uuid.uuid4().hex}")
-    return table.read(cat.CATALOG_SCHEMA).select(*cat.CATALOG_COLUMNS)
+    refresh = F.lit(uuid.uuid4().hex)
+    replace_partitions(quarantine.withColumn("refresh", refresh), f"{root}/quarantine", "refresh")
+    replace_partitions(fresh.withColumn("refresh", refresh), f"{root}/catalog", "refresh")
+    return cat.latest_catalog_rows(read_stored(spark, f"{root}/catalog", cat.CATALOG_SCHEMA)).select(*cat.CATALOG_COLUMNS)
 
 
 def library_refresh(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Upsert the library table from stored owned-games responses; return the current libraries.
 
-    ``table_path`` names the table to refresh; without it, the run starts a new one. The table is a log of each refresh's newest usable response per player,
-    merged on read (the newest wins); a newer response replaces the player's
-    whole library.
+    ``table_path`` names the table to refresh; without it, the run starts a new one. Each refresh adds a
+    partition with its newest usable response per player; reading takes the newest of all, and a newer
+    response replaces the player's whole library.
     """
     from playrank.streaming.libraries import HEADS_SCHEMA
 
-    root = (table_path or work_folder(spark, "library")).rstrip("/")
-    table = DeltaLog(spark, f"{root}/library", cat.newest_of)
-    table.append(cat.newest_usable(Tables(spark, tables_dir).library_payloads), tag=f"refresh-{uuid.uuid4().hex}")
-    return cat.library_rows(table.read(HEADS_SCHEMA))
+    path = f"{(table_path or work_folder(spark, 'library')).rstrip('/')}/library"
+    fresh = cat.newest_usable(Tables(spark, tables_dir).library_payloads)
+    replace_partitions(fresh.withColumn("refresh", F.lit(uuid.uuid4().hex)), path, "refresh")
+    return cat.library_rows(cat.newest_of(read_stored(spark, path, HEADS_SCHEMA)))
 
 
 def library_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored owned-games response flattened to (fetch, game) rows; bad fetches counted in a table."""
     rows, bad = payloads.library_from_json(Tables(spark, tables_dir).library_payloads)
-    SnapshotTable(spark, f"{work_folder(spark, 'library_from_json')}/bad_fetches").commit(bad)
+    bad.write.parquet(f"{work_folder(spark, 'library_from_json')}/bad_fetches")
     return rows
 
 
@@ -365,9 +364,9 @@ def heavy_hitter_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_feed(spark: SparkSession, tables_dir: str, table_path: str | None = None, model_path: str | None = None,
                         as_of: dt.datetime | None = None, top_n: int = serving.TOP_N, shortlist: int = serving.SHORTLIST,
                         display: int = serving.DISPLAY, link_prefix: str = cat.DEFAULT_LINK_PREFIX) -> DataFrame:
-    """Compute the feed and write it as the feed table; return the written rows.
+    """Compute the feed and write it to the feed table; return the written rows.
 
-    ``table_path`` names the feed table, whose state this run replaces (without
+    ``table_path`` names the feed table, which then holds this feed for ``as_of`` (without
     it, the run starts a new table). ``model_path`` serves a saved model instead of the
     stored factor tables. ``as_of`` ends the trending window (by default at the latest
     session start); ``top_n``, ``shortlist`` and ``display`` are the cuts of the
@@ -376,12 +375,70 @@ def recommendation_feed(spark: SparkSession, tables_dir: str, table_path: str |
     inp = _feed_inputs(spark, tables_dir)
     if model_path:
         _serve_model(inp, factors.FactorModel.load(spark, model_path))
+    as_of = as_of or trending.latest_start(inp.play_sessions)
     params = feed.FeedParams(as_of=as_of, top_n=top_n, shortlist=shortlist, display=display, link_prefix=link_prefix)
     rows = feed.recommendation_feed(inp, params)
-    root = (table_path or work_folder(spark, "feed")).rstrip("/")
-    table = SnapshotTable(spark, f"{root}/feed")
-    table.commit(rows)
-    return table.read()
+    path = table_path or work_folder(spark, "feed")
+    feed_table.write_feed(rows, path, as_of)
+    return feed_table.read_feed(spark, path, as_of)
+
+
+def _saved_model(spark: SparkSession, tables_dir: str, model_path: str | None) -> factors.FactorModel:
+    """The model saved at ``model_path``; without it, the stored factor tables, saved as a model and loaded back."""
+    if not model_path:
+        t = Tables(spark, tables_dir)
+        model_path = work_folder(spark, "saved_model")
+        factors.FactorModel(t.player_factors, t.app_factors).save(model_path)
+    return factors.FactorModel.load(spark, model_path)
+
+
+def feed_changes(spark: SparkSession, tables_dir: str, table_path: str | None = None, model_path: str | None = None,
+                 as_of: dt.datetime | None = None, previous: dt.datetime | None = None) -> DataFrame:
+    """Bring the feed table up to ``as_of`` with a saved model, and return only what changed.
+
+    Nothing is trained. A feed is built from what was known at its time. ``table_path`` names the feed table; a new or empty
+    one first gets the feed of ``previous`` (by default a day before ``as_of``, which is the latest session start by default).
+    """
+    inp = _feed_inputs(spark, tables_dir)
+    _serve_model(inp, _saved_model(spark, tables_dir, model_path))
+    return feed_table.update_feed(inp, table_path or work_folder(spark, "feed_table"), as_of, previous)
+
+
+def pick_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often players went on to play the games their page showed, by section and position."""
+    return outcomes.pick_outcomes(_feed_inputs(spark, tables_dir), Tables(spark, tables_dir).chart_snapshots)
+
+
+def ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out liked games found in each player's top ten, by the saved model and by popularity."""
+    t = Tables(spark, tables_dir)
+    return ranking.ranking_report(_interactions(spark, tables_dir), t.player_factors, t.app_factors)
+
+
+def similar_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten games most similar to each listed game in the saved model, with their cards."""
+    cards = cat.item_cards(_catalog(spark, tables_dir))
+    return serving.similar_games(Tables(spark, tables_dir).app_factors, cards)
+
+
+def model_promotion(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Retrain, compare with the saved model on the same test rows, and replace that only by a better one."""
+    path = model_path or work_folder(spark, "promoted_model")
+    if not model_path:
+        t = Tables(spark, tables_dir)
+        factors.FactorModel(t.player_factors, t.app_factors).save(path)
+    return promotion.promote_if_better(_interactions(spark, tables_dir), path)
+
+
+def refetch_worklist(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, max_age_days: int = 7) -> DataFrame:
+    """Library and store-page responses that the next serving run needs and that are missing or old."""
+    return worklist.refetch_worklist(_feed_inputs(spark, tables_dir), as_of, max_age_days)
+
+
+def rank_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table of the rank search: rows trained on, rows scored and RMSE per rank and shard."""
+    _, scaled = training.scaled_folds(_interactions(spark, tables_dir))
+    return training.rank_results(scaled, work_folder(spark, "rank_search_results"))
 
 
 def feed_shortfall_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,18 +84,21 @@ def item_cards(catalog: DataFrame, link_prefix: str = DEFAULT_LINK_PREFIX) -> Da
     return listed_apps(catalog).select("app_id", "name", "image_url", link.alias("link"))
 
 
-def newest_usable(payloads: DataFrame) -> DataFrame:
-    """Per player, the newest usable response and its distinct app ids: ``player_id, fetched_at, fetch_id, app_ids``.
+def usable_responses(payloads: DataFrame) -> DataFrame:
+    """Usable responses with their distinct app ids: ``player_id, fetched_at, fetch_id, app_ids``.
 
-    A response is usable when its body parses and its ``response`` is an
-    object; the greatest fetched_at, then fetch_id, wins. A private profile
-    (no games) wins with an empty list.
+    A response is usable when its body parses and its ``response`` is an object. A private profile has no games.
     """
     games = library_games(payloads).where("usable")
     app_ids = F.array_distinct(
         F.filter(F.transform(F.coalesce(F.col("games"), F.array()), lambda g: g["appid"]), lambda a: a.isNotNull())
     )
-    return newest_of(games.select("player_id", "fetched_at", "fetch_id", app_ids.alias("app_ids")))
+    return games.select("player_id", "fetched_at", "fetch_id", app_ids.alias("app_ids"))
+
+
+def newest_usable(payloads: DataFrame) -> DataFrame:
+    """Per player, the newest usable response: the greatest fetched_at, then fetch_id, wins, also without games."""
+    return newest_of(usable_responses(payloads))
 
 
 def newest_of(heads: DataFrame) -> DataFrame:

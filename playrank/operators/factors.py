@@ -33,6 +33,7 @@ TOP_N_SCHEMA = T.StructType([
     T.StructField("app_id", T.IntegerType()),
     T.StructField("score", T.FloatType()),
 ])
+SIMILAR_SCORES = T.StructType([*TOP_N_SCHEMA.fields[:3], T.StructField("score", T.DoubleType())])
 
 # Apps broadcast to every task at once; 500k apps of rank 30 are about 60 MB.
 DEFAULT_MAX_APPS_PER_CHUNK = 500_000
@@ -91,49 +92,95 @@ class AppMatrix:
             self.chunks.append(spark.sparkContext.broadcast((ids, mat)))
 
 
-def _chunk_top_n(players: DataFrame, shared, n: int) -> DataFrame:
-    spark = players.sparkSession
-    top_n_block = kernels.top_n_block
+def _chunk_top_n(players: DataFrame, shared, block, schema) -> DataFrame:
+    """``block`` applied to blocks of players.
+
+    Players of a table with enough files stay where the scan has put them. A small table would be
+    one or few tasks, however much there is to score, so its rows are spread first.
+    """
+    parts = max(int(players.sparkSession.conf.get("spark.sql.shuffle.partitions")), players.sparkSession.sparkContext.defaultParallelism)
+    if len(players.inputFiles()) < parts:
+        players = players.repartition(parts)
 
     def score(batches):
-        ids_b, mat_b = shared.value
+        app_ids, app_mat = shared.value
         for pdf in batches:
             for start in range(0, len(pdf), PLAYER_BLOCK):
                 part = pdf.iloc[start:start + PLAYER_BLOCK]
                 vecs = np.stack(part["features"].to_numpy()).astype(np.float64)
-                out = top_n_block(part["player_idx"].to_numpy(), vecs, ids_b, mat_b, n)
+                more = {"exclude": part["exclude"].to_list()} if "exclude" in part else {}
+                out = block(part["player_idx"].to_numpy(), vecs, app_ids, app_mat, **more)
                 if out is not None:
                     yield out
 
-    # Scoring costs the same per player whatever the input layout, so spread
-    # players over at least the cluster's parallelism.
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return players.select("player_idx", "features").repartition(parts).mapInPandas(score, TOP_N_SCHEMA)
+    return players.mapInPandas(score, schema)
+
+
+def _top_n(players: DataFrame, matrix: AppMatrix, n: int, block, schema: T.StructType = TOP_N_SCHEMA) -> DataFrame:
+    parts = [_chunk_top_n(players, shared, block, schema) for shared in matrix.chunks]
+    if len(parts) == 1:
+        return parts[0]
+    partials = parts[0]
+    for part in parts[1:]:
+        partials = partials.unionByName(part)
+    w = Window.partitionBy("player_idx").orderBy(F.desc("score"), F.asc("app_id"))
+    return (
+        partials.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= n)
+        .select("player_idx", "rank", "app_id", "score")
+    )
 
 
 def top_n_per_user(player_factors: DataFrame, app_factors: DataFrame, n: int = 100,
-                   max_apps_per_chunk: int = DEFAULT_MAX_APPS_PER_CHUNK, matrix: AppMatrix | None = None) -> DataFrame:
+                   max_apps_per_chunk: int = DEFAULT_MAX_APPS_PER_CHUNK, matrix: AppMatrix | None = None,
+                   exclude: DataFrame | None = None) -> DataFrame:
     """Best ``n`` apps per player by dot product: ``player_idx, rank, app_id, score``.
 
-    Every app in ``app_factors`` is a candidate, owned ones included. Players
+    Every app in ``app_factors`` is a candidate, except those that ``exclude`` lists for the player
+    (``player_idx`` and ``exclude``, an array of app ids). Players
     with an all-zero vector get no rows (all their scores tie at 0). Ties are
     broken by app id ascending. ``matrix`` reuses an :class:`AppMatrix` built
     earlier from the same ``app_factors``.
     """
     players = nonzero_players(player_factors)
-    matrix = matrix or AppMatrix(app_factors, max_apps_per_chunk)
-    if len(matrix.chunks) == 1:
-        return _chunk_top_n(players, matrix.chunks[0], n)
-    partials = None
-    for shared in matrix.chunks:
-        part = _chunk_top_n(players, shared, n)
-        partials = part if partials is None else partials.unionByName(part)
-    w = Window.partitionBy("player_idx").orderBy(F.desc("score"), F.asc("app_id"))
-    return (
-        partials.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= n)
-        .select("player_idx", "rank", "app_id", "score")
-    )
+    if exclude is not None:
+        nothing = F.array().cast("array<int>")
+        players = players.join(exclude, "player_idx", "left").withColumn("exclude", F.coalesce("exclude", nothing))
+    top_n_block = kernels.top_n_block
+    return _top_n(players, matrix or AppMatrix(app_factors, max_apps_per_chunk), n, lambda *a, **more: top_n_block(*a, n, **more))
+
+
+#: Groups that the approximate top-N deals apps to. Of n wanted apps, about n * (n - 1) / (2 * groups) share a group with a better one.
+APPROX_GROUPS = 256
+
+
+def approx_top_n(player_factors: DataFrame, app_factors: DataFrame, n: int = 10, groups: int = APPROX_GROUPS) -> DataFrame:
+    """Nearly the ``n`` best apps per player, in less time than :func:`top_n_per_user` takes.
+
+    Apps are dealt to groups and only each group's best can be chosen, which leaves a maximum to take where the
+    exact ranking has to select from the whole catalog. With the defaults about 98 % of the returned apps are
+    among the true best. Scores are exact, and every player with a vector that is not all zero gets ``n`` apps.
+    """
+    approx_top_n_block = kernels.approx_top_n_block
+    return _top_n(nonzero_players(player_factors), AppMatrix(app_factors), n, lambda *a: approx_top_n_block(*a, n, groups))
+
+
+def similar_apps(app_factors: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` other apps with the most similar vectors for each app: ``app_id, rank, similar_app_id, similarity``.
+
+    Similarity is the cosine, rounded to six decimals; ties go to the smaller app id. Apps with an all-zero vector take no part.
+    """
+    length = F.sqrt(dot(F.col("features"), F.col("features")))
+    unit = app_factors.where(~is_zero_vector(F.col("features"))).select(
+        F.col("app_id").cast("int").alias("player_idx"), "app_id", F.transform("features", lambda x: x.cast("double") / length).alias("features"))
+    best_products, ranked = kernels.best_products, kernels.ranked
+
+    def block(ids, vecs, app_ids, app_mat):
+        own = [np.flatnonzero(app_ids == i) for i in ids]
+        return ranked(ids, *best_products(vecs, app_mat, n, own, lambda s: np.round(s, 6)), app_ids)
+
+    found = _top_n(unit.drop("app_id"), AppMatrix(unit), n, block, SIMILAR_SCORES)
+    return found.select(F.col("player_idx").alias("app_id"), "rank", F.col("app_id").alias("similar_app_id"), F.col("score").alias("similarity"))
 
 
 # ---------------------------------------------------------------------------
@@ -153,7 +200,8 @@ class FactorModel:
 
     ``save`` writes all three under one path as a new version and records it
     in an append-only log; ``load`` reads the latest version. Saving again
-    replaces what ``load`` returns without deleting earlier versions.
+    replaces what ``load`` returns without deleting earlier versions. With
+    ``als_model``, a fitted ``ALSModel``, saving also writes it in Spark ML's own format.
     """
 
     def __init__(self, player_factors: DataFrame, app_factors: DataFrame, stats: DataFrame | None = None,
@@ -164,13 +212,6 @@ class FactorModel:
         self.rank = rank
         self.als_model = als_model
 
-    @classmethod
-    def from_als(cls, als_model, stats: DataFrame | None = None) -> "FactorModel":
-        """Wrap a fitted ``ALSModel``; saving also writes it in Spark ML's own format."""
-        users = als_model.userFactors.select(F.col("id").alias("player_idx"), "features")
-        items = als_model.itemFactors.select(F.col("id").alias("app_id"), "features")
-        return cls(users, items, stats, als_model.rank, als_model)
-
     def save(self, path: str) -> str:
         spark = self.player_factors.sparkSession
         log_path = f"{path.rstrip('/')}/_versions"
@@ -186,6 +227,10 @@ class FactorModel:
             self.stats.write.mode("errorifexists").parquet(f"{folder}/item_stats")
         if self.als_model is not None:
             self.als_model.write().save(f"{folder}/als")
+            # Players and apps that the fit left out, with their zero vectors.
+            for name, vectors, fitted in (("userFactors", self.player_factors.withColumnRenamed("player_idx", "id"), self.als_model.userFactors),
+                                          ("itemFactors", self.app_factors.withColumnRenamed("app_id", "id"), self.als_model.itemFactors)):
+                vectors.join(fitted.select("id"), "id", "left_anti").write.mode("append").parquet(f"{folder}/als/{name}")
         row = (seq, folder, self.rank, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
         spark.createDataFrame([row], _MODEL_LOG).coalesce(1).write.mode("append").parquet(log_path)
         return folder
@@ -221,17 +266,6 @@ class FactorModel:
         return top_n_per_user(pf, self.app_factors, n)
 
 
-def approx_top_n(player_factors: DataFrame, app_factors: DataFrame, n: int = 10) -> DataFrame:
-    """Ten best apps per player, for callers that accept approximate rankings.
-
-    The blocked matrix product of :func:`top_n_per_user` already scores a
-    player against the whole catalog in one BLAS call per block, which is
-    faster here than any candidate-pruning index would be at catalog sizes,
-    so the approximate ranking is the exact one (recall 1).
-    """
-    return top_n_per_user(player_factors, app_factors, n)
-
-
 # ---------------------------------------------------------------------------
 # One implicit-ALS half step
 

@@ -14,19 +14,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def top_n_block(ids: np.ndarray, vecs: np.ndarray, app_ids: np.ndarray, app_mat: np.ndarray, n: int):
-    """Exact top-n of one block: order by float score descending, then app id ascending.
+#: Columns that are scored at once for a block of rows.
+TILE = 16_384
+
+
+def best_columns(scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``n`` best columns and their scores: by score descending, then column ascending.
 
-    ``app_ids`` is sorted ascending, so a column index orders like its app id.
     ``argpartition`` picks n best columns per row; only rows where it had to
-    choose among ties at the n-th score are redone exactly, taking the
-    lowest-id ties.
+    choose among ties at the n-th score are redone exactly, taking the first ties.
     """
-    scores = (vecs @ app_mat.T).astype(np.float32)
-    rows, m = scores.shape
-    k = min(n, m)
-    if k == 0 or rows == 0:
-        return None
+    k = min(n, scores.shape[1])
     chosen = np.argpartition(-scores, k - 1, axis=1)[:, :k]
     picked = np.take_along_axis(scores, chosen, axis=1)
     kth = picked.min(axis=1)
@@ -36,16 +34,84 @@ def top_n_block(ids: np.ndarray, vecs: np.ndarray, app_ids: np.ndarray, app_mat:
         above = np.nonzero(scores[r] > kth[r])[0]
         at = np.nonzero(scores[r] == kth[r])[0][: k - len(above)]
         chosen[r] = np.concatenate([above, at])
-    picked = np.take_along_axis(scores, chosen, axis=1)
-    order = np.lexsort((chosen, -picked), axis=1)
-    chosen = np.take_along_axis(chosen, order, axis=1)
-    picked = np.take_along_axis(picked, order, axis=1)
-    return pd.DataFrame({
-        "player_idx": np.repeat(ids, k).astype(np.int32),
-        "rank": np.tile(np.arange(1, k + 1, dtype=np.int32), rows),
-        "app_id": app_ids[chosen.ravel()].astype(np.int32),
-        "score": picked.ravel().astype(np.float32),
+    return _in_order(chosen, np.take_along_axis(scores, chosen, axis=1), k)
+
+
+def _in_order(columns: np.ndarray, scores: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((columns, -scores), axis=1)[:, :n]
+    return np.take_along_axis(columns, order, axis=1), np.take_along_axis(scores, order, axis=1)
+
+
+def best_products(vecs: np.ndarray, mat: np.ndarray, n: int, exclude=None, finish=lambda s: s.astype(np.float32),
+                  tile: int = TILE) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``vecs``, the ``n`` rows of ``mat`` with the greatest dot product, as (row numbers, scores).
+
+    ``finish`` rounds the scores before they are compared. ``exclude`` holds for each row the numbers
+    that may not be chosen; where too few others are left, scores are -inf. Only ``tile`` products per row are held at once.
+    """
+    best = None
+    for start in range(0, len(mat), tile):
+        scores = finish(vecs @ mat[start:start + tile].T)
+        if exclude is not None:
+            for r, gone in enumerate(exclude):
+                scores[r, gone[(gone >= start) & (gone < start + tile)] - start] = -np.inf
+        columns, picked = best_columns(scores, n)
+        columns = columns + start
+        if best is not None:
+            columns, picked = _in_order(np.hstack([best[0], columns]), np.hstack([best[1], picked]), n)
+        best = columns, picked
+    return best
+
+
+def ranked(ids: np.ndarray, columns: np.ndarray, scores: np.ndarray, app_ids: np.ndarray) -> pd.DataFrame:
+    """Chosen columns as rows, without those of score -inf."""
+    out = pd.DataFrame({
+        "player_idx": np.repeat(ids, columns.shape[1]).astype(np.int32),
+        "rank": np.tile(np.arange(1, columns.shape[1] + 1, dtype=np.int32), len(columns)),
+        "app_id": app_ids[columns.ravel()].astype(np.int32),
+        "score": scores.ravel(),
     })
+    return out[out["score"] > -np.inf]
+
+
+def top_n_block(ids: np.ndarray, vecs: np.ndarray, app_ids: np.ndarray, app_mat: np.ndarray, n: int, exclude=None):
+    """Exact top-n of one block of players: order by float score descending, then app id ascending.
+
+    ``app_ids`` is sorted ascending, so a column index orders like its app id. ``exclude`` holds app ids per player.
+    """
+    if len(ids) == 0 or len(app_ids) == 0 or n == 0:
+        return None
+    if exclude is not None:
+        exclude = [np.flatnonzero(np.isin(app_ids, e)) for e in exclude]
+    return ranked(ids, *best_products(vecs, app_mat, n, exclude), app_ids)
+
+
+def approx_top_n_block(ids: np.ndarray, vecs: np.ndarray, app_ids: np.ndarray, app_mat: np.ndarray, n: int, groups: int):
+    """Approximate top-n of one block: the best n among the winners of ``groups`` groups of apps, with exact scores.
+
+    Products are taken in single precision. An app is missed when a better one is in its group. Apps are dealt
+    to groups by turns, so groups hardly depend on what apps are about.
+    """
+    rows, m = len(ids), len(app_ids)
+    if m <= max(groups, n):
+        return top_n_block(ids, vecs, app_ids, app_mat, n)
+    rough = vecs.astype(np.float32)
+    winner = np.zeros((rows, groups), np.int64)
+    best = np.full((rows, groups), -np.inf, np.float32)
+    tile = groups * max(1, TILE // groups)
+    for start in range(0, m, tile):
+        part = app_mat[start:start + tile]
+        scores = np.full((rows, -(-len(part) // groups) * groups), -np.inf, np.float32)
+        np.matmul(rough, part.T, out=scores[:, :len(part)])
+        scores = scores.reshape(rows, -1, groups)
+        turn = scores.argmax(axis=1)
+        top = np.take_along_axis(scores, turn[:, None], axis=1)[:, 0]
+        better = top > best
+        best[better] = top[better]
+        winner[better] = (start + turn * groups + np.arange(groups))[better]
+    chosen = np.take_along_axis(winner, np.argpartition(-best, n - 1, axis=1)[:, :n], axis=1)
+    exact = np.einsum("rd,rnd->rn", vecs, app_mat[chosen].astype(np.float64)).astype(np.float32)
+    return ranked(ids, *_in_order(chosen, exact, n), app_ids)
 
 
 def partial_gram(batches):

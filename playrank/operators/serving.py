@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playrank.functions import restore_player_id
+from playrank.operators.factors import similar_apps
 
 TOP_N = 100
 SHORTLIST = 20
@@ -63,3 +64,13 @@ def display_cut(enriched: DataFrame, cards: DataFrame, display: int = DISPLAY) -
         (F.floor((F.col("position") - 1) / GRID_COLUMNS) + 1).cast("int").alias("grid_row"),
         (F.pmod(F.col("position") - 1, F.lit(GRID_COLUMNS)) + 1).cast("int").alias("grid_col"),
     )
+
+
+def similar_games(app_factors: DataFrame, cards: DataFrame, n: int = DISPLAY) -> DataFrame:
+    """The ``n`` most similar other listed games for each listed game, with their cards, for a "more like this" row.
+
+    Output: ``app_id, rank, similar_app_id, similarity, name, image_url, link``.
+    """
+    found = similar_apps(app_factors.join(cards.select("app_id"), "app_id", "left_semi"), n)
+    card = cards.select(F.col("app_id").alias("similar_app_id"), "name", "image_url", "link")
+    return found.join(card, "similar_app_id").select("app_id", "rank", "similar_app_id", "similarity", "name", "image_url", "link")

@@ -8,6 +8,7 @@ result depends on a model fit, a sketch or a random choice have no entry.
 from playrank.operators import sql_reference as ops_sql
 from playrank.operators import sql_reference_serving as serving_sql
 from playrank.plans import sql_reference as plans_sql
+from playrank.plans import sql_reference_serving as pages_sql
 from playrank.sources import sql_reference as sources_sql
 from playrank.streaming import sql_reference as stream_sql
 
@@ -52,6 +53,11 @@ def oracle_queries() -> dict[str, str]:
         "recommendation_feed": plans_sql.RECOMMENDATION_FEED,
         "feed_shortfall_report": plans_sql.FEED_SHORTFALL_REPORT,
         "feed_restart_after_stop": plans_sql.RECOMMENDATION_FEED,
+        "feed_changes": pages_sql.FEED_CHANGES,
+        "pick_outcomes": pages_sql.PICK_OUTCOMES,
+        "ranking_report": pages_sql.RANKING_REPORT,
+        "similar_games": pages_sql.SIMILAR_GAMES,
+        "refetch_worklist": pages_sql.REFETCH_WORKLIST,
         "extract_engaged_playtime": plans_sql.ENGAGED_EXTRACT,
         "jdbc_extract": plans_sql.ENGAGED_EXTRACT,
         "tsv_roundtrip": ops_sql.LOAD_INTERACTIONS,

@@ -21,7 +21,7 @@ from playrank.functions import restore_player_id
 from playrank.operators import catalog as cat
 from playrank.operators import factors, prepare, serving, trending
 from playrank.session import work_folder
-from playrank.sources.snapshots import SnapshotTable
+from playrank.sources.stored import read_stored, replace_partitions
 
 FEED_SCHEMA = T.StructType([
     T.StructField("player_id", T.LongType()),
@@ -212,55 +212,59 @@ def player_batch(player_id: F.Column, n_batches: int) -> F.Column:
     return F.pmod(F.xxhash64(player_id), F.lit(n_batches)).cast("int")
 
 
+RUN_SCHEMA = T.StructType([
+    T.StructField("n_batches", T.IntegerType()),
+    T.StructField("trending", T.ArrayType(T.StructType([
+        T.StructField("position", T.IntegerType()),
+        T.StructField("app_id", T.IntegerType()),
+        T.StructField("total_minutes", T.LongType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("image_url", T.StringType()),
+        T.StructField("link", T.StringType()),
+    ]))),
+])
+
+
 def write_feed_in_batches(inp: FeedInputs, out_root: str, p: FeedParams | None = None, n_batches: int = 8,
                           max_batches: int | None = None) -> int:
     """Write the feed batch by batch of players; return the number of batches written in this run.
 
-    Each batch of players is written to its own new folder and then recorded
-    in the commit log of ``out_root``; a restart skips recorded batches and
-    redoes the others in fresh folders, so a stop at any point leaves no
-    player half written and no row twice. ``max_batches`` bounds the batches
-    of one run. The trending list and the catalog are computed once per run;
-    ownership of all requesting players is computed once, written
-    partitioned by batch, and each batch reads only its own partition, so
-    the raw library tables are scanned once, not once per batch.
+    ``<out_root>/feed`` has a partition for each batch, and ``<out_root>/done`` a row for each finished one. A restart
+    skips those and writes the others anew, so a stop at any point leaves no player half written and no row twice.
+    ``max_batches`` bounds the batches of one run. The first run stores the trending list and the number of
+    batches, which later runs keep, so all players see the same list whatever arrives in between. Ownership of all
+    requesting players is laid out by batch once per run, so the raw library tables are scanned once, not once per batch.
     """
     p = p or FeedParams()
     spark = inp.requests.sparkSession
-    if p.as_of is None:
-        p = FeedParams(**{**p.__dict__, "as_of": trending.latest_start(inp.play_sessions)})
-    table = SnapshotTable(spark, out_root)
-    done = table.committed_tags()
-    todo = [b for b in range(n_batches) if f"batch-{b}" not in done]
-    if max_batches is not None:
-        todo = todo[:max_batches]
-    if not todo:
-        return 0
     catalog, _ = cat.catalog_refresh(inp.app_details)
     catalog = catalog.persist()
-    cards = cat.item_cards(catalog, p.link_prefix)
-    trending_list = trending_rows(inp, cards, p).collect()
-    players = requesting_players(inp.requests).withColumn("batch", player_batch(F.col("player_id"), n_batches))
-    owned_table = SnapshotTable(spark, f"{out_root}/_owned")
-    owned_all = owned_by(players, inp).distinct().withColumn("batch", player_batch(F.col("player_id"), n_batches))
-    owned_table.commit(owned_all, tag="owned", partition_by=["batch"])
-    matrix = factors.AppMatrix(inp.app_factors)
-    for b in todo:
-        batch_players = players.where(F.col("batch") == b).drop("batch")
-        owned = owned_table.read().where(F.col("batch") == b).drop("batch")
-        rows = feed_for_players(batch_players, inp, p, catalog, trending_list, owned, matrix)
-        table.commit(rows.withColumn("batch", F.lit(b)), tag=f"batch-{b}")
+    run = read_stored(spark, f"{out_root}/run", RUN_SCHEMA).first()
+    if run is None:
+        names = [f.name for f in RUN_SCHEMA["trending"].dataType.elementType.fields]
+        trend = [tuple(r) for r in trending_rows(inp, cat.item_cards(catalog, p.link_prefix), p).select(*names).collect()]
+        spark.createDataFrame([(n_batches, trend)], RUN_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_root}/run")
+        run = read_stored(spark, f"{out_root}/run", RUN_SCHEMA).first()
+    done = {r.batch for r in read_stored(spark, f"{out_root}/done", "batch int").collect()}
+    todo = [b for b in range(run.n_batches) if b not in done][:max_batches]
+    if todo:
+        batch = player_batch(F.col("player_id"), run.n_batches)
+        players = requesting_players(inp.requests).withColumn("batch", batch).where(F.col("batch").isin(todo))
+        owned_path = work_folder(spark, "owned_by_batch")
+        owned_by(players, inp).distinct().withColumn("batch", batch).write.partitionBy("batch").parquet(owned_path)
+        owned = read_stored(spark, owned_path, "player_id long, app_id int, batch int")
+        matrix = factors.AppMatrix(inp.app_factors)
+        for b in todo:
+            mine = lambda rows: rows.where(F.col("batch") == b).drop("batch")
+            rows = feed_for_players(mine(players), inp, p, catalog, run.trending, mine(owned), matrix)
+            replace_partitions(rows.withColumn("batch", F.lit(b)), f"{out_root}/feed", "batch")
+            spark.createDataFrame([(b,)], "batch int").coalesce(1).write.mode("append").parquet(f"{out_root}/done")
     catalog.unpersist()
     return len(todo)
 
 
 def read_batched_feed(spark, out_root: str) -> DataFrame:
-    """The feed written by :func:`write_feed_in_batches`: every committed batch, each once."""
-    table = SnapshotTable(spark, out_root)
-    firsts = {}
-    for r in table.commits():
-        if r["tag"] and r["tag"] not in firsts:
-            firsts[r["tag"]] = r["folder"]
-    if not firsts:
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.parquet(*firsts.values()).select(*FEED_COLUMNS)
+    """The feed written by :func:`write_feed_in_batches`: every finished batch, each once."""
+    done = read_stored(spark, f"{out_root}/done", "batch int").distinct()
+    rows = read_stored(spark, f"{out_root}/feed", T.StructType([*FEED_SCHEMA.fields, T.StructField("batch", T.IntegerType())]))
+    return rows.join(done, "batch", "left_semi").select(*FEED_COLUMNS)

@@ -20,7 +20,7 @@ from playrank.operators import scaling, splits
 from playrank.operators.factors import FactorModel
 from playrank.operators.scaler import ItemScaler
 from playrank.operators.metrics import rmse_report
-from playrank.sources.snapshots import SnapshotTable
+from playrank.sources.stored import read_stored, replace_partitions
 
 RANK_GRID = [8, 10, 12, 16, 30, 40, 50]
 
@@ -32,13 +32,17 @@ class AlsSettings:
     reg_param: float = 0.1
     alpha: float = 1.0
     seed: int = 42
-    #: Blocks that players and apps are dealt in, and so tasks that work at once; None: as many as a shuffle has partitions.
+    #: Blocks that players and apps are dealt in, and so tasks that work at once; None: by the number of ratings.
     user_blocks: int | None = None
     item_blocks: int | None = None
 
 
-def make_als(s: AlsSettings) -> ALS:
-    blocks = int(SparkSession.active().conf.get("spark.sql.shuffle.partitions"))
+#: Ratings in a block of players or apps, and the most blocks. Every half step sends vectors between all pairs of blocks.
+RATINGS_PER_BLOCK, MOST_BLOCKS = 1_000_000, 500
+
+
+def make_als(s: AlsSettings, n_ratings: int) -> ALS:
+    blocks = min(MOST_BLOCKS, max(10, n_ratings // RATINGS_PER_BLOCK))
     return ALS(
         rank=s.rank,
         maxIter=s.max_iter,
@@ -56,8 +60,8 @@ def make_als(s: AlsSettings) -> ALS:
     )
 
 
-def fit_als(ratings: DataFrame, s: AlsSettings | None = None):
-    """Fit implicit ALS on ``player_idx, app_id, rating``.
+def rows_to_fit(ratings: DataFrame) -> DataFrame:
+    """The ``player_idx, app_id, rating`` rows that ALS is fitted on, stored for any number of fits.
 
     A player or app without a rating above 0 has the zero vector as its exact solution, but its
     equations lack regularisation and can be singular. Such rows are left out of the fit;
@@ -67,12 +71,21 @@ def fit_als(ratings: DataFrame, s: AlsSettings | None = None):
     liked = ratings.where("rating > 0")
     for side in ("player_idx", "app_id"):
         ratings = ratings.join(liked.select(side).distinct(), side, "left_semi")
-    return make_als(s or AlsSettings()).fit(ratings)
+    return ratings.checkpoint()
+
+
+def fit_als(ratings: DataFrame, s: AlsSettings | None = None, stored: bool = False):
+    """Fit implicit ALS on ``player_idx, app_id, rating``; ``stored`` says that they come from :func:`rows_to_fit`."""
+    rows = ratings if stored else rows_to_fit(ratings)
+    return make_als(s or AlsSettings(), rows.count()).fit(rows)
 
 
 def predict(model, train: DataFrame, rows: DataFrame) -> DataFrame:
     """Predictions for ``rows`` whose player and app both occur in ``train``; a zero vector predicts 0."""
-    known = scorable(rows.select("player_idx", "app_id", "rating"), train)
+    return _scores(model, scorable(rows.select("player_idx", "app_id", "rating"), train))
+
+
+def _scores(model, known: DataFrame) -> DataFrame:
     scored = model.copy().setColdStartStrategy("nan").transform(known)
     return scored.withColumn("prediction", F.nanvl("prediction", F.lit(0.0).cast("float")))
 
@@ -88,6 +101,14 @@ def als_factors(model, train: DataFrame) -> DataFrame:
     return side("player", model.userFactors, "player_idx").unionByName(side("app", model.itemFactors, "app_id"))
 
 
+def fit_model(train: DataFrame, stats: DataFrame | None = None, s: AlsSettings | None = None) -> FactorModel:
+    """ALS fitted on scaled ``train`` rows, with a vector for each of their players and apps, and the scaler's ``stats``."""
+    model = fit_als(train, s)
+    both = als_factors(model, train).checkpoint()
+    side = lambda name, column: both.where(F.col("side") == name).select(F.col("id").alias(column), "features")
+    return FactorModel(side("player", "player_idx"), side("app", "app_id"), stats, model.rank, model)
+
+
 def scorable(rows: DataFrame, train: DataFrame, keys=("player_idx", "app_id")) -> DataFrame:
     """Rows whose player and app both occur among ``train`` rows (those a model trained there can score)."""
     out = rows
@@ -110,13 +131,11 @@ def final_model_training(interactions: DataFrame, model_path: str, s: AlsSetting
     stats = scaling.stored_stats(scaling.item_stats(split.where("is_train")))
     scaled = scaling.apply_zscore(split, stats).checkpoint()
     train = scaled.where("is_train")
-    model = fit_als(train, s)
-    test = scaled.where(~F.col("is_train"))
-    predicted = predict(model, train, test)
-    report = rmse_report(predicted).first()
-    n_train = train.count()
-    FactorModel.from_als(model, stats).save(model_path)
+    fit_model(train, stats, s).save(model_path)
     spark = interactions.sparkSession
+    # The report is that of the model as it loads back.
+    report = rmse_report(FactorModel.load(spark, model_path).score(scaled.where(~F.col("is_train")))).first()
+    n_train = train.count()
     return spark.createDataFrame(
         [(n_train, report["n"], report["rmse"], report["zero_rmse"])],
         "n_train bigint, n_scored bigint, test_rmse double, zero_rmse double",
@@ -227,15 +246,13 @@ RESULTS_SCHEMA = T.StructType([
 ])
 
 
-def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings | None = None,
-                evaluator=None) -> DataFrame:
-    """Fit every rank on every shard; write the per-(rank, fold) results; summarise per rank.
+def rank_results(scaled: DataFrame, results_path: str, ranks=None, s: AlsSettings | None = None,
+                 evaluator=None, search: str = "ranks") -> DataFrame:
+    """Fit every rank on every shard; write and return ``rank, fold, n_train, n_scored, rmse``, a row for each pair.
 
-    Output: ``rank, mean_rmse, folds_scored, best``. ``mean_rmse`` is the
-    unweighted mean over folds with a scored row (NULL if none); ``best``
-    marks the lowest mean, ties to the smaller rank. The holdout's test side
-    is never read: ``scaled`` holds the training side only. ``evaluator`` replaces RMSE as the metric when given (lower
-    is better).
+    The table at ``results_path`` has a partition for each ``search``; this run replaces its own. ``rmse`` is
+    NULL only where nothing can be scored. The holdout's test side is never read: ``scaled`` holds
+    the training side only. ``evaluator`` replaces RMSE as the metric when given (lower is better).
     """
     s = s or AlsSettings()
     ranks = list(ranks or RANK_GRID)
@@ -250,12 +267,24 @@ def rank_search(scaled: DataFrame, results_root: str, ranks=None, s: AlsSettings
         if n_train == 0:
             results.extend((r, f, 0, 0, None) for r in ranks)
             continue
+        rows = rows_to_fit(train)
+        known = scorable(val, train).checkpoint()
         for r in ranks:
-            n_scored, metric = evaluate(predict(fit_als(train, replace(s, rank=r)), train, val), evaluator)
+            n_scored, metric = evaluate(_scores(fit_als(rows, replace(s, rank=r), stored=True), known), evaluator)
             results.append((r, f, n_train, n_scored, metric if n_scored else None))
-    table = spark.createDataFrame(results, RESULTS_SCHEMA)
-    SnapshotTable(spark, results_root).commit(table.coalesce(1))
-    return summarise_ranks(SnapshotTable(spark, results_root).read(RESULTS_SCHEMA))
+    table = spark.createDataFrame(results, RESULTS_SCHEMA).withColumn("search", F.lit(search))
+    replace_partitions(table.coalesce(1), results_path, "search")
+    stored = read_stored(spark, results_path, T.StructType([*RESULTS_SCHEMA.fields, T.StructField("search", T.StringType())]))
+    return stored.where(F.col("search") == search).drop("search")
+
+
+def rank_search(scaled: DataFrame, results_path: str, **options) -> DataFrame:
+    """:func:`rank_results` summarised per rank: ``rank, mean_rmse, folds_scored, best``.
+
+    ``mean_rmse`` is the unweighted mean over folds with a scored row (NULL if none); ``best``
+    marks the lowest mean, ties to the smaller rank.
+    """
+    return summarise_ranks(rank_results(scaled, results_path, **options))
 
 
 def summarise_ranks(results: DataFrame) -> DataFrame:

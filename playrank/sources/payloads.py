@@ -102,7 +102,7 @@ def store_entry_for_requested_app(app_details: DataFrame) -> DataFrame:
 
 def chart_keys(chart_snapshots: DataFrame) -> DataFrame:
     """Snapshots with ``keys``: the body's top-level keys in text order (NULL when not an object)."""
-    return chart_snapshots.withColumn("keys", F.json_object_keys("body"))
+    return chart_snapshots.withColumn("keys", F.when(is_json_object(F.col("body")), F.json_object_keys("body")))
 
 
 def chart_from_json(chart_snapshots: DataFrame, n: int = 10) -> DataFrame:

@@ -1,39 +1,26 @@
 """Streaming upsert of players' current libraries from owned-games responses.
 
-Each micro-batch picks, per player, its newest usable response and appends
-it to a delta log; a player's library is the newest response across the
-log, so a newer response replaces the whole library and games missing from
-it are gone. NULL or broken bodies change nothing. A batch costs what its
-responses cost, not what the table costs; the log is compacted every
-``compact_every`` batches. The final library equals the batch refresh over
+Each micro-batch writes, per player, its newest usable response to its own
+partition; a player's library is the newest response across batches, so a newer
+response replaces the whole library and games missing from it are gone. NULL
+or broken bodies change nothing. The final library equals the batch refresh over
 all responses.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from playrank.operators import catalog as cat
-from playrank.sources.snapshots import DeltaLog
+from playrank.sources.stored import read_stored, replace_partitions
 from playrank.streaming.runner import run_available
 
-HEADS_SCHEMA = T.StructType([
-    T.StructField("player_id", T.LongType()),
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("fetch_id", T.LongType()),
-    T.StructField("app_ids", T.ArrayType(T.IntegerType())),
-])
+HEADS_SCHEMA = "player_id long, fetched_at timestamp, fetch_id long, app_ids array<int>"
 
 
-def library_stream_upsert(stream: DataFrame, table_root: str, checkpoint: str, compact_every: int = 100) -> DataFrame:
+def library_stream_upsert(stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Apply the response stream to the stored libraries; return the library rows."""
-    spark = stream.sparkSession
-    table = DeltaLog(spark, table_root, cat.newest_of)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        table.append(cat.newest_usable(batch).select(*HEADS_SCHEMA.fieldNames()), tag=tag)
-        if compact_every and batch_id % compact_every == compact_every - 1:
-            table.compact(HEADS_SCHEMA, tag)
+        replace_partitions(cat.newest_usable(batch).withColumn("batch", F.lit(batch_id)), table_path, "batch")
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
-    return cat.library_rows(table.read(HEADS_SCHEMA))
+    return cat.library_rows(cat.newest_of(read_stored(stream.sparkSession, table_path, HEADS_SCHEMA)))

@@ -6,7 +6,8 @@ owned games and factor vector, written once partitioned by a hash bucket of
 the player. Each micro-batch parses its requests, keeps the malformed and
 out-of-range ones in a rejects table, and reads only the buckets of its own
 players, so its work follows the number of requests, not the size of the
-player tables. Rows are tagged with each request id.
+player tables. Rows are tagged with each request id, and a repeated
+micro-batch replaces its own partition of the answers.
 """
 
 import dataclasses
@@ -20,7 +21,8 @@ from playrank.operators import prepare, trending
 from playrank.plans import feed
 from playrank.functions import restore_player_id
 from playrank.operators.factors import AppMatrix
-from playrank.sources.snapshots import PartLog, SnapshotTable
+from playrank.sources.stored import read_stored, replace_partitions
+from playrank.session import work_folder
 from playrank.streaming.runner import run_available
 
 RESPONSE_SCHEMA = T.StructType([T.StructField("request_id", T.LongType())] + list(feed.FEED_SCHEMA.fields))
@@ -44,41 +46,36 @@ def request_stream_feed(stream: DataFrame, inp: feed.FeedInputs, root: str, chec
     catalog = catalog.persist()
     cards = cat.item_cards(catalog, p.link_prefix)
     trending_list = feed.trending_rows(inp, cards, p).collect()
-    answers = PartLog(spark, f"{root}/answers")
-    rejects = PartLog(spark, f"{root}/rejects")
-    owned_t = SnapshotTable(spark, f"{root}/owned")
-    factors_t = SnapshotTable(spark, f"{root}/player_factors")
     bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(n_buckets)).cast("int")
+    # What does not change during the run is laid out by player once.
+    run = work_folder(spark, "request_inputs")
     all_owned = cat.owned_pairs(
         cat.library_refresh(inp.library_payloads), inp.owned_games.select("player_id", "app_id")
     ).distinct()
-    owned_t.commit(all_owned.withColumn("bucket", bucket(F.col("player_id"))), tag="static", partition_by=["bucket"])
-    vectors = inp.player_factors.withColumn(
-        "bucket", bucket(restore_player_id(F.col("player_idx")))
-    )
-    factors_t.commit(vectors, tag="static", partition_by=["bucket"])
+    all_owned.withColumn("bucket", bucket(F.col("player_id"))).write.partitionBy("bucket").parquet(f"{run}/owned")
+    vectors = inp.player_factors.withColumn("player_id", restore_player_id(F.col("player_idx")))
+    vectors.withColumn("bucket", bucket(F.col("player_id"))).write.partitionBy("bucket").parquet(f"{run}/player_factors")
     matrix = AppMatrix(inp.app_factors)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        put = lambda rows, name: replace_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), f"{root}/{name}", "batch")
         parsed = prepare.request_ids(batch).join(
             batch.select("request_id", "requested_at", "player_ref"), "request_id"
         ).persist()
-        rejects.append(parsed.where(F.col("status") != "ok").select(*REJECT_SCHEMA.fieldNames()), tag=tag)
-        if tag in answers.committed_tags():
-            parsed.unpersist()
-            return
-        ok = parsed.where(F.col("status") == "ok").select("request_id", "player_id", "player_idx").persist()
+        put(parsed.where(F.col("status") != "ok").select(*REJECT_SCHEMA.fieldNames()), "rejects")
+        ok = parsed.where(F.col("status") == "ok").select("request_id", "player_id", "player_idx")
         players = ok.select("player_id", "player_idx").distinct()
         wanted = [r[0] for r in players.select(bucket(F.col("player_id"))).distinct().collect()]
-        pick = F.col("bucket").isin(wanted)
-        owned = owned_t.read().where(pick).drop("bucket")
-        batch_inp = dataclasses.replace(inp, player_factors=factors_t.read().where(pick).drop("bucket"))
-        rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, owned, matrix)
-        answers.append(ok.select("request_id", "player_id").join(rows, "player_id").select(*RESPONSE_SCHEMA.fieldNames()), tag=tag)
-        ok.unpersist()
+
+        def of_players(name: str, schema: str) -> DataFrame:
+            rows = read_stored(spark, f"{run}/{name}", f"{schema}, bucket int").where(F.col("bucket").isin(wanted)).drop("bucket")
+            return rows.join(players.select("player_id"), "player_id", "left_semi")
+
+        batch_inp = dataclasses.replace(inp, player_factors=of_players("player_factors", "player_id long, player_idx long, features array<float>"))
+        rows = feed.feed_for_players(players, batch_inp, p, catalog, trending_list, of_players("owned", "player_id long, app_id int"), matrix)
+        put(ok.select("request_id", "player_id").join(rows, "player_id").select(*RESPONSE_SCHEMA.fieldNames()), "answers")
         parsed.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
     catalog.unpersist()
-    return answers.read(RESPONSE_SCHEMA)
+    return read_stored(spark, f"{root}/answers", RESPONSE_SCHEMA)

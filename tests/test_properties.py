@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playrank.operators import factors, prepare, scaling, splits
-from playrank.sources.snapshots import SnapshotTable
+from playrank.sources.stored import read_stored, replace_partitions
 from playrank.sources.tables import Tables
 
 
@@ -125,12 +125,17 @@ def test_model_roundtrip_scores_identically(spark, tiny, tmp_path):
     assert sorted(loaded.stats.collect()) == sorted(scaling.item_stats(interactions).collect())
 
 
-def test_snapshot_commit_with_same_tag_is_skipped(spark, tmp_path):
-    table = SnapshotTable(spark, str(tmp_path / "t"))
-    df = spark.range(3)
-    assert table.commit(df, tag="a") is not None
-    assert table.commit(spark.range(5), tag="a") is None
-    assert table.read().count() == 3
+def test_a_repeated_write_replaces_its_own_partition_only(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), "id long, part string"
+    assert read_stored(spark, path, schema).count() == 0
+    rows = lambda n, part: spark.range(n).withColumn("part", F.lit(part))
+    replace_partitions(rows(3, "a"), path, "part")
+    replace_partitions(rows(4, "b"), path, "part")
+    replace_partitions(rows(5, "a"), path, "part")
+    replace_partitions(rows(0, "b"), path, "part")
+    assert {r.part: r["count"] for r in read_stored(spark, path, schema).groupBy("part").count().collect()} == {"a": 5, "b": 4}
+    replace_partitions(read_stored(spark, path, schema).where("id > 1"), path, "part")  # derived from the table itself
+    assert read_stored(spark, path, schema).count() == 3 + 2
 
 
 def _plan(df) -> str:
@@ -219,22 +224,6 @@ def test_final_model_saves_what_it_scores(spark, tiny, tmp_path):
     assert all(abs(native_scores[k] - ours[k]) <= 1e-5 * max(1.0, abs(ours[k])) for k in ours)
 
 
-def test_upsert_matches_full_rebuild_and_is_idempotent(spark, odd):
-    from playrank.plans import upsert
-
-    owned = Tables(spark, odd).owned_games
-    cutoff = upsert.midpoint_fetch_time(owned)
-    before = owned.where(F.col("fetched_at") < F.lit(cutoff))
-    after = owned.where(F.col("fetched_at") >= F.lit(cutoff))
-    stored, stored_q = prepare.load_interactions(before)
-    merged, merged_q = upsert.merge_interactions(stored, after, stored_q)
-    again, again_q = upsert.merge_interactions(merged, after.unionByName(after), merged_q)
-    full, full_q = prepare.load_interactions(owned)
-    assert sorted(merged.collect()) == sorted(full.collect()) == sorted(again.collect())
-    key = lambda df: sorted((r.player_id, r.app_id) for r in df.collect())
-    assert key(merged_q) == key(full_q) == key(again_q)
-
-
 def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
     from playrank import jobs
     from playrank.operators import trending
@@ -258,13 +247,23 @@ def test_interaction_store_merges_like_a_rebuild(spark, odd, tmp_path):
 
     owned = Tables(spark, odd).owned_games
     cutoff = upsert.midpoint_fetch_time(owned)
+    before, after = owned.where(F.col("fetched_at") < F.lit(cutoff)), owned.where(F.col("fetched_at") >= F.lit(cutoff))
+    key = lambda df: sorted((r.player_id, r.app_id) for r in df.collect())
+    store = upsert.InteractionStore(spark, str(tmp_path / "store"))
+    for new, so_far in ((before, before), (after, owned), (after.unionByName(after), owned), (before, owned), (owned.limit(0), owned)):
+        store.merge(new)
+        full, full_q = prepare.load_interactions(so_far)
+        assert sorted(store.table().collect()) == sorted(full.collect())
+        assert key(store.quarantine()) == key(full_q)
+
+
+def test_a_merge_leaves_other_buckets_alone(spark, tiny, tmp_path):
+    from playrank.plans import upsert
+
+    owned = Tables(spark, tiny).owned_games
     store = upsert.InteractionStore(spark, str(tmp_path / "store"))
-    store.merge(owned.where(F.col("fetched_at") < F.lit(cutoff)), "a")
-    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "b")
-    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "b")
-    store.compact("c")
-    store.merge(owned.where(F.col("fetched_at") >= F.lit(cutoff)), "d")
-    full, full_q = prepare.load_interactions(owned)
-    assert sorted(store.table().collect()) == sorted(full.collect())
-    assert sorted(store.quarantine().select("player_id", "app_id").collect()) == sorted(
-        full_q.select("player_id", "app_id").collect())
+    store.merge(owned)
+    files = lambda: set(store.snapshots().inputFiles())
+    before, player = files(), owned.first().player_id
+    store.merge(owned.where(F.col("player_id") == player))
+    assert len({f.split("/")[-2] for f in before - files()}) == 1

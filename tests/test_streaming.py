@@ -79,7 +79,7 @@ def test_daily_minutes_and_audit(spark, run):
     rows = _sessions()
     out = _two_runs(
         spark, run,
-        lambda s: sessions.daily_app_minutes_stream(s, f"{run}/daily", f"{run}/audit", f"{run}/cp", compact_every=3),
+        lambda s: sessions.daily_app_minutes_stream(s, f"{run}/daily", f"{run}/audit", f"{run}/cp"),
         rows,
     )
     batch = spark.createDataFrame(rows, PLAY_SESSIONS).distinct()
@@ -90,11 +90,20 @@ def test_daily_minutes_and_audit(spark, run):
     assert late.isdisjoint({r.session_id for r in kept.collect()})
 
 
+def test_a_repeated_micro_batch_replaces_what_it_wrote(spark, run):
+    rows = _sessions()
+    batches = [spark.createDataFrame(part, PLAY_SESSIONS) for part in (rows[:30], rows[20:50], rows[40:])]
+    landed = sessions.LandedSessions(spark, f"{run}/landed")
+    first = [sorted(landed.land(b, i).collect()) for i, b in enumerate(batches[:2])]
+    assert sorted(landed.land(batches[1], 1).collect()) == first[1] and first[1]
+    landed.land(batches[2], 2)
+    assert sorted(landed.read().collect()) == sorted(spark.createDataFrame(rows, PLAY_SESSIONS).distinct().collect())
+
+
 def test_totals_upsert(spark, run):
     rows = _sessions()
-    # Compacting every other batch: the table must read the same across compactions.
     out = _two_runs(
-        spark, run, lambda s: sessions.playtime_totals_stream(s, f"{run}/totals", f"{run}/cp", compact_every=2), rows
+        spark, run, lambda s: sessions.playtime_totals_stream(s, f"{run}/totals", f"{run}/cp"), rows
     )
     batch = spark.createDataFrame(rows, PLAY_SESSIONS).distinct()
     assert sorted(out.collect()) == sorted(ops.playtime_totals(batch).collect())
@@ -124,20 +133,20 @@ def test_library_stream_upsert_equals_refresh(spark, run):
         spark.createDataFrame([b], LIBRARY_PAYLOADS).write.parquet(f"{landing}/file-{i:04d}")
         if i == 2:
             libraries.library_stream_upsert(
-                read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp", compact_every=2
+                read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp"
             )
     out = libraries.library_stream_upsert(
-        read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp", compact_every=2
+        read_stream(spark, f"{landing}/*", "library_payloads"), f"{run}/lib", f"{run}/cp"
     )
     expected = cat.library_refresh(spark.createDataFrame(bodies, LIBRARY_PAYLOADS))
     assert sorted(out.collect()) == sorted(expected.collect()) == sorted([(7, 3, 3), (9, 4, 6)])
 
 
-def test_late_session_audit_across_compactions(spark, run):
+def test_late_session_audit_equals_batch(spark, run):
     rows = _sessions()
     out = _two_runs(
         spark, run,
-        lambda s: sessions.late_session_audit_stream(s, f"{run}/audit", f"{run}/cp", compact_every=2),
+        lambda s: sessions.late_session_audit_stream(s, f"{run}/audit", f"{run}/cp"),
         rows,
     )
     batch = spark.createDataFrame(rows, PLAY_SESSIONS)
