@@ -74,15 +74,15 @@ def fit_languages(labelled: DataFrame, letters: int = REFERENCE_LETTERS, texts:
                   text: str = "text", label: str = "lang") -> DataFrame:
     """One automaton per value of ``label``, from about ``texts`` whole texts and at most ``letters`` bytes of their words.
 
-    Rows without a label or a text teach nothing. Texts are chosen by their hash, so the same
-    rows give the same automata however they are partitioned.
+    Rows without a label or a text teach nothing, and copies of a text no more than one of them. Texts are chosen by
+    their hash, so the same rows give the same automata however they are partitioned.
     """
     rows = labelled.select(F.col(label).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("turn")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("turn").alias("n"))
     # One short row per language goes to every task. A share of the hash range that holds about as many texts as wanted; twice as many, so that few texts aren't too few.
     share = F.least(F.lit(1.0), F.lit(2.0 * texts) / F.col("n"))
-    sample = rows.join(F.broadcast(counts), "lang").where(F.abs(F.col("turn") / F.lit(2.0**63)) <= share)
+    sample = rows.join(F.broadcast(counts), "lang").where(F.abs(F.col("turn") / F.lit(2.0**63)) <= share).dropDuplicates(["lang", "turn"])
 
     def fit(key, table):
         table = table.sort_by("turn").slice(0, texts)

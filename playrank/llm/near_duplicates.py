@@ -142,7 +142,7 @@ def _branch(rows: DataFrame, schema: StructType) -> DataFrame:
 def _compare(batch: pa.RecordBatch, percent: int, every: bool):
     """Likely links within each node of a batch that is sorted by node and n.
 
-    Either enough of the best ones to hold together what all of them would, or ``every`` one
+    Either enough of the best ones to hold its components together as all of them would, or ``every`` one
     between different components.
     """
     node, n, side, component = (batch.column(c).to_numpy() for c in ("node", "n", "side", "component"))
@@ -169,7 +169,12 @@ def _compare(batch: pa.RecordBatch, percent: int, every: bool):
     i, j, same = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
     if every:
         return i, j
-    label, chosen = np.arange(len(n)), []
+    # Documents of a node that are known to be of one component are one part from the start.
+    order = np.lexsort((component, number))
+    starts = np.concatenate([[True], (component[order][1:] != component[order][:-1]) | (number[order][1:] != number[order][:-1])])
+    label, chosen = np.empty(len(n), np.int64), []
+    label[order] = order[np.maximum.accumulate(np.where(starts, np.arange(len(n)), 0))]
+    i, j, same = i[label[i] != label[j]], j[label[i] != label[j]], same[label[i] != label[j]]
     while len(i):
         # Each part takes its best link to another part, until no link leads from one part to another.
         ends = np.concatenate([label[i], label[j]])
@@ -177,9 +182,11 @@ def _compare(batch: pa.RecordBatch, percent: int, every: bool):
         best = np.unique(order[np.concatenate([[True], ends[order][1:] != ends[order][:-1]])] % len(i))
         chosen.append(np.stack([i[best], j[best]]))
         p, q = label[i[best]], label[j[best]]
-        np.minimum.at(label, np.maximum(p, q), np.minimum(p, q))
-        while (label != label[label]).any():
-            label = label[label]
+        root = np.arange(len(n))
+        np.minimum.at(root, np.maximum(p, q), np.minimum(p, q))
+        while (root != root[root]).any():
+            root = root[root]
+        label = root[label]
         apart = label[i] != label[j]
         i, j, same = i[apart], j[apart], same[apart]
     return np.concatenate(chosen, axis=1) if chosen else (i, j)
@@ -312,7 +319,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     groups = rows.where("n > 0 and key is not null").groupBy("content").agg(F.min("key").alias("first"))
     path = work_folder(spark, "different_texts")
     different = rows.where("n > 0").join(groups, "content").where(F.col("key") == F.col("first"))
-    different.select("key", "n", "signature").dropDuplicates(["key", "n"]).write.parquet(path)
+    different.select("key", "n", "signature", "content").dropDuplicates(["key", "content"]).drop("content").write.parquet(path)
     docs = spark.read.parquet(path)
 
     # A pair stays together in one tree with the largest p for which p = 1 - (1 - share * p) ** 2.
@@ -338,28 +345,61 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         schema = StructType([field("key"), StructField("node", LongType()), StructField("parent_size", LongType())])
         level = _branch(level.select("key", "node", "size").join(docs, "key"), schema)
 
-    # A large node of documents that are alike is compared in blocks: each pair of blocks becomes a node of its own.
+    # A large node of documents that are alike is cut into blocks. Each is compared with the first of them, which links nearly all.
     blocks = F.ceil(F.col("size") / BLOCK)
-    small = small.withColumn("block", F.pmod(F.xxhash64("key"), blocks))
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
-        F.when(blocks == 1, F.col("node")).otherwise(F.xxhash64("node", F.least("block", other), F.greatest("block", other))).alias("node"),
-        F.when(F.col("block") == other, 0).when(F.col("block") < other, 1).otherwise(2).alias("side")))
-    nodes = small.select("key", F.explode(pairs).alias("at")).select("key", "at.*")
+    small = small.withColumn("block", F.pmod(F.xxhash64("key"), blocks)).withColumn("blocks", blocks)
+    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    at = lambda block, side: F.struct(F.when(F.col("blocks") == 1, F.col("node")).otherwise(F.xxhash64("node", block)).alias("node"), side.cast("int").alias("side"))
+    first_block = F.transform(others, lambda b: at(b, F.when(b == 0, 0).otherwise(2)))
+    nodes = small.select("key", F.explode(F.when(F.col("block") == 0, first_block).otherwise(F.array(at(F.col("block"), F.lit(1))))).alias("at")).select("key", "at.*")
 
-    link = StructType([field("a"), field("b")])
+    link = StructType([field("a"), field("b"), StructField("node", LongType())])
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    path = work_folder(spark, "candidates")
-    leaves = nodes.join(docs, "key").withColumn("component", F.xxhash64("key"))
-    _candidates(leaves, link.add("node", LongType()), percent).write.parquet(path)
-    candidates = spark.read.parquet(path)
-    checked, compared = _verify(candidates.select("a", "b").distinct(), texts, shingle_words, percent)
-    links = checked.where("linked").select("a", "b")
+
+    def search(nodes: DataFrame, component: DataFrame | None, name: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Candidates between different components of each node, the same once checked, and their texts."""
+        path = work_folder(spark, name)
+        leaves = nodes.join(docs, "key")
+        leaves = leaves if component is None else leaves.join(component, "key", "left")
+        own = F.col("key") if component is None else F.coalesce("component", "key")
+        _candidates(leaves.withColumn("component", F.xxhash64(own)), link, percent).write.parquet(path)
+        candidates = spark.read.parquet(path)
+        return candidates, *_verify(candidates.select("a", "b").distinct(), texts, shingle_words, percent)
+
+    # Rows with the same key and different texts count as linked.
+    several = rows.where("n > 0 and key is not null").groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high")
+    same_key = rows.join(several.select("key"), "key").join(groups, "content").select(F.col("key").alias("a"), F.col("first").alias("b")).where("a != b")
+
+    candidates, checked, compared = search(nodes, None, "candidates")
+    links = checked.where("linked").select("a", "b").unionByName(same_key)
     reached = smallest_reachable(links)
+
+    # In a large node, whoever is outside its largest component is compared with all others.
+    large = small.where("blocks > 1").join(reached.withColumnRenamed("vertex", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    path = work_folder(spark, "large_nodes")
+    large.write.parquet(path)
+    large = spark.read.parquet(path)
+    largest = large.groupBy("node", "component").agg(F.count("*").alias("members")).groupBy("node").agg(
+        F.max_by("component", F.struct("members", "component")).alias("largest"), F.sum("members").alias("all"), F.max("members").alias("most"))
+    largest = largest.where(F.col("all") > F.col("most")).withColumn("parts", F.ceil((F.col("all") - F.col("most")) / BLOCK)).drop("all", "most")
+    large = large.join(largest, "node").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")))
+    cell = lambda part, block, side: F.struct(F.xxhash64("node", part, block, F.lit("rest")).alias("node"), F.lit(side).alias("side"))
+    everyone = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: cell(p, F.col("block"), 1))
+    outside = F.when(F.col("component") != F.col("largest"), F.transform(others, lambda b: cell(F.col("part"), b, 2))).otherwise(F.array())
+    rest = large.select("key", F.explode(F.concat(everyone, outside)).alias("at")).select("key", "at.*")
+    if not rest.isEmpty():
+        more_candidates, more_checked, more_compared = search(rest, reached.withColumnRenamed("vertex", "key"), "more_candidates")
+        links = links.unionByName(more_checked.where("linked").select("a", "b"))
+        reached = smallest_reachable(links)
+        candidates, checked = candidates.unionByName(more_candidates), checked.unionByName(more_checked)
+        nodes = nodes.unionByName(rest)
+        compared = compared.unionByName(more_compared.join(compared.select("key"), "key", "left_anti"))
+
     # Where a link that held a node together proves wrong, others of the node may still do so, unless links elsewhere already do.
     apart = checked.where("not linked")
     for end in ("a", "b"):
         apart = apart.join(reached.select(F.col("vertex").alias(end), F.col("component").alias(f"component_{end}")), end, "left")
-    apart = apart.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b")
+    apart = apart.where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b")).select("a", "b").distinct()
     path = work_folder(spark, "doubtful_nodes")
     candidates.join(apart, ["a", "b"]).select("node").distinct().write.parquet(path)
     wrong = spark.read.parquet(path)

@@ -73,6 +73,51 @@ def test_near_duplicates_equal_all_pairs(docs, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_a_language_made_of_copies_is_learned(spark):
+    rng = random.Random(9)
+    for _ in range(3):
+        copied = prose(rng, "bb", 50)
+        rows = [(copied, "bb")] * 3_000 + [(prose(rng, "aa", 50), "aa") for _ in range(500)]
+        models = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+        asked = spark.createDataFrame([(prose(rng, "bb", 50),), (prose(rng, "aa", 50),)], "text string")
+        assert [r.lang_pred for r in identify_language(asked, models).collect()] == ["bb", "aa"]
+
+
+def _linked_groups(rows, size=2):
+    """The smallest id that each row's links lead to, by comparing all pairs; rows that share an id count as linked."""
+    sets = [(k, frozenset(tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))) if (w := words(t)) else frozenset()) for k, t in rows]
+    distinct = list(dict.fromkeys(sets))
+    group = {k: k for k, _ in sets}
+    find = lambda k: k if group[k] == k else find(group[k])
+    for x, (a, s) in enumerate(distinct):
+        for b, t in distinct[:x]:
+            if s and t and 100 * len(s & t) >= 80 * len(s | t) and find(a) != find(b):
+                low, high = sorted((find(a), find(b)))
+                group[high] = low
+    return collections.Counter((k, len(s), find(k) if s else k) for k, s in sets)
+
+
+def test_large_groups_and_repeated_ids_equal_all_pairs(spark, monkeypatch):
+    from playrank.llm import near_duplicates as module
+    monkeypatch.setattr(module, "SMALL_NODE", 8)
+    monkeypatch.setattr(module, "BLOCK", 16)
+    rng = random.Random(8)
+    base, rows = prose(rng, "aa", 60).split(), []
+    for i in range(150):  # copies that drift apart, so that some are linked only through others
+        copy = list(base)
+        for _ in range(rng.choice([0, 1, 2, 3, 3, 4, 12])):
+            copy[rng.randrange(60)] = prose(rng, "bb", 1)
+        rows.append((i, " ".join(copy)))
+    rows += [(500 + i, " ".join(base[:30]) + f" {i} " + prose(rng, "bb", 30)) for i in range(40)]  # alike, but not enough
+    near = prose(rng, "aa", 40)
+    rows += [(900, near), (901, near + " ka"), (900, prose(rng, "bb", 40)), (900, rows[0][1] + " lo"), (905, near), (905, near)]
+    # The same number of shingles under one id: both texts have copies of their own.
+    one, two = prose(rng, "bb", 30), prose(rng, "bb", 30)
+    rows += [(950, one), (950, two), (951, one + " x"), (952, two + " x")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), shingle_words=2).collect()
+    assert collections.Counter(map(tuple, found)) == _linked_groups(rows)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (7, 7)], "a long, b long")
     assert {r.vertex: r.component for r in smallest_reachable(links).collect()} == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
