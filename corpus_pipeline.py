@@ -12,19 +12,32 @@ from playrank.llm.language import UNKNOWN, fit_languages, identify_language
 from playrank.llm.line_dedup import remove_repeated_passages
 from playrank.llm.mixing import mix_sources
 from playrank.llm.near_duplicates import near_duplicates
-from playrank.session import work_folder
+from playrank.session import temporary_work, work_folder
+
+#: Stands for a row in the stages that remove rows: ids can be null or repeated.
+ROW = "_row"
+
+
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text. Rows that share it are copies of one row."""
+    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+
+
+def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+    return _with_row(docs).join(removed, ROW, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter.
+    """Drop documents in no language, null texts and texts without a letter, and name the language of those without a label.
 
-    Models are learned from the documents' own labels; without any label, nothing is dropped.
+    Models are learned from the documents' own labels; without any label, only the letters count.
     """
     if docs.where("lang is not null and text is not null").isEmpty():
-        return docs
-    models = fit_languages(docs)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     labelled = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
-    return identify_language(labelled, models).where(F.col("lang_pred") != UNKNOWN).select("doc.*")
+    found = identify_language(labelled, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    named = lambda c: F.coalesce(F.col("doc").getField(c), "lang_pred") if c == "lang" else F.col("doc").getField(c)
+    return found.select(*[named(c).alias(c) for c in docs.columns])
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -40,18 +53,29 @@ def remove_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies, and one of equal rows."""
     path = work_folder(spark, "near_copies")
-    found = near_duplicates(docs)
-    found.where(F.col("doc_id") != F.col("component")).select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    with temporary_work(spark):
+        found = near_duplicates(_with_row(docs).select(ROW, "text"), key=ROW)
+        ids = work_folder(spark, "row_ids")
+        _with_row(docs).groupBy(ROW).agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("copies")).write.parquet(ids)
+        ids = spark.read.parquet(ids)
+        repeated = not ids.where("copies > 1").isEmpty()
+        members = found.select(ROW, "component").join(ids, ROW)
+        # A null id comes after all others.
+        first = members.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).getField(ROW).alias("first"))
+        members.join(first, "component").where(F.col(ROW) != F.col("first")).select(ROW).distinct().write.parquet(path)
+    kept = _without(docs, spark.read.parquet(path))
+    return kept.dropDuplicates(["doc_id", "text"]) if repeated else kept
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents of which benchmark items cover a twentieth or more."""
     path = work_folder(spark, "contaminated")
-    contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet")).where("contaminated").select("doc_id").write.parquet(path)
-    return docs.join(spark.read.parquet(path), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    with temporary_work(spark):
+        found = contamination(_with_row(docs).select(ROW, "text"), spark.read.parquet(f"{tables}/benchmark.parquet"), key=ROW)
+        found.where("contaminated").select(ROW).distinct().write.parquet(path)
+    return _without(docs, spark.read.parquet(path))
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

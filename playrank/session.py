@@ -6,10 +6,14 @@ folder named by ``spark.checkpoint.dir``, which on a cluster is shared
 storage; it must be set by whoever creates the session.
 """
 
+import contextlib
+import contextvars
 import uuid
 
 from pyspark.sql import SparkSession
 
+_folders: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("temporary_work_folders", default=None)
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings this library is tuned for."""
@@ -48,4 +52,23 @@ def checkpoint_folder(spark: SparkSession, required: bool = True) -> str | None:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the shared checkpoint folder."""
     root = checkpoint_folder(spark).rstrip("/")
-    return f"{root}/playrank/{name}/{uuid.uuid4().hex}"
+    path = f"{root}/playrank/{name}/{uuid.uuid4().hex}"
+    if _folders.get() is not None:
+        _folders.get().append(path)
+    return path
+
+
+@contextlib.contextmanager
+def temporary_work(spark: SparkSession):
+    """Delete the work folders that are made inside the block when it is left.
+
+    For steps that write what they keep to a folder made before the block.
+    """
+    made: list[str] = []
+    token = _folders.set(made)
+    try:
+        yield
+    finally:
+        _folders.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
