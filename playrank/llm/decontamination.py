@@ -25,6 +25,8 @@ MISSES = 1
 ITEM_BLOCK_BYTES = 32_000_000
 #: Word comparisons done at once in a task.
 COMPARE_AT_ONCE = 4_000_000
+#: Documents are searched in pieces of about this many words.
+WORDS_AT_ONCE = 1_000_000
 
 INDEX_SCHEMA = "row long, n_words int, terms array<long>, counts array<int>, positions array<int>"
 MATCH_SCHEMA = "row long, item_id string, exact boolean, item_word int, first_word int, n_words int"
@@ -96,6 +98,17 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
 
 
+def _pieces(batch: pa.RecordBatch, limit: int = WORDS_AT_ONCE):
+    """Cut an index batch so that each piece holds about ``limit`` words; a longer document is a piece of its own."""
+    ends = np.cumsum(batch.column("n_words").to_numpy(), dtype=np.int64)
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        to = max(int(np.searchsorted(ends, before + limit, side="right")), at + 1)
+        yield batch.slice(at, to - at)
+        at = to
+
+
 def _search(batch: pa.RecordBatch, phrases: Phrases):
     """Matches of ``phrases`` in the documents of one index batch."""
     n_words = batch.column("n_words").to_numpy()
@@ -187,8 +200,8 @@ def find_phrases(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
 
         def search(batches, shared=shared):
             phrases = Phrases(*shared.value, window, misses)
-            for batch in batches:
-                if len(batch) and len(phrases.terms) and (out := _search(batch, phrases)) is not None:
+            for piece in (p for batch in batches for p in _pieces(batch)):
+                if len(phrases.terms) and (out := _search(piece, phrases)) is not None:
                     yield out
 
         out = index.select("row", "n_words", "terms", "counts", "positions").mapInArrow(search, MATCH_SCHEMA)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playrank.llm.components import smallest_reachable
-from playrank.llm.decontamination import contamination, find_phrases, positional_index
+from playrank.llm.decontamination import Phrases, _pieces, _search, contamination, find_phrases, positional_index
 from playrank.llm.language import fit_languages, identify_language, suffix_automaton
 from playrank.llm.language_model import score_texts
 from playrank.llm.license_notices import find_notices
@@ -286,3 +286,18 @@ def test_preferences(spark):
     assert [one.chosen[s.begin:s.end] for s in one.chosen_learned] == ["good<|end|>\n"]
     assert [one.rejected[s.begin:s.end] for s in one.rejected_learned] == ["bad<|end|>\n"]
     assert [found[i].usable for i in (2, 3, 4)] == [False] * 3 and found[4].chosen == "" and found[3].prompt == ""
+
+
+def test_an_index_searched_in_pieces_gives_the_same_matches(spark):
+    rng = random.Random(21)
+    phrase = prose(rng, "aa", 20)
+    docs = [(i, f"{prose(rng, 'bb', rng.choice([0, 5, 40, 400]))} {phrase if i % 3 else ''}") for i in range(60)]
+    index = positional_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    batch = index.select("row", "n_words", "terms", "counts", "positions").toArrow().combine_chunks().to_batches()[0]
+    phrases = Phrases(["1"], [phrase], 13, 1)
+    whole = _search(batch, phrases).to_pylist()
+    for limit in (1, 100, 1_000):
+        pieces = list(_pieces(batch, limit))
+        assert sum(map(len, pieces)) == len(batch) and all(len(p) == 1 or sum(p.column("n_words").to_pylist()) <= limit for p in pieces)
+        found = [m for p in pieces if (out := _search(p, phrases)) is not None for m in out.to_pylist()]
+        assert len(found) == 40 and sorted(found, key=str) == sorted(whole, key=str)
