@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playrank.operators import catalog as cat
-from playrank.operators import factors, prepare, scaling, serving, sketches, splits, trending
+from playrank.operators import factors, history, prepare, scaling, serving, sketches, splits, trending
 from playrank.operators.metrics import rmse_report
-from playrank.plans import extract, feed, feed_table, outcomes, promotion, ranking, training, upsert, worklist
+from playrank.plans import audience, backtest, extract, feed, feed_table, outcomes, promotion, ranking, reasons, training, upsert, worklist
 from playrank.session import work_folder
 from playrank.sources import payloads
 from playrank.sources.stored import read_stored, replace_partitions, rewritten
@@ -435,6 +435,29 @@ def refetch_worklist(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     return worklist.refetch_worklist(_feed_inputs(spark, tables_dir), as_of, max_age_days)
 
 
+def library_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each player owned each game, from all stored owned-games responses."""
+    return history.library_history(Tables(spark, tables_dir).library_payloads)
+
+
+def pick_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every personal pick of the feed, the liked game that is most similar to it."""
+    return reasons.pick_reasons(_feed_inputs(spark, tables_dir), _interactions(spark, tables_dir))
+
+
+def new_game_audience(spark: SparkSession, tables_dir: str, top_n: int = serving.TOP_N) -> DataFrame:
+    """The players who would like each game most that the stored model lacks, without training."""
+    t = Tables(spark, tables_dir)
+    ratings = scaling.zscore_train(_interactions(spark, tables_dir))
+    cards = cat.item_cards(_catalog(spark, tables_dir))
+    return audience.new_game_audience(ratings, t.player_factors, t.app_factors, cards, _owned(spark, tables_dir), top_n)
+
+
+def time_backtest(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Games that players started after past dates, found in the lists of models trained at those dates."""
+    return backtest.time_backtest(Tables(spark, tables_dir).play_sessions, as_of)
+
+
 def rank_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The results table of the rank search: rows trained on, rows scored and RMSE per rank and shard."""
     _, scaled = training.scaled_folds(_interactions(spark, tables_dir))

@@ -175,3 +175,43 @@ def solve_sorted_batches(batches, yty: np.ndarray, alpha: float, reg_param: floa
             yield solve_players(part, yty, alpha, reg_param)
     if carry is not None and len(carry):
         yield solve_players(carry, yty, alpha, reg_param)
+
+
+def sum_equations(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
+    """One part of a game's normal equations: its ratings' share of the matrix and the right side, and how many are above 0."""
+    z = pdf["rating"].to_numpy(dtype=np.float64)
+    x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+    c = alpha * np.abs(z)
+    return pd.DataFrame({"app_id": pdf["app_id"].iloc[:1].to_numpy(), "matrix": [((x * c[:, None]).T @ x).ravel()],
+                         "target": [((1 + c) * (z > 0)) @ x], "liked": [int((z > 0).sum())]})
+
+
+def solve_equations(pdf: pd.DataFrame, gram: np.ndarray, reg_param: float) -> pd.DataFrame:
+    """The game's vector from all parts of its equations."""
+    matrix = gram + np.sum(np.stack(pdf["matrix"].to_numpy()), axis=0).reshape(gram.shape)
+    matrix += reg_param * pdf["liked"].sum() * np.eye(len(gram))
+    y = np.linalg.solve(matrix, np.sum(np.stack(pdf["target"].to_numpy()), axis=0))
+    return pd.DataFrame({"app_id": pdf["app_id"].iloc[:1].to_numpy(), "features": [y]})
+
+
+def best_rows(batches, app_ids: np.ndarray, app_mat: np.ndarray, n: int, block: int = 1024):
+    """For each game, the ``n`` players of this task with the greatest products, without those who own it."""
+    if not len(app_ids):
+        return
+    ids, best = np.zeros((len(app_ids), 0), np.int64), np.zeros((len(app_ids), 0))
+    for pdf in batches:
+        for start in range(0, len(pdf), block):
+            part = pdf.iloc[start:start + block]
+            scores = np.round(app_mat @ np.stack(part["features"].to_numpy()).astype(np.float64).T, 9)
+            sizes = part["exclude"].map(len).to_numpy()
+            if sizes.any():
+                games = np.searchsorted(app_ids, np.concatenate(part["exclude"].to_numpy()))
+                scores[games.astype(np.int64), np.repeat(np.arange(len(part)), sizes)] = -np.inf
+            best = np.hstack([best, scores])
+            ids = np.hstack([ids, np.broadcast_to(part["player_id"].to_numpy(), scores.shape)])
+            order = np.lexsort((ids, -best), axis=1)[:, :n]
+            ids, best = np.take_along_axis(ids, order, axis=1), np.take_along_axis(best, order, axis=1)
+    for g in range(0, len(app_ids), 1000):
+        part = slice(g, g + 1000)
+        out = pd.DataFrame({"app_id": np.repeat(app_ids[part], best.shape[1]).astype(np.int32), "player_id": ids[part].ravel(), "score": best[part].ravel()})
+        yield out[out["score"] > -np.inf]

@@ -58,6 +58,8 @@ def oracle_queries() -> dict[str, str]:
         "ranking_report": pages_sql.RANKING_REPORT,
         "similar_games": pages_sql.SIMILAR_GAMES,
         "refetch_worklist": pages_sql.REFETCH_WORKLIST,
+        "library_history": pages_sql.LIBRARY_HISTORY,
+        "pick_reasons": pages_sql.PICK_REASONS,
         "extract_engaged_playtime": plans_sql.ENGAGED_EXTRACT,
         "jdbc_extract": plans_sql.ENGAGED_EXTRACT,
         "tsv_roundtrip": ops_sql.LOAD_INTERACTIONS,

@@ -2,7 +2,7 @@
 
 import re
 
-from playrank.operators.sql_reference import OFFSET, REQUEST_IDS, SCALED_HOLDOUT_CTE
+from playrank.operators.sql_reference import OFFSET, REQUEST_IDS, SCALED_HOLDOUT_CTE, ZSCORE_TRAIN
 from playrank.operators.sql_reference_serving import SHORTLIST_CTE, TOP_N_CTE, TRENDING_ONLY_CTE
 from playrank.plans.sql_reference import FEED_CTE
 from playrank.sources.sql_reference import CATALOG_CTE, LIBRARY_GAMES_CTE
@@ -142,3 +142,34 @@ SELECT player_id, section, position,
 FROM old o FULL JOIN new n USING (player_id, section, position)
 WHERE (o.app_id, o.score, o.name, o.image_url, o.link) IS DISTINCT FROM (n.app_id, n.score, n.name, n.image_url, n.link)
 """
+
+LIBRARY_HISTORY = f"""
+WITH {LIBRARY_GAMES_CTE},
+counted AS (
+  SELECT *, row_number() OVER w AS number, lead(fetched_at) OVER w AS next_at FROM (
+    SELECT player_id, fetched_at, max(fetch_id) AS fetch_id FROM lib WHERE usable GROUP BY ALL)
+  WINDOW w AS (PARTITION BY player_id ORDER BY fetched_at)
+),
+held AS (SELECT DISTINCT c.player_id, g.app_id, c.fetched_at, c.next_at, c.number FROM counted c JOIN lib_games g USING (fetch_id)),
+runs AS (SELECT *, number - row_number() OVER (PARTITION BY player_id, app_id ORDER BY number) AS run FROM held)
+SELECT player_id, app_id, min(fetched_at) AS owned_from, arg_max({{'t': next_at}}, number).t AS owned_to FROM runs GROUP BY player_id, app_id, run
+"""
+
+PICK_REASONS = f"""
+WITH {FEED_CTE},
+picks AS (SELECT player_id, position, app_id FROM feed WHERE section = 'personal'),
+games AS (
+  SELECT app_id, CAST(features AS DOUBLE[]) AS v FROM app_factors WHERE NOT list_bool_and(list_transform(features, lambda x: x = 0))
+),
+pairs AS (
+  SELECT p.player_id, p.position, z.app_id AS reason_app_id, round(list_cosine_similarity(a.v, b.v), 6) AS similarity
+  FROM picks p JOIN ({ZSCORE_TRAIN}) z ON z.player_idx + {OFFSET} = p.player_id AND z.rating > 0
+  JOIN games a ON a.app_id = p.app_id JOIN games b ON b.app_id = z.app_id
+),
+best AS (
+  SELECT * FROM pairs WHERE similarity > 0
+  QUALIFY row_number() OVER (PARTITION BY player_id, position ORDER BY similarity DESC, reason_app_id) = 1
+)
+SELECT p.player_id, p.position, p.app_id, b.reason_app_id, b.similarity, c.name AS reason_name
+FROM picks p LEFT JOIN best b USING (player_id, position) LEFT JOIN catalog c ON c.app_id = b.reason_app_id
+"""
