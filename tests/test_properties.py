@@ -242,6 +242,13 @@ def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
     assert "WindowGroupLimit" in shortlist_plan
 
 
+@pytest.mark.parametrize("job", ["catalog_enrich"])
+def test_shortlists_are_not_sent_through_the_driver(spark, tiny, job):
+    from playrank import jobs
+
+    assert "BuildLeft" not in _plan(getattr(jobs, job)(spark, tiny))
+
+
 def test_interaction_store_merges_like_a_rebuild(spark, odd, tmp_path):
     from playrank.plans import upsert
 
