@@ -242,7 +242,7 @@ def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
     assert "WindowGroupLimit" in shortlist_plan
 
 
-@pytest.mark.parametrize("job", ["catalog_enrich"])
+@pytest.mark.parametrize("job", ["catalog_enrich", "display_cut"])
 def test_shortlists_are_not_sent_through_the_driver(spark, tiny, job):
     from playrank import jobs
 
