@@ -160,3 +160,19 @@ def test_tiles_and_exclusions_do_not_change_the_best(spark):
                 left = [i for i in range(200) if exclude is None or i not in gone[r]]
                 want = sorted(left, key=lambda i: (-np.float32(row @ b[i]), i))[:12]
                 assert columns[r][scores[r] > -np.inf].tolist() == want
+
+
+def test_few_products_are_finished_and_compared():
+    rng = np.random.default_rng(8)
+    a, b = rng.normal(size=(20, 12)), rng.normal(size=(20_000, 12))
+    finished = []
+
+    def finish(scores):
+        finished.append(scores.size)
+        return scores.astype(np.float32)
+
+    columns, scores = best_products(a, b, 10, finish=finish)
+    exact = (a @ b.T).astype(np.float32)
+    assert columns.tolist() == np.argsort(-exact, axis=1, kind="stable")[:, :10].tolist()
+    assert scores == pytest.approx(np.take_along_axis(exact, columns, axis=1))
+    assert sum(finished) < exact.size / 100
