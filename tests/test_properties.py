@@ -242,6 +242,12 @@ def test_plans_have_no_pairwise_joins_and_push_filters(spark, tiny):
     assert "WindowGroupLimit" in shortlist_plan
 
 
+def test_libraries_and_lists_are_not_sent_through_the_driver(spark, tiny):
+    from playrank import jobs
+
+    assert "BroadcastExchange" not in _plan(jobs.exclude_owned(spark, tiny))
+
+
 @pytest.mark.parametrize("job", ["catalog_enrich", "display_cut"])
 def test_shortlists_are_not_sent_through_the_driver(spark, tiny, job):
     from playrank import jobs
