@@ -34,10 +34,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """
     if docs.where("lang is not null and text is not null").isEmpty():
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    labelled = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text")
+    labelled = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text")
     found = identify_language(labelled, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
-    named = lambda c: F.coalesce(F.col("doc").getField(c), "lang_pred") if c == "lang" else F.col("doc").getField(c)
-    return found.select(*[named(c).alias(c) for c in docs.columns])
+    kept = {c: F.col("text") if c == "text" else F.col("doc").getField(c) for c in docs.columns}
+    return found.select(*[(F.coalesce(kept[c], "lang_pred") if c == "lang" else kept[c]).alias(c) for c in docs.columns])
 
 
 def remove_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

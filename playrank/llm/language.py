@@ -161,12 +161,15 @@ def identify_language(documents: DataFrame, models: DataFrame, text: str = "text
                 best, score, lettered = np.zeros(len(texts), int), np.zeros(len(texts)), np.zeros(len(texts), bool)
             chosen = np.where(lettered, best, len(names))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([*names, UNKNOWN]).take(pa.array(chosen)), pa.array(np.where(lettered, score, 0.0))],
-                names=["row", "lang_pred", "score"])
-
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), F.col(text).alias("text"))
-    schema = StructType([rows.schema["row"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
-    return rows.mapInArrow(identify, schema).select("row.*", "lang_pred", "score")
+                [*batch.columns, pa.array([*names, UNKNOWN]).take(pa.array(chosen)), pa.array(np.where(lettered, score, 0.0))],
+                names=["row", "text", "lang_pred", "score"])
+
+    # Every text goes to the tasks' Python once, beside the other columns.
+    others = [c for c in rest if c != text] or rest
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), F.col(text).alias("text"))
+    schema = StructType([*rows.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    back = [F.col("text").alias(c) if c == text else F.col("row").getField(c).alias(c) for c in rest]
+    return rows.mapInArrow(identify, schema).select(*back, "lang_pred", "score")
 
 
 def quarter(key: Column) -> Column:

@@ -33,3 +33,9 @@ def test_rows_are_removed_one_by_one(spark, tmp_path):
     assert kept == sorted([(1, one, "aa"), (3, two, "aa"), (4, german, "bb"), rows[7], rows[11]], key=str)
     unlabelled = spark.createDataFrame([(*r[:2], None, "s", 0) for r in rows], docs.schema)
     assert {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 2, 3, 4, 5, None}
+
+
+def test_language_stage_hands_every_text_on_once(spark):
+    docs = spark.createDataFrame(documents(), SCHEMA)
+    plan = corpus_pipeline.keep_known_languages(spark, docs, "")._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "text, text#" not in plan
