@@ -30,3 +30,10 @@ def test_rank_search(spark, tmp_path):
     rows = training.rank_results(scaled, str(tmp_path / "results"), ranks=[2], s=SMALL, evaluator=Evaluator()).collect()
     assert sorted((r.rank, r.fold) for r in rows) == [(2, 0), (2, 1), (2, 2)]
     assert all(r.n_scored > 0 and r.rmse == r.n_scored for r in rows)
+
+
+def test_kfold_cross_validation(spark, monkeypatch):
+    monkeypatch.setattr(training, "fit_als", _waits_for_others(training.fit_als))
+    rows = training.kfold_cross_validation(_interactions(spark), s=SMALL).collect()
+    # All 446 rows of the training side are validated, but for the 7 of a player who has no row in the other folds.
+    assert [(r.fold, r.n_train, r.n_scored) for r in rows] == [(0, 300, 146), (1, 294, 145), (2, 298, 148)]
