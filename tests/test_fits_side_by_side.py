@@ -1,8 +1,9 @@
 """Jobs that fit several models fit them at the same time: each fit here waits until all three have begun."""
 
+import datetime as dt
 import threading
 
-from playrank.plans import training
+from playrank.plans import backtest, training
 
 SMALL = training.AlsSettings(rank=2, max_iter=1)
 
@@ -37,3 +38,16 @@ def test_kfold_cross_validation(spark, monkeypatch):
     rows = training.kfold_cross_validation(_interactions(spark), s=SMALL).collect()
     # All 446 rows of the training side are validated, but for the 7 of a player who has no row in the other folds.
     assert [(r.fold, r.n_train, r.n_scored) for r in rows] == [(0, 300, 146), (1, 294, 145), (2, 298, 148)]
+
+
+def test_time_backtest(spark, monkeypatch):
+    monkeypatch.setattr(backtest, "fit_model", _waits_for_others(backtest.fit_model))
+    # Every player begins another game each week.
+    sessions = spark.range(20 * 12).selectExpr(
+        "id as session_id", "76561197960265728 + id % 20 as player_id", "cast((id % 20 + id div 20) % 15 as int) as app_id",
+        "timestamp '2026-01-01 00:00:00' + make_dt_interval(cast(7 * (id div 20) as int)) as started_at", "cast(10 + (id * 31) % 97 as int) as minutes"
+    ).selectExpr("*", "started_at as received_at")
+    rows = backtest.time_backtest(sessions, s=SMALL).collect()
+    latest = dt.datetime(2026, 1, 1) + dt.timedelta(days=77)
+    assert [r.cutoff for r in rows] == [latest - dt.timedelta(days=14 * i) for i in (1, 2, 3)]
+    assert all(r.players > 0 for r in rows)
