@@ -38,6 +38,8 @@ ALIKE = 0.5
 #: Standard deviations by which a signature may understate the similarity of a pair that is looked at.
 SLACK = 4.5
 PAIRS_AT_ONCE = 50_000
+#: Neighbouring documents are compared all with all, token by token, if at least this share of the pairs is wanted.
+TILE_FILLED = 0.1
 
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -139,6 +141,25 @@ def _branch(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.mapInArrow(on, schema)
 
 
+def _same_tokens(signature: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """How many tokens the documents ``i`` and ``j`` share. Pairs that fill a tile are looked up in it, which is far cheaper."""
+    same = np.empty(len(i), np.uint8)
+    if not len(i):
+        return same
+    row, width = int(i.min()), int(j.max()) - int(j.min()) + 1
+    height = int(i.max()) - row + 1
+    if len(i) >= TILE_FILLED * height * width:
+        columns, left = np.ascontiguousarray(signature[j.min():j.max() + 1].T), np.ascontiguousarray(signature[row:row + height].T)
+        tile = np.zeros((height, width), np.uint8)
+        for a, b in zip(left, columns):
+            tile += a[:, None] == b
+        return tile[i - row, j - j.min()]
+    for s in range(0, len(i), PAIRS_AT_ONCE):
+        p, q = i[s:s + PAIRS_AT_ONCE], j[s:s + PAIRS_AT_ONCE]
+        same[s:s + PAIRS_AT_ONCE] = np.add.reduce((signature[p] == signature[q]).view(np.uint8), axis=1, dtype=np.uint8)
+    return same
+
+
 def _compare(batch: pa.RecordBatch, percent: int, every: bool):
     """Likely links within each node of a batch that is sorted by node and n.
 
@@ -161,11 +182,9 @@ def _compare(batch: pa.RecordBatch, percent: int, every: bool):
         j = i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(many[a:b]) - many[a:b], many[a:b])
         across = ((side[i] == 0) | (side[i] != side[j])) & (component[i] != component[j])
         i, j = i[across], j[across]
-        for s in range(0, len(i), PAIRS_AT_ONCE):
-            p, q = i[s:s + PAIRS_AT_ONCE], j[s:s + PAIRS_AT_ONCE]
-            same = np.add.reduce((signature[p] == signature[q]).view(np.uint8), axis=1, dtype=np.uint8)
-            ok = same >= least
-            found.append(np.stack([p[ok], q[ok], same[ok].astype(np.int64)]))
+        same = _same_tokens(signature, i, j)
+        ok = same >= least
+        found.append(np.stack([i[ok], j[ok], same[ok].astype(np.int64)]))
     i, j, same = np.concatenate(found, axis=1) if found else np.zeros((3, 0), np.int64)
     if every:
         return i, j
@@ -178,8 +197,11 @@ def _compare(batch: pa.RecordBatch, percent: int, every: bool):
     while len(i):
         # Each part takes its best link to another part, until no link leads from one part to another.
         ends = np.concatenate([label[i], label[j]])
-        order = np.lexsort((-np.concatenate([same, same]), ends))
-        best = np.unique(order[np.concatenate([[True], ends[order][1:] != ends[order][:-1]])] % len(i))
+        # The link with most common tokens; of equal ones, the first.
+        value = np.concatenate([same, same]) * len(ends) + np.arange(len(ends))[::-1]
+        most = np.full(len(n), -1)
+        np.maximum.at(most, ends, value)
+        best = np.unique((len(ends) - 1 - most[most >= 0] % len(ends)) % len(i))
         chosen.append(np.stack([i[best], j[best]]))
         p, q = label[i[best]], label[j[best]]
         root = np.arange(len(n))
@@ -223,7 +245,7 @@ def _candidates(leaves: DataFrame, schema: StructType, percent: int) -> DataFram
 
 
 def _resolve(parts: DataFrame, schema: StructType, size: int, percent: int) -> DataFrame:
-    """Links between different components within each node, by full shingle sets; one for each document and component."""
+    """Links between different components within each node, by full shingle sets; enough of them to join all that are linked."""
     def resolve(batches):
         for batch in _by_node(batches):
             i, j = _compare(batch, percent, every=True)
@@ -248,17 +270,23 @@ def _resolve(parts: DataFrame, schema: StructType, size: int, percent: int) -> D
             order = np.argsort(x, kind="stable")
             x, y = x[order], y[order]
             starts = np.flatnonzero(np.concatenate([[True], x[1:] != x[:-1]]))
-            found = []
+            found, part = [], np.arange(len(many))  # components with the same part are joined by links found so far
             for a, b in zip(starts, np.append(starts[1:], len(x))):
                 own, others = x[a], y[a:b]
+                own_part = part[which[used[own]]]
+                others = others[part[which[used[others]]] != own_part]
+                if not len(others):
+                    continue
                 held[number[first[own]:first[own] + counts[own]]] = True
                 before = np.cumsum(counts[others]) - counts[others]
                 at = np.arange(counts[others].sum()) + np.repeat(first[others] - before, counts[others])
                 shared = np.add.reduceat(held[number[at]].astype(np.int64), before)
                 held[number[first[own]:first[own] + counts[own]]] = False
                 linked = others[shared * 100 >= (counts[own] + counts[others] - shared) * percent]
-                one = np.unique(component[used[linked]], return_index=True)[1]
+                parts, one = np.unique(part[which[used[linked]]], return_index=True)
                 found += [(used[own], used[k]) for k in linked[one]]
+                if len(parts):
+                    part[np.isin(part, parts)] = own_part
             if found:
                 p, q = np.array(found).T
                 keys = batch.column("key")
