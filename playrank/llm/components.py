@@ -19,11 +19,17 @@ def _star(links: DataFrame, small: bool) -> DataFrame:
     """
     side = links.where("a > b") if small else links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = side.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
-    joined = side.join(least, "a")
-    moved = joined.select(F.col("b").alias("a"), F.col("least").alias("b"))
-    moved = moved.unionByName(least.select("a", F.col("least").alias("b"))) if small else moved.where(F.col("a") > F.col("b")).unionByName(
-        least.select("a", F.col("least").alias("b")))
-    return moved.where("a != b").distinct()
+    # The link to the smallest vertex moves the vertex itself, every other link the neighbour.
+    own = F.when(F.col("b") == F.col("least"), F.col("a"))
+    moved = own.otherwise(F.col("b")) if small else F.when(F.col("b") > F.col("a"), F.col("b")).otherwise(own)
+    return side.join(least, "a").select(moved.alias("a"), F.col("least").alias("b")).where("a != b")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every vertex has either one link to a smaller vertex or only links to larger ones."""
+    ends = links.select(F.col("a").alias("vertex"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("b").alias("vertex"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("vertex").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 1 or up = 1 and down = 1").count() == 0
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -33,12 +39,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     with the logarithm of a component's length. A vertex without links gets no row.
     """
     links = _stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == before:
-            break
-        before = state
-        links = _stored(_star(_star(links, small=False), small=True), "links")
+    while not _are_stars(links):
+        links = _stored(_star(_star(links, small=False), small=True).distinct(), "links")
     return links.select(F.col("a").alias("vertex"), F.col("b").alias("component")).unionByName(
         links.select(F.col("b").alias("vertex"), F.col("b").alias("component")).distinct())

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -214,6 +214,25 @@ def _compare(batch: pa.RecordBatch, percent: int, every: bool):
     return np.concatenate(chosen, axis=1) if chosen else (i, j)
 
 
+def _merge_overlapping(nodes: DataFrame) -> DataFrame:
+    """``key, node, size`` of large nodes, those with mostly the same documents made one.
+
+    Documents that are alike stay together in every tree, so each tree has a large node of them. Every
+    node goes whole into the one that most of its documents have as their first: no pair is parted.
+    """
+    spark = nodes.sparkSession
+    path = work_folder(spark, "overlapping_nodes")
+    first = F.min("node").over(Window.partitionBy("key"))
+    nodes.select("key", "node").withColumn("first", first).write.parquet(path)
+    nodes = spark.read.parquet(path)
+    shared = nodes.groupBy("node", "first").agg(F.count("*").alias("shared"))
+    into = shared.groupBy("node").agg(F.max_by("first", F.struct("shared", "first")).alias("into"))
+    path = work_folder(spark, "merged_nodes")
+    nodes.join(into, "node").select("key", F.col("into").alias("node")).distinct().write.parquet(path)
+    merged = spark.read.parquet(path)
+    return merged.join(merged.groupBy("node").agg(F.count("*").alias("size")), "node").select("key", "node", "size")
+
+
 def _by_node(batches):
     """Join and cut sorted batches so that no node is in two."""
     rest = None
@@ -373,6 +392,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         schema = StructType([field("key"), StructField("node", LongType()), StructField("parent_size", LongType())])
         level = _branch(level.select("key", "node", "size").join(docs, "key"), schema)
 
+    large = small.where(F.col("size") > BLOCK)
+    if not large.isEmpty():
+        small = small.where(F.col("size") <= BLOCK).unionByName(_merge_overlapping(large))
+
     # A large node of documents that are alike is cut into blocks. Each is compared with the first of them, which links nearly all.
     blocks = F.ceil(F.col("size") / BLOCK)
     small = small.withColumn("block", F.pmod(F.xxhash64("key"), blocks)).withColumn("blocks", blocks)
@@ -399,8 +422,11 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     same_key = rows.join(several.select("key"), "key").join(groups, "content").select(F.col("key").alias("a"), F.col("first").alias("b")).where("a != b")
 
     candidates, checked, compared = search(nodes, None, "candidates")
-    links = checked.where("linked").select("a", "b").unionByName(same_key)
-    reached = smallest_reachable(links)
+    reached = smallest_reachable(checked.where("linked").select("a", "b").unionByName(same_key))
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The components once ``links`` are added to those that stand."""
+        return smallest_reachable(reached.select(F.col("vertex").alias("a"), F.col("component").alias("b")).unionByName(links.select("a", "b")))
 
     # In a large node, whoever is outside its largest component is compared with all others.
     large = small.where("blocks > 1").join(reached.withColumnRenamed("vertex", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
@@ -417,8 +443,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
     rest = large.select("key", F.explode(F.concat(everyone, outside)).alias("at")).select("key", "at.*")
     if not rest.isEmpty():
         more_candidates, more_checked, more_compared = search(rest, reached.withColumnRenamed("vertex", "key"), "more_candidates")
-        links = links.unionByName(more_checked.where("linked").select("a", "b"))
-        reached = smallest_reachable(links)
+        reached = joined(more_checked.where("linked"))
         candidates, checked = candidates.unionByName(more_candidates), checked.unionByName(more_checked)
         nodes = nodes.unionByName(rest)
         compared = compared.unionByName(more_compared.join(compared.select("key"), "key", "left_anti"))
@@ -435,7 +460,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, pe
         parts = nodes.join(wrong, "node").join(docs, "key").join(compared, "key").join(reached.withColumnRenamed("vertex", "key"), "key", "left")
         parts = parts.withColumn("component", F.xxhash64(F.coalesce("component", "key")))
         more = _resolve(parts, StructType([field("a"), field("b")]), shingle_words, percent)
-        reached = smallest_reachable(links.unionByName(more))
+        reached = joined(more)
     reached = reached.withColumnRenamed("vertex", "first")
     members = rows.where("n > 0 and key is not null").select("key", "n", "content").join(groups, "content").join(reached, "first", "left").select(
         "key", "n", F.coalesce("component", "first").alias("component"))

@@ -26,3 +26,16 @@ def test_a_group_is_joined_by_as_few_links_as_it_needs(spark):
     assert len(links) == 78
     found = smallest_reachable(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r.vertex: r.component for r in found} == {i: i % 2 for i in range(80)}
+
+
+def test_a_large_group_is_compared_once_and_not_in_every_tree(spark, monkeypatch):
+    # Made-up texts: 300 near copies of one text, each with one word of its own.
+    text = " ".join(f"w{k}" for k in range(60))
+    texts = spark.createDataFrame([(i, f"{text} own{i}") for i in range(300)], "doc_id long, text string")
+    monkeypatch.setattr(near, "SMALL_NODE", 32)
+    monkeypatch.setattr(near, "BLOCK", 64)
+    compared, candidates = [], near._candidates
+    monkeypatch.setattr(near, "_candidates", lambda leaves, *rest: compared.append(leaves.count()) or candidates(leaves, *rest))
+    found = near.near_duplicates(texts, 2).collect()
+    assert {(r.doc_id, r.component) for r in found} == {(i, 0) for i in range(300)}
+    assert sum(compared) < 10 * 300
