@@ -26,7 +26,7 @@ ITEM_BLOCK_BYTES = 32_000_000
 #: Word comparisons done at once in a task.
 COMPARE_AT_ONCE = 4_000_000
 #: Documents are searched in pieces of about this many words.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 250_000
 
 INDEX_SCHEMA = "row long, n_words int, terms array<long>, counts array<int>, positions array<int>"
 MATCH_SCHEMA = "row long, item_id string, exact boolean, item_word int, first_word int, n_words int"

@@ -21,7 +21,8 @@ LETTERS = ((LOWER >= 97) & (LOWER <= 122)) | (_BYTES >= 128)
 LETTERS_DIGITS = LETTERS | ((_BYTES >= 48) & (_BYTES <= 57))
 
 #: Texts are taken in slices of about this many bytes; a longer single text is a slice of its own.
-SLICE_BYTES = 2_000_000
+#: A task's arrays over a slice take about 40 times as much memory, 16 of which it keeps.
+SLICE_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(20_011).integers(1, 2**63, 256, dtype=np.uint64)
