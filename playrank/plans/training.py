@@ -40,8 +40,12 @@ class AlsSettings:
     item_blocks: int | None = None
 
 
-#: Ratings in a block of players or apps, and the most blocks. Every half step sends vectors between all pairs of blocks.
-RATINGS_PER_BLOCK, MOST_BLOCKS = 1_000_000, 500
+#: Ratings in a block of players, and the fewest and the most such blocks.
+RATINGS_PER_PLAYER_BLOCK, PLAYER_BLOCKS = 5_000_000, (10, 500)
+#: Ratings in a block of apps. A player's vector is sent to every block that holds one of their apps, in each iteration, so blocks are few and large.
+RATINGS_PER_APP_BLOCK = 30_000_000
+#: Numbers of app blocks. Apps are dealt by the remainder of their id, and most ids are multiples of ten: primes deal them evenly.
+APP_BLOCKS = (3, 7, 13, 29, 61, 127, 251, 499)
 
 
 #: Models that are fitted at the same time. A fit alone leaves cores idle: few tasks solve for the apps, and each step waits for its slowest task.
@@ -55,7 +59,9 @@ def side_by_side(spark: SparkSession, work: Callable, cases: Iterable[tuple]) ->
 
 
 def make_als(s: AlsSettings, n_ratings: int) -> ALS:
-    blocks = min(MOST_BLOCKS, max(10, n_ratings // RATINGS_PER_BLOCK))
+    fewest, most = PLAYER_BLOCKS
+    player_blocks = min(most, max(fewest, n_ratings // RATINGS_PER_PLAYER_BLOCK))
+    app_blocks = next((n for n in APP_BLOCKS if n * RATINGS_PER_APP_BLOCK >= n_ratings), APP_BLOCKS[-1])
     return ALS(
         rank=s.rank,
         maxIter=s.max_iter,
@@ -68,8 +74,8 @@ def make_als(s: AlsSettings, n_ratings: int) -> ALS:
         userCol="player_idx",
         itemCol="app_id",
         ratingCol="rating",
-        numUserBlocks=s.user_blocks or blocks,
-        numItemBlocks=s.item_blocks or blocks,
+        numUserBlocks=s.user_blocks or player_blocks,
+        numItemBlocks=s.item_blocks or app_blocks,
     )
 
 
